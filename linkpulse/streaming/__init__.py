@@ -7,6 +7,7 @@ from linkpulse.streaming.ingest import (
     silver_frame,
     start_bronze,
     start_ingest,
+    start_json_files,
     start_silver,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "silver_frame",
     "start_bronze",
     "start_ingest",
+    "start_json_files",
     "start_silver",
 ]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkpulse.operators.rollup import rollup
-from linkpulse.sources.topic import decode_records
+from linkpulse.sources.topic import decode_lines, decode_records
 
 WATERMARK = "2 minutes"
 WINDOW = "1 minute"
@@ -151,3 +151,27 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
         for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
             total += int(op["numRowsDroppedByWatermark"] if isinstance(op, dict) else op.numRowsDroppedByWatermark)
     return total
+
+
+def start_json_files(
+    lines: DataFrame,
+    sink: Sink,
+    trigger: str | None = TRIGGER,
+    available_now: bool = False,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Append readings decoded from a JSON-lines landing stream.
+
+    ``lines`` is ``sources.read_json_lines_stream``; each line is decoded as
+    a topic payload would be, without topic coordinates.
+    """
+    writer = (
+        decode_lines(lines)
+        .writeStream.format(sink.fmt)
+        .outputMode("append")
+        .option("path", sink.path)
+        .option("checkpointLocation", sink.checkpoint)
+    )
+    if name:
+        writer = writer.queryName(name)
+    return _trigger(writer, trigger, available_now).start()
