@@ -46,20 +46,23 @@ def decode_payload(df: DataFrame, text_col: str = "payload", keep: list[str] | N
         WIRE_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
     )
-    staged = df.select(*keep, text.alias("_text"), parsed.alias("_r"))
-    whole = F.col("_text").rlike(ENDS_AS_OBJECT)
-    fields = [
-        F.when(whole, F.col(f"_r.{wire}")).alias(name) for wire, name, _ in WIRE_FIELDS
-    ]
+    staged = df.select(
+        *keep, text.alias("_text"), parsed.alias("_r"), text.rlike(ENDS_AS_OBJECT).alias("_whole")
+    )
+    whole = F.col("_whole")
+    fields = [F.when(whole, F.col(f"_r.{wire}")).alias(name) for wire, name, _ in WIRE_FIELDS]
     corrupt = (
         F.when(F.col("_text").isNull(), F.lit(None).cast("string"))
         .when(~whole, F.col("_text"))
         .otherwise(F.col(f"_r.{CORRUPT_FIELD}"))
     )
     out = staged.select(*keep, *fields, corrupt.alias("corrupt_record"))
-    return out.select(
-        *keep,
-        *[name for _, name, _ in WIRE_FIELDS],
+    reading = F.struct(
+        *[F.col(name) for _, name, _ in WIRE_FIELDS],
         parse_event_time(F.col("ts_text")).alias("event_time"),
-        "corrupt_record",
+        F.col("corrupt_record"),
     )
+    # The decoded row comes out of a one-element generator: filters on its
+    # columns (such as window()'s null check on event_time) then run on the
+    # decoded values instead of being pushed down and re-parsing the JSON.
+    return out.select(*keep, F.inline(F.array(reading)))

@@ -5,12 +5,14 @@ Fit, score and flag Silver windows by their three metric means.
 - **Sample.** Each row gets a hash of its content and the seed. The pool is
   the ``trees * sample`` rows with the smallest hashes, a top-k that Spark
   computes per partition and merges, so the draw does not depend on row
-  order or partitioning. Each tree then takes ``psi = min(sample, n)`` pool
-  rows by a second, per-tree hash.
-- **Grow.** ``groupBy("tree").applyInPandas`` grows each tree on an executor
-  from its psi rows, sorted by hash, with a generator seeded by (seed, tree):
-  split a random non-constant feature at a uniform point of its range, up to
-  depth ceil(log2 psi).
+  order or partitioning. The pool's size is fixed by the parameters (25,600
+  rows by default) whatever the data size, so it is brought to the driver
+  and broadcast. Each tree takes ``psi = min(sample, n)`` pool rows by a
+  second, per-tree hash.
+- **Grow.** Trees are grown in parallel, a slice of tree numbers per task
+  (``mapInPandas`` over ``range(trees)``), each from its psi rows sorted by
+  hash, with a generator seeded by (seed, tree): split a random non-constant
+  feature at a uniform point of its range, up to depth ceil(log2 psi).
 - **Score.** Only the nodes come back to the driver: at most
   ``trees * (2 * sample - 1)`` rows whatever the data size. They are
   broadcast to a vectorised ``pandas_udf`` that walks all trees for a batch
@@ -26,7 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,34 +69,69 @@ class Forest:
         return self.feature.shape[0]
 
 
-def _grow(features: list[str], seed: int, max_depth: int):
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree = int(pdf["tree"].iloc[0])
-        pdf = pdf.sort_values(["_h"] + features, kind="mergesort")
-        x = pdf[features].to_numpy(dtype=float)
-        rng = np.random.default_rng([seed, tree])
-        rows = []
-        stack = [(0, np.arange(len(x)), 0)]
-        next_id = 1
-        while stack:
-            node, idx, depth = stack.pop()
-            sub = x[idx]
-            lo, hi = sub.min(axis=0), sub.max(axis=0)
-            usable = np.flatnonzero(hi > lo)
-            if depth >= max_depth or len(idx) <= 1 or len(usable) == 0:
-                rows.append((tree, node, -1, 0.0, -1, -1, len(idx), depth))
-                continue
-            f = int(usable[rng.integers(len(usable))])
-            split = rng.uniform(lo[f], hi[f])
-            if split <= lo[f]:
-                split = 0.5 * (lo[f] + hi[f])
-            go_left = sub[:, f] < split
-            left_id, right_id = next_id, next_id + 1
-            next_id += 2
-            rows.append((tree, node, f, float(split), left_id, right_id, len(idx), depth))
-            stack.append((right_id, idx[~go_left], depth + 1))
-            stack.append((left_id, idx[go_left], depth + 1))
-        return pd.DataFrame(rows, columns=["tree", "node", "feature", "threshold", "left", "right", "size", "depth"])
+_MASK64 = (1 << 64) - 1
+
+
+def _mix64(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser: a fixed, well-spread 64-bit integer hash."""
+    z = x.astype(np.uint64)
+    with np.errstate(over="ignore"):
+        z = (z + np.uint64(0x9E3779B97F4A7C15)) & np.uint64(_MASK64)
+        z = ((z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)) & np.uint64(_MASK64)
+        z = ((z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)) & np.uint64(_MASK64)
+    return z ^ (z >> np.uint64(31))
+
+
+def tree_sample(pool_hash: np.ndarray, tree: int, seed: int, psi: int) -> np.ndarray:
+    """Indices of the psi pool rows tree ``tree`` is grown from, in hash order.
+
+    The order is fixed by the rows' content hashes alone: (per-tree hash,
+    content hash), so neither row order nor partitioning changes it.
+    """
+    salt = np.uint64((seed * 1_000_003 + tree * 7_919 + 1) & _MASK64)
+    key = _mix64(pool_hash.astype(np.int64).view(np.uint64) ^ salt)
+    order = np.lexsort((pool_hash, key))
+    return order[:psi]
+
+
+def grow_tree(x: np.ndarray, tree: int, seed: int, max_depth: int) -> list[tuple]:
+    """Grow one isolation tree on the rows of ``x``; returns its node rows."""
+    rng = np.random.default_rng([seed, tree])
+    rows: list[tuple] = []
+    stack = [(0, np.arange(len(x)), 0)]
+    next_id = 1
+    while stack:
+        node, idx, depth = stack.pop()
+        sub = x[idx]
+        lo, hi = sub.min(axis=0), sub.max(axis=0)
+        usable = np.flatnonzero(hi > lo)
+        if depth >= max_depth or len(idx) <= 1 or len(usable) == 0:
+            rows.append((tree, node, -1, 0.0, -1, -1, len(idx), depth))
+            continue
+        f = int(usable[rng.integers(len(usable))])
+        split = rng.uniform(lo[f], hi[f])
+        if split <= lo[f]:
+            split = 0.5 * (lo[f] + hi[f])
+        go_left = sub[:, f] < split
+        left_id, right_id = next_id, next_id + 1
+        next_id += 2
+        rows.append((tree, node, f, float(split), left_id, right_id, len(idx), depth))
+        stack.append((right_id, idx[~go_left], depth + 1))
+        stack.append((left_id, idx[go_left], depth + 1))
+    return rows
+
+
+def _grow_trees(pool, seed: int, psi: int, max_depth: int):
+    def grow(batches):
+        x_all, h_all = pool.value
+        for batch in batches:
+            rows = []
+            for tree in batch["id"].tolist():
+                pick = tree_sample(h_all, int(tree), seed, psi)
+                rows += grow_tree(x_all[pick], int(tree), seed, max_depth)
+            yield pd.DataFrame(
+                rows, columns=["tree", "node", "feature", "threshold", "left", "right", "size", "depth"]
+            )
 
     return grow
 
@@ -122,60 +159,63 @@ def fit_isolation_forest(
     usable = df.where(reduce_and([F.col(c).isNotNull() for c in features]))
     hashed = usable.select(*features, _row_hash(seed, list(dict.fromkeys(key_cols + features))).alias("_h"))
     pool_size = trees * sample
-    pool = hashed.orderBy("_h", *features).limit(pool_size)
-    n_pool = pool.count()
-    if n_pool == 0:
+    # A bounded top-k: at most trees * sample rows reach the driver.
+    pool = hashed.orderBy("_h", *features).limit(pool_size).toArrow()
+    if pool.num_rows == 0:
         return None
-    psi = min(sample, n_pool)
+    x_pool = np.column_stack([pool.column(c).to_numpy().astype(float) for c in features])
+    h_pool = pool.column("_h").to_numpy().astype(np.int64)
+    psi = min(sample, pool.num_rows)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    per_tree = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")).withColumn(
-        "_ht", F.xxhash64(F.lit(seed), F.col("tree"), F.col("_h"))
-    )
-    chosen = per_tree.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("tree").orderBy("_ht", "_h", *features))
-    ).where(F.col("_r") <= psi)
+    spark = df.sparkSession
+    shared = spark.sparkContext.broadcast((x_pool, h_pool))
+    slices = max(1, min(trees, spark.sparkContext.defaultParallelism))
     nodes = (
-        chosen.select("tree", "_h", *features)
-        .groupBy("tree")
-        .applyInPandas(_grow(features, seed, max_depth), NODE_SCHEMA)
-        .collect()
+        spark.range(0, trees, 1, slices)
+        .mapInPandas(_grow_trees(shared, seed, psi, max_depth), NODE_SCHEMA)
+        .toArrow()
+        .to_pandas()
     )
     return _to_forest(nodes, trees, psi, max_depth)
 
 
-def _to_forest(nodes, trees: int, psi: int, max_depth: int) -> Forest:
-    width = max((r["node"] for r in nodes), default=0) + 1
+def _to_forest(nodes: pd.DataFrame, trees: int, psi: int, max_depth: int) -> Forest:
+    width = int(nodes["node"].max()) + 1 if len(nodes) else 1
     feature = np.full((trees, width), -1, dtype=np.int64)
     threshold = np.zeros((trees, width))
     left = np.zeros((trees, width), dtype=np.int64)
     right = np.zeros((trees, width), dtype=np.int64)
     leaf_value = np.zeros((trees, width))
-    for r in nodes:
-        t, i = r["tree"], r["node"]
-        feature[t, i] = r["feature"]
-        threshold[t, i] = r["threshold"]
-        left[t, i] = max(r["left"], 0)
-        right[t, i] = max(r["right"], 0)
-        leaf_value[t, i] = r["depth"] + average_path(r["size"])
+    t = nodes["tree"].to_numpy(dtype=np.int64)
+    i = nodes["node"].to_numpy(dtype=np.int64)
+    feature[t, i] = nodes["feature"].to_numpy(dtype=np.int64)
+    threshold[t, i] = nodes["threshold"].to_numpy(dtype=float)
+    left[t, i] = np.maximum(nodes["left"].to_numpy(dtype=np.int64), 0)
+    right[t, i] = np.maximum(nodes["right"].to_numpy(dtype=np.int64), 0)
+    leaf_value[t, i] = nodes["depth"].to_numpy(dtype=float) + average_path(nodes["size"].to_numpy(dtype=float))
     return Forest(feature, threshold, left, right, leaf_value, psi, max_depth)
 
 
 def score_matrix(forest: Forest, x: np.ndarray) -> np.ndarray:
     """Anomaly scores of the rows of ``x`` (n x features), all trees at once."""
-    n = x.shape[0]
-    t_idx = np.arange(forest.trees)[None, :]
-    node = np.zeros((n, forest.trees), dtype=np.int64)
-    rows = np.arange(n)[:, None]
+    n, n_feat = x.shape
+    trees, width = forest.feature.shape
+    feature = forest.feature.ravel()
+    threshold = forest.threshold.ravel()
+    left, right = forest.left.ravel(), forest.right.ravel()
+    base = (np.arange(trees, dtype=np.int64) * width)[None, :]
+    node = np.broadcast_to(base, (n, trees)).copy()
+    x_flat = x.ravel()
+    row_base = (np.arange(n, dtype=np.int64) * n_feat)[:, None]
     for _ in range(forest.max_depth + 1):
-        feat = forest.feature[t_idx, node]
+        feat = feature.take(node)
         inner = feat >= 0
         if not inner.any():
             break
-        value = x[rows, np.maximum(feat, 0)]
-        go_left = value < forest.threshold[t_idx, node]
-        child = np.where(go_left, forest.left[t_idx, node], forest.right[t_idx, node])
+        value = x_flat.take(row_base + np.maximum(feat, 0))
+        child = np.where(value < threshold.take(node), left.take(node), right.take(node)) + base
         node = np.where(inner, child, node)
-    mean_path = forest.leaf_value[t_idx, node].mean(axis=1)
+    mean_path = forest.leaf_value.ravel().take(node).mean(axis=1)
     c = float(average_path(forest.psi))
     if c <= 0:
         return np.ones(n)

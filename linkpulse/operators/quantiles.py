@@ -20,6 +20,8 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkpulse.session import ensure_checkpoint_dir
+
 _log = logging.getLogger(__name__)
 
 DEFAULT_ACCURACY = 100_000
@@ -66,7 +68,10 @@ def exact_quantiles(
     by = list(by or [])
     vcol = F.col(value) if isinstance(value, str) else value
     vals = df.select(*by, vcol.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    targets = _brackets(vals, qs, by, accuracy)
+    # The bracket table is small (groups x quantiles) and read three times;
+    # checkpointing it keeps the sketch pass from running again.
+    ensure_checkpoint_dir(df.sparkSession)
+    targets = _brackets(vals, qs, by, accuracy).checkpoint(eager=True)
     if by:
         return _grouped(vals, targets, qs, by)
     return _ungrouped(vals, targets, qs)
@@ -92,7 +97,7 @@ def _grouped(vals: DataFrame, targets: DataFrame, qs: list[float], by: list[str]
         F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
         F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_inside"),
     )
-    checked = targets.join(counts, keys)
+    checked = targets.join(counts, keys).checkpoint(eager=True)
     missed = checked.where(
         (F.col("_below") > F.col("_klo")) | (F.col("_below") + F.col("_inside") <= F.col("_khi"))
     ).count()
