@@ -10,6 +10,7 @@ from linkpulse.operators.isolation_forest import fit_isolation_forest, flag_outl
 from linkpulse.operators.ordering import with_position
 from linkpulse.operators.rollup import flatten_window
 from linkpulse.schema import METRIC_COLUMNS, OUTLIER_COLUMNS
+from linkpulse.sources.tables import spread
 
 
 def scored_windows(silver: DataFrame, trees: int = 100, sample: int = 256, seed: int = 42) -> DataFrame:
@@ -21,7 +22,7 @@ def scored_windows(silver: DataFrame, trees: int = 100, sample: int = 256, seed:
     rows = flatten_window(silver)
     key_cols = [c for c in rows.columns]
     forest = fit_isolation_forest(rows, METRIC_COLUMNS, trees, sample, seed, key_cols=key_cols)
-    return score_outliers(rows, forest, METRIC_COLUMNS)
+    return score_outliers(spread(rows), forest, METRIC_COLUMNS)
 
 
 def outlier_table(scored: DataFrame, contamination: float = 0.05, approx_accuracy: int | None = None) -> DataFrame:

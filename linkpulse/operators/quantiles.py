@@ -1,54 +1,55 @@
-"""Exact and approximate quantiles that never hold a whole column in one task.
+"""Exact quantiles that never hold a large group's values in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-task. ``exact_quantiles`` gets the same answer in three distributed passes:
-
-1. per group, count the values and bracket each target rank with
-   ``percentile_approx`` (whose rank error is at most n / accuracy);
-2. per target, count the values below and inside the bracket;
-3. rank only the values inside the bracket (about 4n / accuracy of them) and
-   read off the two neighbouring ranks, interpolating linearly between them.
-
-If a bracket ever misses its rank, the computation falls back to Spark's
-``percentile``, which is exact but single-task per group.
+task: fine for many small groups, a bottleneck for a few large ones (a whole
+column, a handful of metrics). ``exact_quantiles`` handles the few-groups
+case in distributed passes:
+
+1. count the values and bracket each target rank with ``percentile_approx``
+   (rank error at most n / accuracy), the accuracy sized so a bracket holds
+   a bounded number of values;
+2. count, per target, the values below and inside its bracket;
+3. rank only the values inside the bracket and read off the two
+   neighbouring ranks, interpolating linearly between them.
+
+The bracket tables have one row per group and quantile, so they travel to
+the driver and back as literals or a broadcast. With more groups than
+``MAX_GROUPS`` every group is small and Spark's ``percentile``, distributed
+across groups, is used instead; it is also the fallback should a bracket
+ever miss its rank.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from linkpulse.session import ensure_checkpoint_dir
+from pyspark.sql import types as T
 
 _log = logging.getLogger(__name__)
 
-DEFAULT_ACCURACY = 100_000
+MAX_CANDIDATES = 1_000_000
+MAX_GROUPS = 10_000
 
 
-def _brackets(vals: DataFrame, qs: list[float], by: list[str], accuracy: int) -> DataFrame:
-    delta = 2.0 / accuracy
-    bounds: list[float] = []
-    for q in qs:
-        bounds += [max(0.0, q - delta), min(1.0, q + delta)]
-    sketch = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", bounds, accuracy).alias("_b"),
-    )
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
-    return (
-        sketch.select(*by, "_n", "_b", F.posexplode(qarr).alias("q_index", "q"))
-        .select(
-            *by,
-            "_n",
-            "q_index",
-            "q",
-            F.element_at("_b", F.col("q_index") * 2 + 1).alias("_lo"),
-            F.element_at("_b", F.col("q_index") * 2 + 2).alias("_hi"),
-            (F.col("q") * (F.col("_n") - 1)).alias("_pos"),
-        )
-        .withColumns({"_klo": F.floor("_pos"), "_khi": F.ceil("_pos")})
+def accuracy_for(n: int, max_candidates: int = MAX_CANDIDATES) -> int:
+    """Sketch accuracy that leaves at most ``max_candidates`` values per bracket.
+
+    A bracket of q +- 2 / accuracy holds about 4 n / accuracy values.
+    """
+    return int(min(1_000_000, max(1_000, -(-4 * n // max_candidates))))
+
+
+def _result_schema(vals: DataFrame, by: list[str]) -> T.StructType:
+    return T.StructType(
+        [vals.schema[c] for c in by]
+        + [
+            T.StructField("q_index", T.IntegerType()),
+            T.StructField("q", T.DoubleType()),
+            T.StructField("quantile", T.DoubleType()),
+        ]
     )
 
 
@@ -57,113 +58,118 @@ def exact_quantiles(
     value: str | Column,
     qs: list[float],
     by: list[str] | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
+    accuracy: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of the non-null values, per group.
 
     Returns ``by..., q_index, q, quantile`` with one row per group and
     quantile; groups with no values are absent. The rank of quantile q among
     n sorted values is q * (n - 1): the 0.25 quantile of 1, 2, 3, 4 is 1.75.
+    ``accuracy`` defaults to one sized from the row count (``accuracy_for``).
     """
     by = list(by or [])
+    spark = df.sparkSession
     vcol = F.col(value) if isinstance(value, str) else value
     vals = df.select(*by, vcol.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    # The bracket table is small (groups x quantiles) and read three times;
-    # checkpointing it keeps the sketch pass from running again.
-    ensure_checkpoint_dir(df.sparkSession)
-    targets = _brackets(vals, qs, by, accuracy).checkpoint(eager=True)
-    if by:
-        return _grouped(vals, targets, qs, by)
-    return _ungrouped(vals, targets, qs)
-
-
-def _finish(picked: DataFrame, keys: list[str]) -> DataFrame:
-    interpolated = F.col("_vlo") + (F.col("_pos") - F.col("_klo")) * (F.col("_vhi") - F.col("_vlo"))
-    return picked.select(*keys, "q", interpolated.alias("quantile"))
-
-
-def _pick(ranked: DataFrame, keys: list[str]) -> DataFrame:
-    hit = ranked.where((F.col("_rank") == F.col("_klo")) | (F.col("_rank") == F.col("_khi")))
-    return hit.groupBy(*keys, "q", "_pos", "_klo").agg(
-        F.max(F.when(F.col("_rank") == F.col("_klo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_rank") == F.col("_khi"), F.col("_v"))).alias("_vhi"),
-    )
-
-
-def _grouped(vals: DataFrame, targets: DataFrame, qs: list[float], by: list[str]) -> DataFrame:
-    keys = by + ["q_index"]
-    joined = vals.join(targets, by)
-    counts = joined.groupBy(*keys).agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_inside"),
-    )
-    checked = targets.join(counts, keys).checkpoint(eager=True)
-    missed = checked.where(
-        (F.col("_below") > F.col("_klo")) | (F.col("_below") + F.col("_inside") <= F.col("_khi"))
-    ).count()
-    if missed:
-        _log.warning("quantile bracket missed for %d targets; using exact percentile", missed)
-        return _fallback(vals, qs, by)
-    ranked = (
-        joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        .select(*keys, "_v")
-        .join(checked.select(*keys, "q", "_pos", "_klo", "_khi", "_below"), keys)
-        .withColumn(
-            "_rank",
-            F.row_number().over(Window.partitionBy(*keys).orderBy("_v")) - 1 + F.col("_below"),
-        )
+    if accuracy is None:
+        accuracy = accuracy_for(vals.count())
+    delta = 2.0 / accuracy
+    bounds: list[float] = []
+    for q in qs:
+        bounds += [max(0.0, q - delta), min(1.0, q + delta)]
+    sketches = (
+        vals.groupBy(*by)
+        .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", bounds, accuracy).alias("_b"))
+        .limit(MAX_GROUPS + 1)
+        .collect()
     )
-    return _finish(_pick(ranked, keys), keys)
-
-
-def _ungrouped(vals: DataFrame, targets: DataFrame, qs: list[float]) -> DataFrame:
-    # One group: the targets are |qs| small rows, applied as literals.
-    spark = vals.sparkSession
-    rows = {r["q_index"]: r for r in targets.collect()}
-    schema = "q_index int, q double, quantile double"
-    if not rows:
-        return spark.createDataFrame([], schema)
-    aggs = []
-    for i, r in rows.items():
-        aggs += [
-            F.count_if(F.col("_v") < F.lit(r["_lo"])).alias(f"b{i}"),
-            F.count_if(F.col("_v").between(F.lit(r["_lo"]), F.lit(r["_hi"]))).alias(f"i{i}"),
-        ]
-    counts = vals.agg(*aggs).first()
-    for i, r in rows.items():
-        below, inside = counts[f"b{i}"], counts[f"i{i}"]
-        if below > r["_klo"] or below + inside <= r["_khi"]:
-            _log.warning("quantile bracket missed; using exact percentile")
-            return _fallback(vals, qs, [])
-    spec = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("q_index"),
-                F.lit(float(r["q"])).alias("q"),
-                F.lit(r["_lo"]).alias("lo"),
-                F.lit(r["_hi"]).alias("hi"),
-                F.lit(float(r["_pos"])).alias("_pos"),
-                F.lit(int(r["_klo"])).alias("_klo"),
-                F.lit(int(r["_khi"])).alias("_khi"),
-                F.lit(int(counts[f"b{i}"])).alias("_below"),
+    if len(sketches) > MAX_GROUPS:
+        return _percentile(vals, qs, by)
+    targets = []
+    for row in sketches:
+        n = row["_n"]
+        if not n:
+            continue
+        for i, q in enumerate(qs):
+            pos = q * (n - 1)
+            lo, hi = row["_b"][2 * i], row["_b"][2 * i + 1]
+            targets.append(
+                tuple(row[c] for c in by) + (i, float(q), lo, hi, float(pos), math.floor(pos), math.ceil(pos))
             )
-            for i, r in rows.items()
+    if not targets:
+        return spark.createDataFrame([], _result_schema(vals, by))
+    tschema = T.StructType(
+        [vals.schema[c] for c in by]
+        + [
+            T.StructField("q_index", T.IntegerType()),
+            T.StructField("q", T.DoubleType()),
+            T.StructField("_lo", T.DoubleType()),
+            T.StructField("_hi", T.DoubleType()),
+            T.StructField("_pos", T.DoubleType()),
+            T.StructField("_klo", T.LongType()),
+            T.StructField("_khi", T.LongType()),
         ]
     )
-    inside_rows = vals.select(
-        "_v", F.explode(F.filter(spec, lambda t: F.col("_v").between(t["lo"], t["hi"]))).alias("_t")
-    ).select("_v", "_t.*")
+    keys = by + ["q_index"]
+    joined = _attach(vals, targets, tschema, by)
+    counts = {
+        tuple(r[k] for k in keys): (r["_below"], r["_inside"])
+        for r in joined.groupBy(*keys)
+        .agg(
+            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+            F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_inside"),
+        )
+        .collect()
+    }
+    checked = []
+    for t in targets:
+        below, inside = counts.get(t[: len(by) + 1], (0, 0))
+        klo, khi = t[-2], t[-1]
+        if below > klo or below + inside <= khi:
+            _log.warning("quantile bracket missed its rank; using exact percentile")
+            return _percentile(vals, qs, by)
+        checked.append(t + (below,))
+    cschema = T.StructType(tschema.fields + [T.StructField("_below", T.LongType())])
+    inside_rows = _attach(vals, checked, cschema, by).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
     ranked = inside_rows.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("q_index").orderBy("_v")) - 1 + F.col("_below")
+        "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_v")) - 1 + F.col("_below")
+    ).where((F.col("_rank") == F.col("_klo")) | (F.col("_rank") == F.col("_khi")))
+    picked = ranked.groupBy(*keys, "q", "_pos", "_klo").agg(
+        F.max(F.when(F.col("_rank") == F.col("_klo"), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(F.col("_rank") == F.col("_khi"), F.col("_v"))).alias("_vhi"),
     )
-    return _finish(_pick(ranked, ["q_index"]), ["q_index"])
+    interpolated = F.col("_vlo") + (F.col("_pos") - F.col("_klo")) * (F.col("_vhi") - F.col("_vlo"))
+    return picked.select(*keys, "q", interpolated.alias("quantile"))
+
+
+def _attach(vals: DataFrame, targets: list[tuple], schema: T.StructType, by: list[str]) -> DataFrame:
+    """Pair each value with its group's targets (one row per value and target).
+
+    Ungrouped, the targets are literals; grouped, a broadcast equi-join on the
+    group keys, null keys matching as they do in ``groupBy``.
+    """
+    if not by:
+        spec = F.array(
+            *[
+                F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(t, schema.fields)])
+                for t in targets
+            ]
+        )
+        return vals.select("_v", F.explode(spec).alias("_t")).select("_v", "_t.*")
+    tdf = vals.sparkSession.createDataFrame(targets, schema)
+    renamed = tdf.select(*[F.col(c).alias(f"_key_{c}") for c in by], *schema.names[len(by):])
+    cond = None
+    for c in by:
+        eq = F.col(c).eqNullSafe(F.col(f"_key_{c}"))
+        cond = eq if cond is None else cond & eq
+    return vals.join(F.broadcast(renamed), cond).drop(*[f"_key_{c}" for c in by])
 
 
-def _fallback(vals: DataFrame, qs: list[float], by: list[str]) -> DataFrame:
+def _percentile(vals: DataFrame, qs: list[float], by: list[str]) -> DataFrame:
     qarr = F.array(*[F.lit(float(q)) for q in qs])
     agg = vals.groupBy(*by).agg(F.percentile("_v", qarr).alias("_p"))
     return agg.select(*by, F.posexplode("_p").alias("q_index", "quantile")).select(
-        *by, "q_index", F.element_at(qarr, F.col("q_index") + 1).alias("q"), "quantile"
+        *by, F.col("q_index").cast("int"), F.element_at(qarr, F.col("q_index") + 1).alias("q"), "quantile"
     )
 
 

@@ -24,7 +24,7 @@ from linkpulse.plans import jobs
 from linkpulse.schema import SERVING_SILVER_COLUMNS
 from linkpulse.session import run_dir
 from linkpulse.sources.serving import FolderTarget, publish, read_serving
-from linkpulse.sources.tables import Lake, write_snapshot
+from linkpulse.sources.tables import Lake, spread, write_snapshot
 from linkpulse.sources.topic import decode_records, read_topic_batch, read_topic_stream
 from linkpulse.streaming import ingest
 
@@ -36,7 +36,7 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return read_topic_batch(spark, "parquet", Lake(root).path("kpi_topic"))
+    return spread(read_topic_batch(spark, "parquet", Lake(root).path("kpi_topic")))
 
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
