@@ -130,7 +130,7 @@ def fit_predict(secs: np.ndarray, y: np.ndarray, future_secs: np.ndarray, iters:
         # d/dsigma of rss/(2 s^2) + n log s + s^2/(2 * 0.5^2) = 0, solved for s^2.
         k = 1.0 / (2.0 * SIGMA_PRIOR_SD**2)
         sigma2 = max((-n + np.sqrt(n * n + 8.0 * k * rss)) / (4.0 * k), 1e-12)
-        done = np.max(np.abs(new - theta)) < 1e-10 * (1.0 + np.max(np.abs(theta)))
+        done = np.max(np.abs(new - theta)) < 1e-9 * (1.0 + np.max(np.abs(theta)))
         theta = new
         if done:
             break

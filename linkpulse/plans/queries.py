@@ -101,7 +101,9 @@ def late_rows_dropped(spark: SparkSession, root: str, split: str = DEFAULT_SPLIT
 
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_topic_stream(spark, "parquet", Lake(root).stream_path("kpi_topic"))
+    # The topic table is one file; split each micro-batch across the cluster.
+    parallelism = spark.sparkContext.defaultParallelism
+    return read_topic_stream(spark, "parquet", Lake(root).stream_path("kpi_topic"), min_partitions=parallelism)
 
 
 def ingest_bronze(spark: SparkSession, root: str) -> DataFrame:
