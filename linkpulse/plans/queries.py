@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.operators import alerts as al
 from linkpulse.operators import forecast as fc
-from linkpulse.operators import health, outliers, reports, validation
+from linkpulse.operators import diagnostics, health, outliers, reports, validation
 from linkpulse.operators.rollup import client_summary, flatten_window, rollup
 from linkpulse.operators.trend_seasonal import forecast_long, model_forecast
 from linkpulse.plans import jobs
@@ -407,3 +407,22 @@ def refresh_all(spark: SparkSession, root: str, as_of=None, target=None) -> Data
     if as_of is None:
         as_of = dt.datetime.now(dt.timezone.utc)
     return jobs.refresh(spark, _silver(spark, root), _rules(spark, root), work, target, as_of)
+
+
+# Diagnostics
+
+
+def ingest_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition: broker-versus-event-time lag and late records."""
+    readings = decode_records(_records(spark, root), keep=["topic_partition", "msg_offset", "broker_ts"])
+    return diagnostics.ingest_lag(readings)
+
+
+def outlier_label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Isolation-forest flags against the devices' own anomaly labels."""
+    return diagnostics.label_agreement(outlier_job(spark, root))
+
+
+def forecast_backtest(spark: SparkSession, root: str, holdout: str = "30 minutes") -> DataFrame:
+    """Held-out error of the straight-line forecast per device and metric."""
+    return diagnostics.linear_backtest(_silver(spark, root), holdout)
