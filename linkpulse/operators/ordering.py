@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +27,16 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     the counting pass and the numbering pass see the same partitions.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    sorted_df = (
+    numbered = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Persisting first lets the checkpoint write reuse the sorted rows
+    # instead of sorting again.
+    sorted_df = numbered.checkpoint(eager=True)
+    numbered.unpersist()
     counts = dict(
         (r["_pid"], r["n"]) for r in sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()
     )

@@ -15,7 +15,7 @@ from linkpulse.operators.alerts import AlertRule
 from linkpulse.operators.outliers import outlier_table, scored_windows
 from linkpulse.operators.rollup import client_summary, flatten_window
 from linkpulse.operators.trend_seasonal import model_forecast
-from linkpulse.session import ensure_checkpoint_dir
+from linkpulse.session import run_dir
 from linkpulse.sources.serving import FolderTarget, JdbcTarget, publish
 from linkpulse.sources.tables import write_snapshot
 
@@ -38,12 +38,13 @@ def outlier_job(
 ) -> DataFrame:
     """Fit the forest on Silver, score every window, flag and write the snapshot.
 
-    Scores are checkpointed to the shared folder before the cut is computed,
-    so the scoring UDF runs once and a lost executor re-reads the scores
-    instead of re-scoring.
+    Scores are written once to a work table in the shared folder and read
+    back before the cut is computed, so the scoring UDF runs once and a lost
+    executor re-reads the scores instead of re-scoring.
     """
-    ensure_checkpoint_dir(spark)
-    scored = scored_windows(silver, trees, sample, seed).checkpoint(eager=True)
+    scores_path = run_dir(spark, "outlier-scores")
+    write_snapshot(scored_windows(silver, trees, sample, seed), scores_path)
+    scored = spark.read.parquet(scores_path)
     write_snapshot(outlier_table(scored, contamination, approx_accuracy), path)
     return spark.read.parquet(path)
 
