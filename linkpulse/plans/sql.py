@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several named queries return.
+"""SQL (DuckDB dialect) stating what several named queries return.
 
 Each constant is a standalone query over the tables registered as views
 under their names (``kpi_windows``, ``lake_objects``, ``alert_rules``). The
@@ -291,6 +291,6 @@ _BY_QUERY = {
 }
 
 
-def oracle_queries() -> dict[str, str]:
-    """Query name -> reference SQL, for the queries SQL can state exactly."""
+def expected_sql() -> dict[str, str]:
+    """Query name -> SQL stating its result, for the queries SQL can state exactly."""
     return dict(_BY_QUERY)

@@ -39,7 +39,7 @@ def _event_time(text):
     return parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
-def reference_decode(value: bytes | None):
+def plain_decode(value: bytes | None):
     """What one payload decodes to, written out by hand for the test."""
     if value is None:
         return (None,) * 7 + (None, None)
@@ -83,7 +83,7 @@ def test_decode_matches_plain_python(spark, folder, request):
     root = request.getfixturevalue(folder)
     table = pq.read_table(os.path.join(root, "kpi_topic.parquet")).to_pydict()
     expected = {
-        (p, o): reference_decode(v)
+        (p, o): plain_decode(v)
         for p, o, v in zip(table["topic_partition"], table["msg_offset"], table["value"])
     }
     rows = queries.decode_readings(spark, root).collect()
@@ -118,7 +118,7 @@ def test_decode_edge_cases(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(EDGE_CASES)], "i int, payload string")
     got = {r["i"]: tuple(_norm(x) for x in list(r)[1:]) for r in decode_payload(df, "payload", ["i"]).collect()}
     for i, text in enumerate(EDGE_CASES):
-        want = reference_decode(text.encode())
+        want = plain_decode(text.encode())
         assert _close(got[i], tuple(want)), f"{text!r}: {got[i]} != {want}"
     assert got[0][7] == dt.datetime(2026, 7, 1, 10, 0, 3)
     assert got[6][8] == "" and got[7][8] == "plain text"

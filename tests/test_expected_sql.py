@@ -1,23 +1,23 @@
-"""Each query with reference SQL gives the same rows in Spark and in DuckDB."""
+"""Each query with SQL stating its result gives the same rows in Spark and DuckDB."""
 
 from __future__ import annotations
 
 import pytest
 
 from linkpulse.plans import queries
-from linkpulse.plans.sql import oracle_queries
+from linkpulse.plans.sql import expected_sql
 from tests.conftest import assert_same_rows, duck_rows
 
 ORDERED = {"metric_series", "forecast_series", "silver_profile"}
 POSITIONED = {"client_list", "device_list", "silver_preview", "availability_ranking", "outliers_by_device"}
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(expected_sql()))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, name, folder, request):
+def test_matches_sql(spark, name, folder, request):
     root = request.getfixturevalue(folder)
     df = getattr(queries, name)(spark, root)
-    cols, expected = duck_rows(root, oracle_queries()[name])
+    cols, expected = duck_rows(root, expected_sql()[name])
     assert df.columns == cols
     assert_same_rows(df.collect(), expected, ordered=name in ORDERED)
     if name in POSITIONED:

@@ -24,7 +24,7 @@ def _payload(ts: str) -> bytes:
     ).encode()
 
 
-def test_four_step_watermark_fixture(spark):
+def test_four_step_watermark_sequence(spark):
     work = f"{shared_dir(spark)}/test-stream-{uuid.uuid4().hex[:8]}"
     landing, sink = f"{work}/landing", ingest.Sink(f"{work}/silver", f"{work}/_checkpoint")
     steps = [
