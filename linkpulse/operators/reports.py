@@ -105,16 +105,19 @@ def metric_series(silver: DataFrame, metric: str = "latency") -> DataFrame:
 
     ``seq`` numbers each device's rows by window start, ties by value with
     nulls last. The numbering is a window partitioned by device, so each
-    device's rows are numbered in their own task.
+    device's rows are numbered in their own task; rows come out ordered by
+    device, then ``seq``.
     """
     column = {"latency": "avg_latency", "throughput": "avg_throughput", "availability": "avg_availability"}[metric]
     rows = silver.where(F.col("device_id").isNotNull()).select(
         "device_id", F.col("window.start").alias("window_start"), F.col(column).alias("value")
     )
-    w = Window.partitionBy("device_id").orderBy(F.col("window_start"), F.col("value").asc_nulls_last())
-    return rows.select("device_id", F.row_number().over(w).cast("int").alias("seq"), "window_start", "value").orderBy(
-        "device_id", "seq"
-    )
+    order = [F.col("window_start"), F.col("value").asc_nulls_last()]
+    w = Window.partitionBy("device_id").orderBy(*order)
+    # Range-partitioning on the device serves both the per-device numbering
+    # and the final device order: one shuffle, no global sort afterwards.
+    ranged = rows.repartitionByRange("device_id").sortWithinPartitions("device_id", *order)
+    return ranged.select("device_id", F.row_number().over(w).cast("int").alias("seq"), "window_start", "value")
 
 
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:

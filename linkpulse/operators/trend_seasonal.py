@@ -19,7 +19,7 @@ then updated in closed form, with a floor. Only point forecasts are made.
 
 Spark runs one ``applyInPandas`` call per device: the device's rows are
 shuffled to one task, its three metrics are fitted there with NumPy and 30
-rows per metric come back. A device's history is bounded by the time span
+rows per metric (or 30 aligned rows with the device's owner) come back. A device's history is bounded by the time span
 kept in Silver, not by the number of devices.
 """
 
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.operators.alerts import AlertRule, threshold_alerts
-from linkpulse.operators.forecast import HORIZON, MIN_POINTS, STEP, align_forecasts, device_owner
+from linkpulse.operators.forecast import HORIZON, MIN_POINTS, STEP
 from linkpulse.functions.timeutil import duration_micros
 from linkpulse.schema import FORECAST_COLUMNS, FORECAST_METRICS
 from linkpulse.session import ship_package
@@ -197,15 +197,68 @@ def forecast_long(
     return fitted.select("device_id", "metric", F.timestamp_micros("forecast_ts_us").alias("forecast_ts"), "pred")
 
 
+WIDE_SCHEMA = (
+    "client_id string, device_id string, forecast_ts_us long, "
+    "latency_pred double, throughput_pred double, availability_pred double"
+)
+
+
+def _owner(pdf: pd.DataFrame):
+    """Client on the earliest row; ties to the smallest id, nulls last."""
+    first = pdf[pdf["_start_us"] == pdf["_start_us"].min()]["client_id"]
+    named = sorted(c.encode("utf-8") for c in first if c is not None and c == c)
+    return named[0].decode("utf-8") if named else None
+
+
+def _fit_device_wide(metrics: dict[str, str], periods: int, step_us: int, min_points: int):
+    fit_long = _fit_device(metrics, periods, step_us, min_points)
+    columns = ["client_id", "device_id", "forecast_ts_us"] + [f"{m}_pred" for m in metrics]
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        long = fit_long(pdf)
+        if long.empty or long["metric"].nunique() < len(metrics):
+            return pd.DataFrame({c: pd.Series([], dtype=object if c.endswith("_id") else "float64") for c in columns}).astype(
+                {"forecast_ts_us": "int64"}
+            )
+        wide = long.pivot(index="forecast_ts_us", columns="metric", values="pred").reset_index()
+        wide.columns.name = None
+        wide = wide.rename(columns={m: f"{m}_pred" for m in metrics})
+        wide.insert(0, "device_id", pdf["device_id"].iloc[0])
+        wide.insert(0, "client_id", _owner(pdf))
+        return wide[columns]
+
+    return fit
+
+
 def model_forecast(
     silver: DataFrame,
     rules: list[AlertRule],
     periods: int = HORIZON,
     step: str = STEP,
     metrics: dict[str, str] | None = None,
+    min_points: int = MIN_POINTS,
 ) -> DataFrame:
-    """The forecast job's table: aligned model forecasts, owner and alerts."""
+    """The forecast job's table: aligned model forecasts, owner and alerts.
+
+    One shuffle: each device's rows go to one task, which fits its metrics,
+    aligns them on forecast time (a device lacking any metric gets no rows)
+    and stamps the client of the device's earliest row.
+    """
     metrics = metrics or FORECAST_METRICS
-    wide = align_forecasts(forecast_long(silver, periods, step, metrics), list(metrics))
-    owned = wide.join(device_owner(silver), "device_id")
-    return threshold_alerts(owned, rules).select(*FORECAST_COLUMNS)
+    ship_package(silver.sparkSession)
+    rows = silver.where(F.col("device_id").isNotNull()).select(
+        "device_id", "client_id", F.unix_micros(F.col("window.start")).alias("_start_us"), *metrics.values()
+    )
+    schema = "client_id string, device_id string, forecast_ts_us long, " + ", ".join(
+        f"{m}_pred double" for m in metrics
+    )
+    wide = rows.groupBy("device_id").applyInPandas(
+        _fit_device_wide(metrics, periods, duration_micros(step), min_points), schema
+    )
+    wide = wide.select(
+        "client_id",
+        "device_id",
+        F.timestamp_micros("forecast_ts_us").alias("forecast_ts"),
+        *[f"{m}_pred" for m in metrics],
+    )
+    return threshold_alerts(wide, rules).select(*FORECAST_COLUMNS)
