@@ -79,3 +79,31 @@ def test_late_rows_dropped_counts(spark, odd):
     row = queries.late_rows_dropped(spark, odd).first()
     assert row["watermark_run1"] is not None
     assert 0 <= row["rows_dropped"] <= row["rows_run2"]
+
+
+def test_bronze_restart_has_no_duplicates_or_gaps(spark, odd):
+    work = f"{shared_dir(spark)}/test-bronze-{uuid.uuid4().hex[:8]}"
+    landing, sink = f"{work}/landing", ingest.Sink(f"{work}/bronze", f"{work}/_checkpoint")
+    topic = spark.read.parquet(f"{odd}/kpi_topic.parquet")
+    split = F.lit("2026-11-02 03:00:00").cast("timestamp")
+    for part in (topic.where(F.col("broker_ts") < split), topic.where(F.col("broker_ts") >= split)):
+        part.write.mode("append").parquet(landing)
+        stream = ingest.readings_stream(read_topic_stream(spark, "parquet", landing, min_partitions=4))
+        ingest.run_to_end(ingest.start_bronze(stream, sink, available_now=True))
+    bronze = spark.read.parquet(sink.path)
+    assert bronze.groupBy("topic_partition", "msg_offset").count().where("count > 1").count() == 0
+    assert_same_rows(bronze.collect(), queries.decode_readings(spark, odd).collect())
+
+
+def test_watermark_drops_are_reported(spark):
+    work = f"{shared_dir(spark)}/test-drops-{uuid.uuid4().hex[:8]}"
+    landing, sink = f"{work}/landing", ingest.Sink(f"{work}/silver", f"{work}/_checkpoint")
+    schema = "msg_offset long, topic_partition int, topic string, broker_ts timestamp, value binary"
+    broker = dt.datetime(2026, 11, 2, 12, 0)
+    query = None
+    for i, times in enumerate([["10:00:00", "10:05:00"], ["10:00:30"]]):
+        rows = [(10 * i + j, 0, "t", broker, _payload(f"2026-11-02T{t}Z")) for j, t in enumerate(times)]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
+        stream = ingest.readings_stream(read_topic_stream(spark, "parquet", landing))
+        query = ingest.run_to_end(ingest.start_silver(stream, sink, available_now=True))
+    assert ingest.rows_dropped_by_watermark(query) >= 1
