@@ -29,19 +29,33 @@ def duration_micros(text: str | dt.timedelta) -> int:
     return int(m.group(1)) * _UNITS[m.group(2)]
 
 
+def to_instant(value: dt.datetime | str) -> dt.datetime:
+    """An aware UTC datetime from a datetime or ISO-8601 text.
+
+    Values without a zone are read as UTC, whatever the session or machine
+    time zone is.
+    """
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value.strip())
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return value.astimezone(dt.timezone.utc)
+
+
+def instant_literal(value: dt.datetime | str) -> Column:
+    """A timestamp literal for an instant (zone-less values are UTC)."""
+    return F.lit(to_instant(value)).cast("timestamp")
+
+
 def as_of_literal(as_of: dt.datetime | str | None) -> Column:
     """A timestamp literal for ``as_of``; None means the moment this is called.
 
     The time is fixed once on the driver, so every row and every stage of a
-    job sees the same instant.
+    job sees the same instant. Zone-less values are UTC.
     """
     if as_of is None:
         as_of = dt.datetime.now(dt.timezone.utc)
-    if isinstance(as_of, str):
-        return F.lit(as_of).cast("timestamp")
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=dt.timezone.utc)
-    return F.lit(as_of).cast("timestamp")
+    return instant_literal(as_of)
 
 
 def micros_between(later: Column, earlier: Column) -> Column:

@@ -11,17 +11,26 @@ from linkpulse.operators.quantiles import exact_quantiles
 from linkpulse.schema import FORECAST_METRICS
 
 
-def ingest_lag(readings: DataFrame, watermark: str = "2 minutes") -> DataFrame:
-    """Per topic partition: how far broker time trails event time.
+def record_lags(readings: DataFrame) -> DataFrame:
+    """Per record: topic partition, whether it has an event time, lag in seconds.
 
-    ``readings`` are decoded records keeping ``topic_partition`` and
-    ``broker_ts``. Lag is broker time minus event time in seconds (negative
-    for a device whose clock runs ahead). Columns: records, records with an
-    event time, exact median and 95th percentile lag, largest lag, and the
-    records later than ``watermark`` (those a live Silver stream may drop).
+    Lag is broker time minus event time (negative for a device whose clock
+    runs ahead).
     """
     lag_s = (F.unix_micros("broker_ts") - F.unix_micros("event_time")) / F.lit(1e6)
-    timed = readings.select("topic_partition", F.col("event_time").isNotNull().alias("_timed"), lag_s.alias("lag_s"))
+    return readings.select("topic_partition", F.col("event_time").isNotNull().alias("_timed"), lag_s.alias("lag_s"))
+
+
+def ingest_lag(lags: DataFrame, watermark: str = "2 minutes") -> DataFrame:
+    """Per topic partition: how far broker time trails event time.
+
+    ``lags`` is ``record_lags`` of the decoded records; it is read several
+    times, so pass a materialised copy rather than a decode. Columns:
+    records, records with an event time, exact median and 95th percentile
+    lag, largest lag, and the records later than ``watermark`` (those a live
+    Silver stream may drop).
+    """
+    timed = lags
     totals = timed.groupBy("topic_partition").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_if("_timed").alias("n_timed"),

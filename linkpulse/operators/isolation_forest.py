@@ -37,6 +37,8 @@ from linkpulse.operators.quantiles import exact_quantile_value
 from linkpulse.session import ship_package
 
 EULER_GAMMA = 0.5772156649
+# The sample pool travels through the driver; its size is trees * sample.
+MAX_POOL_ROWS = 5_000_000
 NODE_SCHEMA = (
     "tree int, node int, feature int, threshold double, left int, right int, size long, depth int"
 )
@@ -159,6 +161,8 @@ def fit_isolation_forest(
     usable = df.where(reduce_and([F.col(c).isNotNull() for c in features]))
     hashed = usable.select(*features, _row_hash(seed, list(dict.fromkeys(key_cols + features))).alias("_h"))
     pool_size = trees * sample
+    if pool_size > MAX_POOL_ROWS:
+        raise ValueError(f"trees * sample = {pool_size} exceeds {MAX_POOL_ROWS} pooled rows")
     # A bounded top-k: at most trees * sample rows reach the driver.
     pool = hashed.orderBy("_h", *features).limit(pool_size).toArrow()
     if pool.num_rows == 0:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.functions.decode import decode_payload, utf8_text
-from linkpulse.functions.timeutil import duration_micros
+from linkpulse.functions.timeutil import duration_micros, instant_literal
 
 
 def undecodable_messages(records: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def late_rows(
     or before W1 is dropped. One row: ``watermark_run1, rows_run2,
     rows_dropped``. Two aggregate passes; nothing is collected.
     """
-    split_ts = F.lit(split).cast("timestamp")
+    split_ts = instant_literal(split)
     delay_us = duration_micros(watermark)
     win_us = duration_micros(window)
     timed = readings.where(F.col("event_time").isNotNull())

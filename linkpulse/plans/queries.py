@@ -28,7 +28,7 @@ from linkpulse.sources.tables import Lake, spread, write_snapshot
 from linkpulse.sources.topic import decode_records, read_topic_batch, read_topic_stream
 from linkpulse.streaming import ingest
 
-DEFAULT_SPLIT = "2026-11-02 03:00:00"
+DEFAULT_SPLIT = "2026-11-02T03:00:00+00:00"
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
@@ -413,9 +413,15 @@ def refresh_all(spark: SparkSession, root: str, as_of=None, target=None) -> Data
 
 
 def ingest_lag(spark: SparkSession, root: str) -> DataFrame:
-    """Per topic partition: broker-versus-event-time lag and late records."""
+    """Per topic partition: broker-versus-event-time lag and late records.
+
+    The topic is decoded once into a work table of per-record lags, which
+    the quantile passes then read.
+    """
     readings = decode_records(_records(spark, root), keep=["topic_partition", "msg_offset", "broker_ts"])
-    return diagnostics.ingest_lag(readings)
+    path = run_dir(spark, "lags")
+    write_snapshot(diagnostics.record_lags(readings), path)
+    return diagnostics.ingest_lag(spark.read.parquet(path))
 
 
 def outlier_label_agreement(spark: SparkSession, root: str) -> DataFrame:
