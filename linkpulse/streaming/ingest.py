@@ -19,7 +19,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkpulse.operators.rollup import rollup
@@ -32,11 +33,34 @@ TRIGGER = "30 seconds"
 
 @dataclass(frozen=True)
 class Sink:
-    """Where a streaming query appends, and its own checkpoint."""
+    """Where a streaming query appends, and its own checkpoint.
+
+    With ``by_date`` the table is partitioned by a ``date`` column (the UTC
+    day of the event time for bronze, of the window start for Silver), so
+    readers that filter on ``date`` skip whole folders.
+    """
 
     path: str
     checkpoint: str
     fmt: str = "parquet"
+    by_date: bool = False
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def _writer(df: DataFrame, sink: Sink, day: Column):
+    if sink.by_date:
+        df = df.withColumn("date", day)
+    writer = (
+        df.writeStream.format(sink.fmt)
+        .outputMode("append")
+        .option("path", sink.path)
+        .option("checkpointLocation", sink.checkpoint)
+    )
+    return writer.partitionBy("date") if sink.by_date else writer
 
 
 def _trigger(writer, trigger: str | None, available_now: bool):
@@ -64,12 +88,7 @@ def start_bronze(
     name: str | None = None,
 ) -> StreamingQuery:
     """Append every decoded reading to the bronze table."""
-    writer = (
-        readings.writeStream.format(sink.fmt)
-        .outputMode("append")
-        .option("path", sink.path)
-        .option("checkpointLocation", sink.checkpoint)
-    )
+    writer = _writer(readings, sink, utc_date(F.col("event_time")))
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, trigger, available_now).start()
@@ -85,13 +104,7 @@ def start_silver(
     name: str | None = None,
 ) -> StreamingQuery:
     """Append each one-minute window to Silver once the watermark passes it."""
-    writer = (
-        silver_frame(readings, watermark, window)
-        .writeStream.format(sink.fmt)
-        .outputMode("append")
-        .option("path", sink.path)
-        .option("checkpointLocation", sink.checkpoint)
-    )
+    writer = _writer(silver_frame(readings, watermark, window), sink, utc_date(F.col("window.start")))
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, trigger, available_now).start()
@@ -165,13 +178,7 @@ def start_json_files(
     ``lines`` is ``sources.read_json_lines_stream``; each line is decoded as
     a topic payload would be, without topic coordinates.
     """
-    writer = (
-        decode_lines(lines)
-        .writeStream.format(sink.fmt)
-        .outputMode("append")
-        .option("path", sink.path)
-        .option("checkpointLocation", sink.checkpoint)
-    )
+    writer = _writer(decode_lines(lines), sink, utc_date(F.col("event_time")))
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, trigger, available_now).start()

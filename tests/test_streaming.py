@@ -107,3 +107,19 @@ def test_watermark_drops_are_reported(spark):
         stream = ingest.readings_stream(read_topic_stream(spark, "parquet", landing))
         query = ingest.run_to_end(ingest.start_silver(stream, sink, available_now=True))
     assert ingest.rows_dropped_by_watermark(query) >= 1
+
+
+def test_date_partitioned_silver_prunes_folders(spark, odd):
+    work = f"{shared_dir(spark)}/test-dated-{uuid.uuid4().hex[:8]}"
+    sink = ingest.Sink(f"{work}/silver", f"{work}/_checkpoint", by_date=True)
+    stream = ingest.readings_stream(read_topic_stream(spark, "parquet", f"{odd}/kpi_topic.parque[t]"))
+    ingest.run_to_end(ingest.start_silver(stream, sink, available_now=True))
+    table = spark.read.parquet(sink.path)
+    days = [r["date"] for r in table.select("date").distinct().collect()]
+    assert days and all(r["date"] == r["window"]["start"].date() for r in table.collect())
+    one_day = table.where(F.col("date") == F.lit(min(days)))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    assert_same_rows(
+        table.drop("date").collect(), queries.ingest_silver(spark, odd).collect()
+    )
