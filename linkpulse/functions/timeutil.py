@@ -62,6 +62,3 @@ def micros_between(later: Column, earlier: Column) -> Column:
     """later - earlier in whole microseconds."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
-
-def add_micros(ts: Column, micros: Column) -> Column:
-    return F.timestamp_micros(F.unix_micros(ts) + micros)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.functions.decode import decode_payload, utf8_text
@@ -28,7 +28,6 @@ def undecodable_messages(records: DataFrame) -> DataFrame:
 
 
 def late_rows(
-    records: DataFrame,
     readings: DataFrame,
     split: dt.datetime | str,
     watermark: str = "2 minutes",
@@ -36,27 +35,36 @@ def late_rows(
 ) -> DataFrame:
     """What a Silver stream restarted at broker time ``split`` drops as late.
 
-    ``records`` and ``readings`` are the same rows (``readings`` decoded,
-    keeping ``broker_ts``). The first run's watermark W1 is its largest event
-    time minus ``watermark``; in the second run a reading whose window ends at
-    or before W1 is dropped. One row: ``watermark_run1, rows_run2,
-    rows_dropped``. Two aggregate passes; nothing is collected.
+    ``readings`` are decoded topic records keeping ``broker_ts``. The first
+    run (records before ``split``) sets the watermark W1, its largest event
+    time minus ``watermark``; in the second run a reading whose window ends
+    at or before W1 is dropped. One row: ``watermark_run1, rows_run2,
+    rows_dropped``.
+
+    One pass over the readings: they are first reduced to one row per window
+    end (at most one per minute of the topic's time span), holding the first
+    run's latest event time and the second run's count; W1 and the drop count
+    are then read off that small table.
     """
     split_ts = instant_literal(split)
     delay_us = duration_micros(watermark)
     win_us = duration_micros(window)
-    timed = readings.where(F.col("event_time").isNotNull())
-    w1 = timed.where(F.col("broker_ts") < split_ts).select(
-        F.timestamp_micros(F.max(F.unix_micros("event_time")) - F.lit(delay_us)).alias("w1")
-    )
-    w1_value = w1.scalar()
     ev = F.unix_micros("event_time")
-    window_end = ev - F.pmod(ev, F.lit(win_us)) + F.lit(win_us)
-    run2 = timed.where(F.col("broker_ts") >= split_ts)
-    return run2.agg(
-        F.count(F.lit(1)).alias("rows_run2"),
-        F.coalesce(F.count_if(window_end <= F.unix_micros(w1_value)), F.lit(0)).alias("rows_dropped"),
-    ).select(w1_value.alias("watermark_run1"), "rows_run2", "rows_dropped")
+    run1 = F.col("broker_ts") < split_ts
+    per_end = (
+        readings.where(F.col("event_time").isNotNull())
+        .groupBy((ev - F.pmod(ev, F.lit(win_us)) + F.lit(win_us)).alias("_end"))
+        .agg(F.max(F.when(run1, ev)).alias("_max1"), F.count_if(~run1).alias("_n2"))
+    )
+    w1_us = F.max("_max1").over(Window.partitionBy()) - F.lit(delay_us)
+    marked = per_end.withColumn("_w1", w1_us)
+    return marked.agg(
+        F.timestamp_micros(F.max("_w1")).alias("watermark_run1"),
+        F.coalesce(F.sum("_n2"), F.lit(0)).cast("long").alias("rows_run2"),
+        F.coalesce(F.sum(F.when(F.col("_end") <= F.col("_w1"), F.col("_n2"))), F.lit(0)).cast("long").alias(
+            "rows_dropped"
+        ),
+    )
 
 
 def window_gaps(backfill: DataFrame, streamed: DataFrame, closed_before: DataFrame | None = None) -> DataFrame:

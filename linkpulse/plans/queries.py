@@ -92,9 +92,8 @@ def daily_client_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def late_rows_dropped(spark: SparkSession, root: str, split: str = DEFAULT_SPLIT) -> DataFrame:
     """Readings a Silver stream restarted at broker time ``split`` drops as late."""
-    records = _records(spark, root)
-    readings = decode_records(records, keep=["topic_partition", "msg_offset", "broker_ts"])
-    return validation.late_rows(records, readings, split)
+    readings = decode_records(_records(spark, root), keep=["topic_partition", "msg_offset", "broker_ts"])
+    return validation.late_rows(readings, split)
 
 
 # Streams
