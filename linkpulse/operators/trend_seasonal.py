@@ -25,6 +25,8 @@ kept in Silver, not by the number of devices.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -78,20 +80,63 @@ def _design(t: np.ndarray, secs: np.ndarray, cps: np.ndarray, seasons: list[tupl
     return np.hstack(parts)
 
 
-def fit_predict(secs: np.ndarray, y: np.ndarray, future_secs: np.ndarray, iters: int = 200) -> np.ndarray:
-    """Fit one series (times in epoch seconds) and predict at ``future_secs``.
+@dataclass
+class SeriesFit:
+    """A fitted series: parameters on the scaled problem and its scaling."""
+
+    theta: np.ndarray
+    sigma2: float
+    start: float
+    span: float
+    scale: float
+    changepoints: np.ndarray
+    seasons: list[tuple[float, int]]
+
+    def design(self, secs: np.ndarray) -> np.ndarray:
+        t = (secs - self.start) / self.span
+        return _design(t, secs.astype(float), self.changepoints, self.seasons)
 
-    Needs at least two values. A constant series forecasts that constant; a
-    series observed at one time only forecasts its mean.
+    def predict(self, secs: np.ndarray) -> np.ndarray:
+        return (self.design(secs) @ self.theta) * self.scale
+
+
+def neg_log_posterior(theta: np.ndarray, sigma2: float, x: np.ndarray, ys: np.ndarray, n_cp: int) -> float:
+    """The MAP objective on the scaled problem, up to a constant.
+
+    Gaussian likelihood with variance ``sigma2``; N(0, 5) on the slope and
+    offset; Laplace(0, 0.05) on the changepoint deltas; N(0, 10) on the
+    seasonal terms; half-N(0, 0.5) on the noise sd.
+    """
+    resid = ys - x @ theta
+    n = len(ys)
+    k, m = theta[0], theta[1]
+    deltas = theta[2 : 2 + n_cp]
+    betas = theta[2 + n_cp :]
+    return float(
+        resid @ resid / (2.0 * sigma2)
+        + 0.5 * n * np.log(sigma2)
+        + (k * k + m * m) / (2.0 * TREND_PRIOR_SD**2)
+        + np.sum(np.abs(deltas)) / CHANGEPOINT_PRIOR
+        + betas @ betas / (2.0 * SEASONALITY_PRIOR**2)
+        + sigma2 / (2.0 * SIGMA_PRIOR_SD**2)
+    )
+
+
+def fit_series(secs: np.ndarray, y: np.ndarray, iters: int = 200) -> SeriesFit | float:
+    """MAP fit of one series (times in epoch seconds, at least two values).
+
+    Returns the fit, or a plain number when the series needs no model: a
+    constant series forecasts that constant, a series observed at one time
+    only forecasts its mean.
     """
     order = np.lexsort((y, secs))
     secs, y = secs[order].astype(float), y[order].astype(float)
     if np.all(y == y[0]):
-        return np.full(len(future_secs), y[0])
+        return float(y[0])
     start, span = secs[0], secs[-1] - secs[0]
     if span <= 0:
-        return np.full(len(future_secs), y.mean())
-    scale = np.max(np.abs(y)) or 1.0
+        return float(y.mean())
+    scale = float(np.max(np.abs(y))) or 1.0
     t = (secs - start) / span
     ys = y / scale
     cps = _changepoints(t)
@@ -120,22 +165,28 @@ def fit_predict(secs: np.ndarray, y: np.ndarray, future_secs: np.ndarray, iters:
     resid = ys - X @ theta
     sigma2 = max(float(resid @ resid) / n, 1e-6)
     eps = 1e-10
+    # d/dsigma of rss/(2 s^2) + n log s + s^2/(2 * 0.5^2) = 0 is a quadratic in s^2.
+    k = 1.0 / (2.0 * SIGMA_PRIOR_SD**2)
     for _ in range(iters):
         prec = base_prec.copy()
         if n_cp:
             prec[2 : 2 + n_cp] = l1 / np.maximum(np.abs(theta[2 : 2 + n_cp]), eps)
-        a = xtx / sigma2 + np.diag(prec)
-        new = np.linalg.solve(a, xty / sigma2)
+        new = np.linalg.solve(xtx / sigma2 + np.diag(prec), xty / sigma2)
         rss = max(yty - 2.0 * new @ xty + new @ xtx @ new, 0.0)
-        # d/dsigma of rss/(2 s^2) + n log s + s^2/(2 * 0.5^2) = 0, solved for s^2.
-        k = 1.0 / (2.0 * SIGMA_PRIOR_SD**2)
         sigma2 = max((-n + np.sqrt(n * n + 8.0 * k * rss)) / (4.0 * k), 1e-12)
         done = np.max(np.abs(new - theta)) < 1e-9 * (1.0 + np.max(np.abs(theta)))
         theta = new
         if done:
             break
-    tf = (future_secs - start) / span
-    return (_design(tf, future_secs.astype(float), cps, seasons) @ theta) * scale
+    return SeriesFit(theta, sigma2, start, span, scale, cps, seasons)
+
+
+def fit_predict(secs: np.ndarray, y: np.ndarray, future_secs: np.ndarray, iters: int = 200) -> np.ndarray:
+    """Fit one series (times in epoch seconds) and predict at ``future_secs``."""
+    fit = fit_series(secs, y, iters)
+    if isinstance(fit, float):
+        return np.full(len(future_secs), fit)
+    return fit.predict(np.asarray(future_secs, dtype=float))
 
 
 def _empty_long() -> pd.DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+def list_files(spark: SparkSession, path: str, glob: str | None = None, bucket: str | None = None) -> DataFrame:
     """List every file under ``path`` with its size and modification time.
 
     Uses the ``binaryFile`` source without selecting ``content``, so no file
     is read; the listing itself is distributed for large folders. Output
-    matches a bucket listing: ``object_uri, object_key, size_bytes,
-    modified_at``, with keys relative to ``path``.
+    matches a bucket listing: ``object_uri, bucket, object_key, size_bytes,
+    modified_at``, with keys relative to ``path`` and ``bucket`` the given
+    name (default: the folder's last path segment), so the health checks
+    run on it as on an inventory table.
 
     Spark's file index skips names that start with ``_`` or ``.`` and
     zero-length files, so this lists data files only. A missing folder gives
@@ -22,7 +24,8 @@ def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    schema = "object_uri string, object_key string, size_bytes bigint, modified_at timestamp"
+    name = bucket or root.rstrip("/").rsplit("/", 1)[-1]
+    schema = "object_uri string, bucket string, object_key string, size_bytes bigint, modified_at timestamp"
     try:
         files = reader.load(root)
     except Exception as exc:
@@ -34,6 +37,7 @@ def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     key = F.regexp_replace(uri, r"^.*?" + _escape(root.split("://")[-1].lstrip("/")) + "/", "")
     return files.select(
         uri.alias("object_uri"),
+        F.lit(name).alias("bucket"),
         key.alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),

@@ -124,3 +124,22 @@ def test_forecast_series_is_ordered(spark, sf001, metric):
     rows = queries.forecast_series(spark, sf001, metric).collect()
     keys = [(r["device_id"], r["forecast_ts"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_model_fit_is_a_local_minimum_of_the_posterior():
+    from linkpulse.operators.trend_seasonal import fit_series, neg_log_posterior
+
+    rng = np.random.default_rng(3)
+    minutes = np.arange(0, 3 * 1440, 7)
+    secs = 1.8e9 - (1.8e9 % 86400) + minutes * 60.0
+    trend = np.where(minutes < 2000, 0.01 * minutes, 20 - 0.005 * (minutes - 2000))
+    y = 60 + trend + 5 * np.sin(2 * math.pi * minutes / 1440) + rng.normal(0, 1, len(minutes))
+    fit = fit_series(secs, y, iters=2000)
+    x = fit.design(secs)
+    ys = y / fit.scale
+    n_cp = len(fit.changepoints)
+    best = neg_log_posterior(fit.theta, fit.sigma2, x, ys, n_cp)
+    for _ in range(300):
+        step = rng.normal(0, 1e-3, len(fit.theta)) * (1 + np.abs(fit.theta))
+        factor = 1 + rng.normal(0, 1e-2)
+        assert neg_log_posterior(fit.theta + step, fit.sigma2 * factor, x, ys, n_cp) >= best - 1e-6 * abs(best)

@@ -78,5 +78,10 @@ def test_list_files_reads_a_real_folder(spark, tmp_path):
     (folder / "_SUCCESS").write_bytes(b"")
     (folder / ".hidden").write_bytes(b"x")
     rows = list_files(spark, str(folder)).collect()
-    assert [(r["object_key"], r["size_bytes"]) for r in rows] == [("date=1/a.parquet", 5)]
+    assert [(r["bucket"], r["object_key"], r["size_bytes"]) for r in rows] == [("table", "date=1/a.parquet", 5)]
     assert list_files(spark, os.path.join(str(tmp_path), "missing")).count() == 0
+    listing = list_files(spark, str(folder), bucket="silver")
+    far_future = dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=1)
+    assert health.freshness(listing, "silver", "date=1/", "5 minutes").first()["status"] == "ok"
+    assert health.freshness(listing, "silver", "", "5 minutes", as_of=far_future).first()["status"] == "stale"
+    assert health.freshness(list_files(spark, os.path.join(str(tmp_path), "missing")), "silver").first()["status"] == "missing"
