@@ -1,7 +1,8 @@
 """SQL (DuckDB dialect) stating what several named queries return.
 
 Each constant is a standalone query over the tables registered as views
-under their names (``kpi_windows``, ``lake_objects``, ``alert_rules``). The
+under their names (``kpi_topic``, ``kpi_windows``, ``lake_objects``,
+``alert_rules``). The
 tests run them in DuckDB and compare with the Spark results. Queries whose
 output depends on the clock, a random model or a stream have none.
 """
@@ -259,6 +260,89 @@ SELECT bucket, object_key, modified_at, size_bytes FROM (
 WHERE rn = 1
 """
 
+def _text_field(wire: str) -> str:
+    path = f"'$.{wire}'"
+    return (
+        f"CASE WHEN json_type(j, {path}) = 'VARCHAR' THEN json_extract_string(j, {path}) "
+        f"WHEN json_type(j, {path}) <> 'NULL' THEN CAST(json_extract(j, {path}) AS VARCHAR) END"
+    )
+
+
+def _double_field(wire: str) -> str:
+    path = f"'$.{wire}'"
+    return (
+        f"CASE WHEN json_type(j, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(j, {path}) AS DOUBLE) "
+        f"WHEN json_type(j, {path}) = 'VARCHAR' AND json_extract_string(j, {path}) IN ('NaN', 'Infinity', '-Infinity') "
+        f"THEN CAST(json_extract_string(j, {path}) AS DOUBLE) END"
+    )
+
+
+# Topic records decoded: a payload is one JSON object or nothing; numbers and
+# booleans of the wrong JSON type are null; event time only from ISO-8601 text.
+_READINGS = f"""
+WITH raw AS (
+  SELECT topic_partition, msg_offset, broker_ts, try(decode(value)) AS txt FROM kpi_topic),
+obj AS (
+  SELECT *, CASE WHEN coalesce(json_valid(txt), false) AND try(json_type(txt)) = 'OBJECT' THEN txt END AS j
+  FROM raw),
+fields AS (
+  SELECT topic_partition, msg_offset, broker_ts,
+         {_text_field('timestamp')} AS ts_text,
+         {_text_field('client_id')} AS client_id,
+         {_text_field('equipement_id')} AS device_id,
+         {_double_field('latence_ms')} AS latency_ms,
+         {_double_field('debit_mbps')} AS throughput_mbps,
+         {_double_field('disponibilite_pct')} AS availability_pct,
+         CASE WHEN json_type(j, '$.est_anomalie') = 'BOOLEAN'
+              THEN CAST(json_extract(j, '$.est_anomalie') AS BOOLEAN) END AS is_anomaly
+  FROM obj),
+readings AS (
+  SELECT *, CASE WHEN regexp_full_match(ts_text,
+                 '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?')
+            THEN try_cast(ts_text AS TIMESTAMPTZ) END AS event_time
+  FROM fields)
+"""
+
+
+def _rollup(width_us: int) -> str:
+    return f""",
+timed AS (
+  SELECT *, epoch_us(event_time) - (epoch_us(event_time) % {width_us}) AS start_us
+  FROM readings WHERE event_time IS NOT NULL),
+windows AS (
+  SELECT {{'start': make_timestamp(start_us), 'end': make_timestamp(start_us + {width_us})}} AS "window",
+         client_id, device_id, avg(latency_ms) AS avg_latency, avg(throughput_mbps) AS avg_throughput,
+         avg(availability_pct) AS avg_availability, CAST(sum(CAST(is_anomaly AS INTEGER)) AS BIGINT) AS n_anomalies,
+         count(*) AS n_samples
+  FROM timed GROUP BY start_us, client_id, device_id)
+"""
+
+
+_TOPIC_GOLD = """
+SELECT client_id,
+       round(avg(avg_latency) * 100) / 100 AS avg_latency,
+       round(avg(avg_throughput) * 100) / 100 AS avg_throughput,
+       round(avg(avg_availability) * 100) / 100 AS avg_availability,
+       CAST(sum(n_anomalies) AS BIGINT) AS total_anomalies,
+       CAST(sum(n_samples) AS BIGINT) AS total_samples
+FROM windows GROUP BY client_id
+"""
+
+BACKFILL_SILVER = _READINGS + _rollup(60_000_000) + "SELECT * FROM windows"
+READINGS_ROLLUP_DAY = _READINGS + _rollup(86_400_000_000) + "SELECT * FROM windows"
+TOPIC_CLIENT_SUMMARY = _READINGS + _rollup(60_000_000) + _TOPIC_GOLD
+DAILY_CLIENT_SUMMARY = _READINGS + _rollup(86_400_000_000) + _TOPIC_GOLD
+
+LATE_ROWS_DROPPED = _READINGS + """,
+timed AS (SELECT *, epoch_us(event_time) AS ev FROM readings WHERE event_time IS NOT NULL),
+w1 AS (SELECT max(ev) - 120000000 AS w FROM timed WHERE broker_ts < TIMESTAMPTZ '2026-11-02 03:00:00+00')
+SELECT make_timestamp((SELECT w FROM w1)) AS watermark_run1,
+       count(*) AS rows_run2,
+       coalesce(count(*) FILTER (WHERE ev - (ev % 60000000) + 60000000 <= (SELECT w FROM w1)), 0) AS rows_dropped
+FROM timed WHERE broker_ts >= TIMESTAMPTZ '2026-11-02 03:00:00+00'
+"""
+
+
 _BY_QUERY = {
     "silver_kpis": SILVER_KPIS,
     "client_windows": CLIENT_WINDOWS,
@@ -288,6 +372,11 @@ _BY_QUERY = {
     "outlier_points": OUTLIER_POINTS,
     "lake_data_files": LAKE_DATA_FILES,
     "newest_file": NEWEST_FILE,
+    "backfill_silver": BACKFILL_SILVER,
+    "readings_rollup_day": READINGS_ROLLUP_DAY,
+    "topic_client_summary": TOPIC_CLIENT_SUMMARY,
+    "daily_client_summary": DAILY_CLIENT_SUMMARY,
+    "late_rows_dropped": LATE_ROWS_DROPPED,
 }
 
 
