@@ -343,6 +343,27 @@ FROM timed WHERE broker_ts >= TIMESTAMPTZ '2026-11-02 03:00:00+00'
 """
 
 
+WINDOW_AGGS = """{'start': make_timestamp(start_us), 'end': make_timestamp(start_us + 60000000)} AS "window",
+         client_id, device_id, avg(latency_ms) AS avg_latency, avg(throughput_mbps) AS avg_throughput,
+         avg(availability_pct) AS avg_availability, CAST(sum(CAST(is_anomaly AS INTEGER)) AS BIGINT) AS n_anomalies,
+         count(*) AS n_samples"""
+
+# Decoded readings with event time in microseconds and minute window start.
+TIMED_READINGS = _READINGS + """,
+timed AS (
+  SELECT *, epoch_us(event_time) AS ev, epoch_us(event_time) - (epoch_us(event_time) % 60000000) AS start_us
+  FROM readings WHERE event_time IS NOT NULL)
+"""
+
+# One streaming run to the end closes the windows ending at or before the
+# latest event time minus 2 minutes.
+INGEST_SILVER = TIMED_READINGS + """
+SELECT """ + WINDOW_AGGS + """
+FROM timed GROUP BY start_us, client_id, device_id
+HAVING start_us + 60000000 <= (SELECT max(ev) - 120000000 FROM timed)
+"""
+
+
 _BY_QUERY = {
     "silver_kpis": SILVER_KPIS,
     "client_windows": CLIENT_WINDOWS,
@@ -377,6 +398,7 @@ _BY_QUERY = {
     "topic_client_summary": TOPIC_CLIENT_SUMMARY,
     "daily_client_summary": DAILY_CLIENT_SUMMARY,
     "late_rows_dropped": LATE_ROWS_DROPPED,
+    "ingest_silver": INGEST_SILVER,
 }
 
 
