@@ -364,6 +364,51 @@ HAVING start_us + 60000000 <= (SELECT max(ev) - 120000000 FROM timed)
 """
 
 
+# Rows written per serving table; the model forecasts cover the same devices
+# as the straight line, 30 rows each, so both jobs write the same counts.
+PUBLISH_SERVING = _FORECAST_ROWS + """,
+counts AS (
+  SELECT 'silver_kpis' AS table_name, (SELECT count(*) FROM kpi_windows) AS rows_written
+  UNION ALL SELECT 'gold_resume_client', (SELECT count(*) FROM (SELECT DISTINCT client_id FROM kpi_windows) c)
+  UNION ALL SELECT 'ml_anomalies', (SELECT count(*) FROM kpi_windows)
+  UNION ALL SELECT 'ml_predictions', (SELECT count(*) FROM wide))
+SELECT table_name, rows_written FROM counts
+UNION ALL SELECT 'total', sum(rows_written) FROM counts
+"""
+
+INGEST_LAG = _READINGS + """
+SELECT topic_partition, count(*) AS n_records, count(event_time) AS n_timed,
+       quantile_cont((epoch_us(broker_ts) - epoch_us(event_time)) / 1e6, 0.5) AS lag_p50_s,
+       quantile_cont((epoch_us(broker_ts) - epoch_us(event_time)) / 1e6, 0.95) AS lag_p95_s,
+       max((epoch_us(broker_ts) - epoch_us(event_time)) / 1e6) AS lag_max_s,
+       count(*) FILTER (WHERE (epoch_us(broker_ts) - epoch_us(event_time)) / 1e6 > 120) AS n_late
+FROM readings GROUP BY topic_partition
+"""
+
+FORECAST_BACKTEST = """
+WITH base AS (
+  SELECT device_id, epoch_us("window"."start") AS us, m.metric, m.y
+  FROM kpi_windows,
+       (SELECT unnest([{'metric': 'latency', 'y': avg_latency}, {'metric': 'throughput', 'y': avg_throughput},
+                       {'metric': 'availability', 'y': avg_availability}]) AS m)
+  WHERE device_id IS NOT NULL),
+marked AS (
+  SELECT device_id, metric, y, us / 1e6 AS x,
+         us > max(us) OVER (PARTITION BY device_id) - 1800000000 AS is_test
+  FROM base),
+train AS (
+  SELECT device_id, metric, regr_count(y, x) AS n_train, regr_slope(y, x) AS slope,
+         regr_avgx(y, x) AS xbar, regr_avgy(y, x) AS ybar
+  FROM marked WHERE NOT is_test AND y IS NOT NULL GROUP BY device_id, metric HAVING regr_count(y, x) >= 2)
+SELECT t.device_id, t.metric, t.n_train, count(*) AS n_holdout,
+       avg(abs(t.ybar + coalesce(t.slope, 0.0) * (m.x - t.xbar) - m.y)) AS mae,
+       avg(t.ybar + coalesce(t.slope, 0.0) * (m.x - t.xbar) - m.y) AS bias
+FROM train t JOIN marked m ON m.device_id = t.device_id AND m.metric = t.metric
+WHERE m.is_test AND m.y IS NOT NULL
+GROUP BY t.device_id, t.metric, t.n_train
+"""
+
+
 _BY_QUERY = {
     "silver_kpis": SILVER_KPIS,
     "client_windows": CLIENT_WINDOWS,
@@ -399,6 +444,11 @@ _BY_QUERY = {
     "daily_client_summary": DAILY_CLIENT_SUMMARY,
     "late_rows_dropped": LATE_ROWS_DROPPED,
     "ingest_silver": INGEST_SILVER,
+    "serving_client_kpis": SILVER_KPIS,
+    "publish_serving": PUBLISH_SERVING,
+    "refresh_all": PUBLISH_SERVING,
+    "ingest_lag": INGEST_LAG,
+    "forecast_backtest": FORECAST_BACKTEST,
 }
 
 
