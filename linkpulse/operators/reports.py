@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.functions.rounding import round_half_even
 from linkpulse.operators.ordering import with_position
-from linkpulse.operators.quantiles import exact_quantiles
+from linkpulse.operators.quantiles import accuracy_for, exact_quantiles
 from linkpulse.operators.rollup import flatten_window
 
 # Report labels of the overview's client table, by gold column.
@@ -158,7 +158,7 @@ def _unpivot(silver: DataFrame, columns: list[str]) -> DataFrame:
     ).select("_c.column_name", "_c.value")
 
 
-def _profile_base(silver: DataFrame, columns: list[str]) -> DataFrame:
+def _profile_base(silver: DataFrame, columns: list[str], table_rows: int) -> DataFrame:
     spark = silver.sparkSession
     long = _unpivot(silver, columns)
     stats = long.groupBy("column_name").agg(
@@ -168,11 +168,10 @@ def _profile_base(silver: DataFrame, columns: list[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    table_rows = silver.select(F.count(F.lit(1))).scalar()
     names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _ord int")
     return (
         names.join(stats, "column_name", "left")
-        .withColumn("table_rows", table_rows)
+        .withColumn("table_rows", F.lit(table_rows).cast("long"))
         .withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
         .withColumn("std", F.when(F.col("n") >= 2, F.col("std")))
     ), long
@@ -187,7 +186,8 @@ def profile(silver: DataFrame, columns: list[str] | None = None, approx_accuracy
     (rank error at most n / accuracy) in the same pass as the other figures.
     """
     columns = columns or PROFILE_COLUMNS
-    base, long = _profile_base(silver, columns)
+    table_rows = silver.count()
+    base, long = _profile_base(silver, columns, table_rows)
     if approx_accuracy:
         q = long.groupBy("column_name").agg(
             F.percentile_approx("value", [0.25, 0.5, 0.75], approx_accuracy).alias("_q")
@@ -199,7 +199,9 @@ def profile(silver: DataFrame, columns: list[str] | None = None, approx_accuracy
         )
     else:
         q = (
-            exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column_name"])
+            exact_quantiles(
+                long, "value", [0.25, 0.5, 0.75], by=["column_name"], accuracy=accuracy_for(table_rows)
+            )
             .groupBy("column_name")
             .agg(
                 F.max(F.when(F.col("q_index") == 0, F.col("quantile"))).alias("p25"),

@@ -33,3 +33,14 @@ def test_payload_is_parsed_once(spark, sf001):
 def test_no_row_at_a_time_python(spark, sf001, name):
     plan = _plan(getattr(queries, name)(spark, sf001))
     assert "BatchEvalPython" not in plan
+
+
+def test_spread_only_touches_under_partitioned_input(spark):
+    from linkpulse.sources.tables import spread
+
+    wide = spark.range(0, 1000, 1, 16)
+    assert spread(wide, 8) is wide
+    narrow = spark.range(0, 1000, 1, 1)
+    spread_out = spread(narrow, 8)
+    assert spread_out.rdd.getNumPartitions() == 8
+    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
