@@ -313,3 +313,46 @@ def model_forecast(
         *[f"{m}_pred" for m in metrics],
     )
     return threshold_alerts(wide, rules).select(*FORECAST_COLUMNS)
+
+
+BACKTEST_SCHEMA = "device_id string, metric string, n_train long, n_holdout long, mae double, bias double"
+
+
+def _backtest_device(metrics: dict[str, str], hold_us: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        device = pdf["device_id"].iloc[0]
+        start_us = pdf["_start_us"].to_numpy(dtype=np.int64)
+        test = start_us > start_us.max() - hold_us
+        rows = []
+        for metric, column in metrics.items():
+            values = pdf[column].to_numpy(dtype=float)
+            ok = pdf[column].notna().to_numpy()
+            train, held = ok & ~test, ok & test
+            if train.sum() < 2 or held.sum() == 0:
+                continue
+            pred = fit_predict(start_us[train] / 1e6, values[train], start_us[held] / 1e6)
+            err = pred - values[held]
+            rows.append((device, metric, int(train.sum()), int(held.sum()), float(np.abs(err).mean()), float(err.mean())))
+        return pd.DataFrame(rows, columns=["device_id", "metric", "n_train", "n_holdout", "mae", "bias"]).astype(
+            {"device_id": object, "metric": object, "n_train": "int64", "n_holdout": "int64"}
+        )
+
+    return run
+
+
+def model_backtest(silver: DataFrame, holdout: str = "30 minutes", metrics: dict[str, str] | None = None) -> DataFrame:
+    """Held-out accuracy of the trend-and-seasonality model, per device and metric.
+
+    The same split as the straight-line backtest: each device's rows within
+    ``holdout`` of its last window start are held out, the model is fitted
+    on the earlier non-null values (at least two) and evaluated at the
+    held-out times. One shuffle by device, one task per device group.
+    """
+    metrics = metrics or FORECAST_METRICS
+    ship_package(silver.sparkSession)
+    rows = silver.where(F.col("device_id").isNotNull()).select(
+        "device_id", F.unix_micros(F.col("window.start")).alias("_start_us"), *metrics.values()
+    )
+    return rows.groupBy("device_id").applyInPandas(
+        _backtest_device(metrics, duration_micros(holdout)), BACKTEST_SCHEMA
+    )

@@ -19,7 +19,7 @@ from linkpulse.operators import alerts as al
 from linkpulse.operators import forecast as fc
 from linkpulse.operators import diagnostics, health, outliers, reports, validation
 from linkpulse.operators.rollup import client_summary, flatten_window, rollup
-from linkpulse.operators.trend_seasonal import forecast_long, model_forecast
+from linkpulse.operators.trend_seasonal import forecast_long, model_backtest, model_forecast
 from linkpulse.plans import jobs
 from linkpulse.schema import SERVING_SILVER_COLUMNS
 from linkpulse.session import run_dir
@@ -431,3 +431,8 @@ def outlier_label_agreement(spark: SparkSession, root: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, root: str, holdout: str = "30 minutes") -> DataFrame:
     """Held-out error of the straight-line forecast per device and metric."""
     return diagnostics.linear_backtest(_silver(spark, root), holdout)
+
+
+def model_forecast_backtest(spark: SparkSession, root: str, holdout: str = "30 minutes") -> DataFrame:
+    """Held-out error of the trend-and-seasonality model per device and metric."""
+    return model_backtest(_silver(spark, root), holdout)

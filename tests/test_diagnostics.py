@@ -67,3 +67,22 @@ def test_backtest_matches_numpy(spark, odd):
     for k, (n_train, n_test, mae) in expected.items():
         assert got[k]["n_train"] == n_train and got[k]["n_holdout"] == n_test
         assert got[k]["mae"] == pytest.approx(mae, rel=1e-6, abs=1e-6)
+
+
+def test_model_backtest_matches_direct_fits(spark, odd):
+    from linkpulse.operators.trend_seasonal import fit_predict
+
+    silver = pq.read_table(f"{odd}/kpi_windows.parquet").to_pandas()
+    silver = silver[silver["device_id"].notna()].copy()
+    silver["us"] = silver["window"].map(lambda w: int(w["start"].timestamp() * 1_000_000))
+    got = {(r["device_id"], r["metric"]): r for r in queries.model_forecast_backtest(spark, odd).collect()}
+    linear = {(r["device_id"], r["metric"]) for r in queries.forecast_backtest(spark, odd).collect()}
+    assert set(got) == linear
+    for (device, metric), r in list(got.items())[:12]:
+        rows = silver[silver["device_id"] == device]
+        col = {"latency": "avg_latency", "throughput": "avg_throughput", "availability": "avg_availability"}[metric]
+        test = rows["us"] > rows["us"].max() - 30 * 60_000_000
+        train, held = rows[~test & rows[col].notna()], rows[test & rows[col].notna()]
+        pred = fit_predict(train["us"].to_numpy() / 1e6, train[col].to_numpy(), held["us"].to_numpy() / 1e6)
+        assert r["n_train"] == len(train) and r["n_holdout"] == len(held)
+        assert r["mae"] == pytest.approx(np.mean(np.abs(pred - held[col].to_numpy())), rel=1e-9, abs=1e-9)
