@@ -299,7 +299,8 @@ fields AS (
 readings AS (
   SELECT *, CASE WHEN regexp_full_match(ts_text,
                  '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?')
-            THEN try_cast(ts_text AS TIMESTAMPTZ) END AS event_time
+            THEN try_cast(CASE WHEN regexp_matches(ts_text, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN ts_text
+                               ELSE ts_text || '+00:00' END AS TIMESTAMPTZ) END AS event_time
   FROM fields)
 """
 
