@@ -123,3 +123,32 @@ def test_date_partitioned_silver_prunes_folders(spark, odd):
     assert_same_rows(
         table.drop("date").collect(), queries.ingest_silver(spark, odd).collect()
     )
+
+
+def test_processing_time_trigger_and_job_ends_when_either_query_does(spark, odd):
+    import threading
+    import time
+
+    work = f"{shared_dir(spark)}/test-live-{uuid.uuid4().hex[:8]}"
+    bronze = ingest.Sink(f"{work}/bronze", f"{work}/_checkpoints/bronze")
+    silver = ingest.Sink(f"{work}/silver", f"{work}/_checkpoints/silver")
+    records = read_topic_stream(spark, "parquet", f"{odd}/kpi_topic.parque[t]")
+    result: dict = {}
+
+    def run():
+        result["queries"] = ingest.start_ingest(spark, records, bronze, silver, trigger="1 second")
+
+    worker = threading.Thread(target=run)
+    worker.start()
+    deadline = time.time() + 120
+    while len(spark.streams.active) < 2 and time.time() < deadline:
+        time.sleep(0.2)
+    active = spark.streams.active
+    assert len(active) == 2
+    for q in active:
+        q.processAllAvailable()
+    active[0].stop()
+    worker.join(timeout=120)
+    assert not worker.is_alive()
+    assert all(not q.isActive for q in result["queries"])
+    assert spark.read.parquet(bronze.path).count() == queries.decode_readings(spark, odd).count()
