@@ -102,3 +102,29 @@ def test_approximate_cut_is_within_tolerance(spark, sf001):
     n = exact.where("score IS NOT NULL").count()
     diff = abs(exact.where("is_outlier").count() - approx.where("is_outlier").count())
     assert diff <= 0.001 * n + 1
+
+
+def test_vectorised_scores_equal_a_tree_walk(spark):
+    from linkpulse.operators.isolation_forest import average_path, fit_isolation_forest, score_outliers
+
+    silver = _windows(spark, _planted(5))
+    rows = silver.select("window", *["avg_latency", "avg_throughput", "avg_availability"])
+    features = ["avg_latency", "avg_throughput", "avg_availability"]
+    forest = fit_isolation_forest(rows, features, trees=20, sample=64, seed=9, key_cols=["window", *features])
+    scored = score_outliers(rows, forest, features).collect()
+
+    def path(tree, x):
+        node, depth = 0, 0
+        while forest.feature[tree, node] >= 0:
+            f = forest.feature[tree, node]
+            node = forest.left[tree, node] if x[f] < forest.threshold[tree, node] else forest.right[tree, node]
+            depth += 1
+        return forest.leaf_value[tree, node], depth
+
+    c = float(average_path(forest.psi))
+    for r in scored[:200]:
+        x = [r[f] for f in features]
+        walks = [path(t, x) for t in range(forest.trees)]
+        assert all(d <= forest.max_depth for _, d in walks)
+        expected = 2.0 ** (-np.mean([v for v, _ in walks]) / c)
+        assert r["score"] == pytest.approx(expected, rel=1e-12)
