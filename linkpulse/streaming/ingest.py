@@ -123,25 +123,34 @@ def start_ingest(
 
     With ``wait`` the call blocks until either query ends, then stops the
     other, so the job ends when either does (a supervisor restarts it from
-    the checkpoints). With ``available_now`` both run to the end of the
-    topic and stop on their own.
+    the checkpoints); a query that failed re-raises its error. Only these two
+    queries are watched, so other streams in the session cannot end the job.
+    With ``available_now`` both run to the end of the topic and stop on their
+    own.
     """
     readings = readings_stream(records)
     queries = [
         start_bronze(readings, bronze, trigger, available_now, name=None),
         start_silver(readings, silver, trigger, available_now, name=None),
     ]
-    if wait:
-        try:
-            spark.streams.awaitAnyTermination()
-        finally:
-            if available_now:
-                for q in queries:
-                    q.awaitTermination()
+    if not wait:
+        return queries
+    try:
+        if available_now:
             for q in queries:
-                if q.isActive:
-                    q.stop()
-            spark.streams.resetTerminated()
+                q.awaitTermination()
+        else:
+            while all(q.isActive for q in queries):
+                for q in queries:
+                    if q.awaitTermination(1):
+                        break
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    failed = [q.exception() for q in queries if q.exception() is not None]
+    if failed:
+        raise RuntimeError(f"ingestion stream failed: {failed[0]}")
     return queries
 
 
