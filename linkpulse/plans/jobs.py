@@ -8,6 +8,7 @@ the lineage is cut at the write.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,13 +85,17 @@ def refresh(
     """The hourly refresh: gold, outliers and forecasts, then publish all four.
 
     ``silver`` is one DataFrame, so every step reads the same file listing.
+    The three rebuilds are independent and run as concurrent Spark jobs (one
+    driver thread each), so a long tail in one does not idle the cluster.
     All three snapshots are written before any serving table is replaced;
     the serving tables are then filled from the snapshots, not recomputed.
     """
     if as_of is None:
         as_of = dt.datetime.now(dt.timezone.utc)
     root = snapshot_root.rstrip("/")
-    gold = gold_job(spark, silver, f"{root}/gold/client_summary", as_of)
-    outliers = outlier_job(spark, silver, f"{root}/ml/outliers")
-    forecasts = forecast_job(spark, silver, rules, f"{root}/ml/forecasts")
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        gold_f = pool.submit(gold_job, spark, silver, f"{root}/gold/client_summary", as_of)
+        outliers_f = pool.submit(outlier_job, spark, silver, f"{root}/ml/outliers")
+        forecasts_f = pool.submit(forecast_job, spark, silver, rules, f"{root}/ml/forecasts")
+        gold, outliers, forecasts = gold_f.result(), outliers_f.result(), forecasts_f.result()
     return publish_serving(spark, silver, gold, outliers, forecasts, target)
