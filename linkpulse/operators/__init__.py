@@ -6,6 +6,7 @@
 - ``alerts``: threshold alerts and alert reports.
 - ``isolation_forest`` and ``outliers``: outlier scores, flags and reports.
 - ``health``: data-file listings and freshness checks.
-- ``validation``: undecodable records and stream-versus-backfill gaps.
+- ``validation``: undecodable records, late readings, stream-versus-backfill gaps.
+- ``diagnostics``: ingest lag, flags against labels, held-out forecast error.
 - ``quantiles`` and ``ordering``: distributed exact quantiles and positions.
 """
