@@ -85,3 +85,26 @@ def test_list_files_reads_a_real_folder(spark, tmp_path):
     assert health.freshness(listing, "silver", "date=1/", "5 minutes").first()["status"] == "ok"
     assert health.freshness(listing, "silver", "", "5 minutes", as_of=far_future).first()["status"] == "stale"
     assert health.freshness(list_files(spark, os.path.join(str(tmp_path), "missing")), "silver").first()["status"] == "missing"
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_freshness_queries_match_plain_python(spark, folder, request):
+    import pyarrow.parquet as pq
+
+    from linkpulse.plans import queries
+
+    root = request.getfixturevalue(folder)
+    listing = pq.read_table(f"{root}/lake_objects.parquet").to_pylist()
+    as_of = dt.datetime(2026, 11, 2, 6, 0, 0, tzinfo=dt.timezone.utc)
+    cases = [
+        (queries.silver_freshness, "silver", "kpi_windows/", 300, 60.0, "age_minutes"),
+        (queries.gold_freshness, "gold", "", 86400, 3600.0, "age_hours"),
+    ]
+    for query, bucket, prefix, limit_s, unit, age_col in cases:
+        objs = [o for o in listing if o["bucket"] == bucket and o["object_key"].startswith(prefix)]
+        newest = min(objs, key=lambda o: (-o["modified_at"].timestamp(), o["object_key"].encode()))
+        age = (as_of - newest["modified_at"]).total_seconds()
+        row = query(spark, root, as_of=as_of).first()
+        assert row["newest_key"] == newest["object_key"]
+        assert row[age_col] == pytest.approx(age / unit)
+        assert row["status"] == ("stale" if age > limit_s else "ok")

@@ -128,3 +128,20 @@ def test_vectorised_scores_equal_a_tree_walk(spark):
         assert all(d <= forest.max_depth for _, d in walks)
         expected = 2.0 ** (-np.mean([v for v, _ in walks]) / c)
         assert r["score"] == pytest.approx(expected, rel=1e-12)
+
+
+def test_approximate_profile_stays_within_rank_tolerance(spark, sf001):
+    silver = spark.read.parquet(f"{sf001}/kpi_windows.parquet").toPandas()
+    exact = {r["column_name"]: r for r in queries.silver_profile(spark, sf001).collect()}
+    for r in queries.silver_profile_approx(spark, sf001).collect():
+        values = np.sort(silver[r["column_name"]].dropna().to_numpy(dtype=float))
+        n = len(values)
+        assert r["n"] == exact[r["column_name"]]["n"] == n
+        assert r["min"] <= r["p25"] <= r["p50"] <= r["p75"] <= r["max"]
+        for q, col in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]:
+            # A tied value covers the ranks from count(< v) to count(<= v).
+            low = np.searchsorted(values, r[col], side="left")
+            high = np.searchsorted(values, r[col], side="right")
+            assert low - 0.01 * n - 1 <= q * n <= high + 0.01 * n + 1
+        for col in ["mean", "std", "min", "max", "table_rows"]:
+            assert r[col] == pytest.approx(exact[r["column_name"]][col], rel=1e-9)

@@ -114,3 +114,14 @@ def test_topic_client_summary_from_windows(spark, odd):
     total = sum(r["total_samples"] for r in got)
     decoded = queries.decode_readings(spark, odd).where("event_time IS NOT NULL").count()
     assert total == decoded
+
+
+def test_gold_summary_matches_sql_and_stamps_as_of(spark, sf001):
+    from linkpulse.plans.sql import GOLD_ROWS
+    from tests.conftest import duck_rows
+
+    gold = queries.gold_summary(spark, sf001, as_of="2026-11-02T06:00:00+00:00")
+    rows = gold.collect()
+    assert {r["computed_at"] for r in rows} == {dt.datetime(2026, 11, 2, 6, 0)}
+    _, expected = duck_rows(sf001, GOLD_ROWS)
+    assert_same_rows([tuple(r)[:-1] for r in rows], expected)
