@@ -42,12 +42,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 _SHIPPED: set[str] = set()
 
 
+def write_shared_bytes(spark: SparkSession, name: str, data: bytes) -> str:
+    """Write ``data`` as a new file under the shared folder; returns its URI.
+
+    Goes through Hadoop's FileSystem API, so HDFS, object stores and local
+    paths all work.
+    """
+    uri = f"{run_dir(spark, 'files')}/{name}"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    return uri
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Grouped and vectorised UDFs run this package's functions on executors.
-    The package is zipped on the driver and added with ``addPyFile``, which
-    distributes it to every executor, as ``--py-files`` would.
+    The package is zipped on the driver, written to the shared folder and
+    added with ``addPyFile``, which distributes it to every executor, as
+    ``--py-files`` would. Without a shared folder this is only done in local
+    mode.
     """
     import io
     import os
@@ -66,8 +85,13 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, parent))
-    handle, path = tempfile.mkstemp(prefix="linkpulse-", suffix=".zip")
-    with os.fdopen(handle, "wb") as out:
-        out.write(buf.getvalue())
+    try:
+        path = write_shared_bytes(spark, "linkpulse.zip", buf.getvalue())
+    except RuntimeError:
+        if not sc.master.startswith("local"):
+            raise
+        handle, path = tempfile.mkstemp(prefix="linkpulse-", suffix=".zip")
+        with os.fdopen(handle, "wb") as out:
+            out.write(buf.getvalue())
     sc.addPyFile(path)
     _SHIPPED.add(sc.applicationId)
