@@ -21,12 +21,15 @@ class JdbcTarget:
 
     ``string_type`` sets the column type used for text columns when tables
     are created (for example ``VARCHAR(1024)`` on databases whose default
-    text type cannot be compared in a filter).
+    text type cannot be compared in a filter). ``write_options`` go to the
+    JDBC writer; ``numPartitions`` caps the connections a large table opens
+    at once (Spark coalesces to it) and ``batchsize`` sets rows per round trip.
     """
 
     url: str
     properties: dict[str, str] = field(default_factory=dict)
     string_type: str | None = None
+    write_options: dict[str, str] = field(default_factory=lambda: {"numPartitions": "32", "batchsize": "10000"})
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ def _write(df: DataFrame, table: str, target: JdbcTarget | FolderTarget) -> None
     if isinstance(target, FolderTarget):
         df.write.mode("overwrite").format(target.fmt).save(target.path(table))
         return
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").options(**target.write_options)
     if target.string_type:
         text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
         if text_cols:
