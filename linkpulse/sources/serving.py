@@ -47,7 +47,10 @@ def _write(df: DataFrame, table: str, target: JdbcTarget | FolderTarget) -> None
     if isinstance(target, FolderTarget):
         df.write.mode("overwrite").format(target.fmt).save(target.path(table))
         return
-    writer = df.write.mode("overwrite").options(**target.write_options)
+    # The connection cap is applied by ``publish`` before observing; the
+    # writer gets the remaining options.
+    passed = {k: v for k, v in target.write_options.items() if k != "numPartitions"}
+    writer = df.write.mode("overwrite").options(**passed)
     if target.string_type:
         text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
         if text_cols:
@@ -68,6 +71,11 @@ def publish(
     """
     counts: list[tuple[str, int]] = []
     for name, df in tables.items():
+        limit = int(target.write_options.get("numPartitions", 0)) if isinstance(target, JdbcTarget) else 0
+        if limit and df.rdd.getNumPartitions() > limit:
+            # Narrow here rather than in the writer, which would wrap the
+            # observed frame in a new one and lose the row count.
+            df = df.coalesce(limit)
         obs = Observation(f"publish_{name}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         _write(observed, name, target)

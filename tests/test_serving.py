@@ -69,3 +69,16 @@ def test_refresh_is_repeatable(spark, odd):
     windows = spark.read.parquet(f"{odd}/kpi_windows.parquet")
     assert a["silver_kpis"] == a["ml_anomalies"] == windows.count()
     assert a["ml_predictions"] == 30 * queries.model_alert_counts(spark, odd).count()
+
+
+def test_jdbc_publish_caps_connections_and_still_counts(spark):
+    derby = JdbcTarget(
+        f"jdbc:derby:memory:capped{uuid.uuid4().hex[:8]};create=true",
+        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+        string_type="VARCHAR(64)",
+        write_options={"numPartitions": "4", "batchsize": "100"},
+    )
+    wide = spark.range(0, 1000, 1, 64).select(F.concat(F.lit("c"), F.col("id")).alias("client_id"), F.col("id").alias("n"))
+    got = {r["table_name"]: r["rows_written"] for r in publish(spark, {"t": wide}, derby).collect()}
+    assert got == {"t": 1000, "total": 1000}
+    assert read_serving(spark, derby, "t").count() == 1000
