@@ -125,3 +125,30 @@ def test_gold_summary_matches_sql_and_stamps_as_of(spark, sf001):
     assert {r["computed_at"] for r in rows} == {dt.datetime(2026, 11, 2, 6, 0)}
     _, expected = duck_rows(sf001, GOLD_ROWS)
     assert_same_rows([tuple(r)[:-1] for r in rows], expected)
+
+
+def test_throughput_share_of_two_clients(spark):
+    from linkpulse.operators.reports import throughput_share
+
+    gold = spark.createDataFrame(
+        [("A", 100.0), ("B", 300.0), ("C", None)], "client_id string, avg_throughput double"
+    )
+    got = {r["client_id"]: r["share_pct"] for r in throughput_share(gold).collect()}
+    assert got == {"A": 25.0, "B": 75.0, "C": None}
+    zero = spark.createDataFrame([("A", 0.0)], "client_id string, avg_throughput double")
+    assert throughput_share(zero).first()["share_pct"] is None
+
+
+def test_client_parameter_narrows_gold_reports(spark, sf001):
+    client = spark.read.parquet(f"{sf001}/kpi_windows.parquet").where("client_id IS NOT NULL").agg(F.min("client_id")).first()[0]
+    table = {r["client"]: r for r in queries.client_table(spark, sf001).collect()}
+    only = queries.client_table(spark, sf001, client=client).collect()
+    assert [r.asDict() for r in only] == [table[client].asDict()]
+    share = queries.throughput_share(spark, sf001, client=client).collect()
+    assert len(share) == 1 and share[0]["share_pct"] == 100.0
+    ranking = queries.availability_ranking(spark, sf001, client=client).collect()
+    assert [(r["position"], r["client_id"]) for r in ranking] == [(1, client)]
+    overview = queries.overview(spark, sf001, client=client).first()
+    assert overview["total_anomalies"] == table[client]["anomalies"]
+    # One client: the overview is that client's 2-decimal mean at 1 decimal.
+    assert abs(overview["avg_latency"] - table[client]["latency_ms"]) <= 0.05 + 1e-9
