@@ -17,6 +17,7 @@ the RocksDB state store
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from linkpulse.operators.rollup import rollup
 from linkpulse.sources.topic import decode_lines, decode_records
 
+_log = logging.getLogger(__name__)
+
 WATERMARK = "2 minutes"
 WINDOW = "1 minute"
 TRIGGER = "30 seconds"
@@ -155,10 +158,17 @@ def start_ingest(
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an ``availableNow`` query and re-raise any failure."""
+    """Wait for an ``availableNow`` query, re-raise any failure, report drops.
+
+    For a stateful query (Silver) the rows its state operator dropped as
+    late are logged.
+    """
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+    dropped = rows_dropped_by_watermark(query)
+    if dropped:
+        _log.info("streaming query %s dropped %d late rows behind the watermark", query.id, dropped)
     return query
 
 
@@ -170,7 +180,8 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     """
     total = 0
     for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+        operators = progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators
+        for op in operators or []:
             total += int(op["numRowsDroppedByWatermark"] if isinstance(op, dict) else op.numRowsDroppedByWatermark)
     return total
 

@@ -152,3 +152,20 @@ def test_processing_time_trigger_and_job_ends_when_either_query_does(spark, odd)
     assert not worker.is_alive()
     assert all(not q.isActive for q in result["queries"])
     assert spark.read.parquet(bronze.path).count() == queries.decode_readings(spark, odd).count()
+
+
+def test_json_lines_restart_reads_each_file_once(spark, odd):
+    from linkpulse.sources.topic import read_json_lines_stream
+
+    work = f"{shared_dir(spark)}/test-json-{uuid.uuid4().hex[:8]}"
+    landing, sink = f"{work}/landing", ingest.Sink(f"{work}/readings", f"{work}/_checkpoint")
+    topic = spark.read.parquet(f"{odd}/kpi_topic.parquet")
+    split = F.lit("2026-11-02 03:00:00").cast("timestamp")
+    for part in (topic.where(F.col("broker_ts") < split), topic.where(F.col("broker_ts") >= split)):
+        part.select(F.col("value").cast("string").alias("value")).write.mode("append").text(landing)
+        ingest.run_to_end(ingest.start_json_files(read_json_lines_stream(spark, landing), sink, available_now=True))
+    ingest.run_to_end(ingest.start_json_files(read_json_lines_stream(spark, landing), sink, available_now=True))
+    got = spark.read.parquet(sink.path)
+    expected = queries.decode_readings(spark, odd).drop("topic_partition", "msg_offset")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
