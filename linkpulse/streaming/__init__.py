@@ -9,6 +9,7 @@ from linkpulse.streaming.ingest import (
     start_ingest,
     start_json_files,
     start_silver,
+    use_rocksdb_state,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "start_ingest",
     "start_json_files",
     "start_silver",
+    "use_rocksdb_state",
 ]

@@ -10,9 +10,8 @@ keeps them); a batch backfill over Bronze recovers them.
 Each query has its own checkpoint, so a restart resumes from the saved
 offsets, state and watermark with no duplicates or gaps. The number of
 state partitions is fixed by a query's first checkpoint; set
-``spark.sql.shuffle.partitions`` before the first start. For many keys use
-the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``).
+``spark.sql.shuffle.partitions`` before the first start. For many keys call
+``use_rocksdb_state`` first.
 """
 
 from __future__ import annotations
@@ -202,3 +201,17 @@ def start_json_files(
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, trigger, available_now).start()
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming aggregation state in RocksDB for queries started next.
+
+    The default store holds every open window's state on the JVM heap; with
+    many clients and devices RocksDB keeps it off-heap and on local disk,
+    checkpointed with the query. The choice is recorded in a query's first
+    checkpoint, so set it before a query's first start.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)

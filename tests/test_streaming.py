@@ -169,3 +169,23 @@ def test_json_lines_restart_reads_each_file_once(spark, odd):
     expected = queries.decode_readings(spark, odd).drop("topic_partition", "msg_offset")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_silver_with_rocksdb_state_gives_the_same_windows(spark, odd):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    ingest.use_rocksdb_state(spark)
+    try:
+        work = f"{shared_dir(spark)}/test-rocks-{uuid.uuid4().hex[:8]}"
+        sink = ingest.Sink(f"{work}/silver", f"{work}/_checkpoint")
+        stream = ingest.readings_stream(read_topic_stream(spark, "parquet", f"{odd}/kpi_topic.parque[t]"))
+        query = ingest.run_to_end(ingest.start_silver(stream, sink, available_now=True))
+        metrics = [op["customMetrics"] for p in query.recentProgress for op in p["stateOperators"]]
+        assert any(any(name.startswith("rocksdb") for name in m) for m in metrics)
+        got = spark.read.parquet(sink.path)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    assert_same_rows(got.collect(), queries.ingest_silver(spark, odd).collect())
