@@ -108,3 +108,58 @@ def linear_backtest(silver: DataFrame, holdout: str = "30 minutes", metrics: dic
         )
         .select("device_id", "metric", "n_train", "n_holdout", "mae", "bias")
     )
+
+
+def silver_gaps(silver: DataFrame) -> DataFrame:
+    """Per device: the minutes with no window between its first and last.
+
+    Columns: distinct window starts, first and last start, span in minutes
+    (inclusive), missing minutes, and the longest run of missing minutes,
+    the gaps a forecast has to fit across. One aggregate over the device's
+    distinct starts plus a per-device window for the longest gap.
+    """
+    starts = (
+        silver.where(F.col("device_id").isNotNull())
+        .select("device_id", (F.unix_micros(F.col("window.start")) / F.lit(60_000_000)).cast("long").alias("_m"))
+        .distinct()
+    )
+    gap = F.col("_m") - F.lag("_m").over(Window.partitionBy("device_id").orderBy("_m")) - F.lit(1)
+    return (
+        starts.withColumn("_gap", gap)
+        .groupBy("device_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_windows"),
+            F.min("_m").alias("_first"),
+            F.max("_m").alias("_last"),
+            F.coalesce(F.max("_gap"), F.lit(0)).alias("longest_gap_minutes"),
+        )
+        .select(
+            "device_id",
+            "n_windows",
+            F.timestamp_micros(F.col("_first") * F.lit(60_000_000)).alias("first_start"),
+            F.timestamp_micros(F.col("_last") * F.lit(60_000_000)).alias("last_start"),
+            (F.col("_last") - F.col("_first") + 1).alias("span_minutes"),
+            (F.col("_last") - F.col("_first") + 1 - F.col("n_windows")).alias("missing_minutes"),
+            "longest_gap_minutes",
+        )
+    )
+
+
+def device_moves(silver: DataFrame) -> DataFrame:
+    """Devices reported under more than one client, with each owner's span.
+
+    One row per (device, client) for devices seen under at least two
+    distinct non-null clients: the first and last window start under that
+    client and its window count.
+    """
+    per_owner = (
+        silver.where(F.col("device_id").isNotNull() & F.col("client_id").isNotNull())
+        .groupBy("device_id", "client_id")
+        .agg(
+            F.min("window.start").alias("first_seen"),
+            F.max("window.start").alias("last_seen"),
+            F.count(F.lit(1)).alias("n_windows"),
+        )
+    )
+    owners = F.count(F.lit(1)).over(Window.partitionBy("device_id"))
+    return per_owner.withColumn("_owners", owners).where(F.col("_owners") > 1).drop("_owners")

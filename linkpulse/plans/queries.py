@@ -436,3 +436,13 @@ def forecast_backtest(spark: SparkSession, root: str, holdout: str = "30 minutes
 def model_forecast_backtest(spark: SparkSession, root: str, holdout: str = "30 minutes") -> DataFrame:
     """Held-out error of the trend-and-seasonality model per device and metric."""
     return model_backtest(_silver(spark, root), holdout)
+
+
+def silver_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: minutes without a window between its first and last."""
+    return diagnostics.silver_gaps(_silver(spark, root))
+
+
+def client_device_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Devices reported under more than one client, with each owner's span."""
+    return diagnostics.device_moves(_silver(spark, root))

@@ -410,6 +410,28 @@ GROUP BY t.device_id, t.metric, t.n_train
 """
 
 
+SILVER_GAPS = """
+WITH starts AS (
+  SELECT DISTINCT device_id, CAST(epoch_us("window"."start") // 60000000 AS BIGINT) AS m
+  FROM kpi_windows WHERE device_id IS NOT NULL),
+gaps AS (
+  SELECT device_id, m, m - lag(m) OVER (PARTITION BY device_id ORDER BY m) - 1 AS gap FROM starts)
+SELECT device_id, count(*) AS n_windows, make_timestamp(min(m) * 60000000) AS first_start,
+       make_timestamp(max(m) * 60000000) AS last_start, max(m) - min(m) + 1 AS span_minutes,
+       max(m) - min(m) + 1 - count(*) AS missing_minutes, coalesce(max(gap), 0) AS longest_gap_minutes
+FROM gaps GROUP BY device_id
+"""
+
+CLIENT_DEVICE_MOVES = """
+WITH per_owner AS (
+  SELECT device_id, client_id, min("window"."start") AS first_seen, max("window"."start") AS last_seen,
+         count(*) AS n_windows
+  FROM kpi_windows WHERE device_id IS NOT NULL AND client_id IS NOT NULL GROUP BY device_id, client_id)
+SELECT * FROM per_owner
+WHERE device_id IN (SELECT device_id FROM per_owner GROUP BY device_id HAVING count(*) > 1)
+"""
+
+
 _BY_QUERY = {
     "silver_kpis": SILVER_KPIS,
     "client_windows": CLIENT_WINDOWS,
@@ -450,6 +472,8 @@ _BY_QUERY = {
     "refresh_all": PUBLISH_SERVING,
     "ingest_lag": INGEST_LAG,
     "forecast_backtest": FORECAST_BACKTEST,
+    "silver_gaps": SILVER_GAPS,
+    "client_device_moves": CLIENT_DEVICE_MOVES,
 }
 
 
