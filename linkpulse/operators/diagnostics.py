@@ -163,3 +163,42 @@ def device_moves(silver: DataFrame) -> DataFrame:
     )
     owners = F.count(F.lit(1)).over(Window.partitionBy("device_id"))
     return per_owner.withColumn("_owners", owners).where(F.col("_owners") > 1).drop("_owners")
+
+
+def availability_breaches(silver: DataFrame, threshold: float = 95.0) -> DataFrame:
+    """Per client and UTC day: windows whose mean availability is under ``threshold``.
+
+    Columns: client, day, windows, windows in breach (strictly below), and
+    their share in percent. Null clients form their own group; windows with
+    a null availability count as windows but not as breaches.
+    """
+    day_us = 86_400_000_000
+    day = F.date_from_unix_date((F.unix_micros(F.col("window.start")) / F.lit(day_us)).cast("long").cast("int"))
+    return (
+        silver.groupBy("client_id", day.alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_windows"),
+            F.count_if(F.col("avg_availability") < F.lit(float(threshold))).alias("n_breaches"),
+        )
+        .withColumn("breach_pct", F.col("n_breaches") * F.lit(100.0) / F.col("n_windows"))
+    )
+
+
+def alert_onset(forecasts: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+    """Per forecast device and metric: first alerting minute and alert minutes.
+
+    ``forecasts`` has ``<metric>_alert`` columns. Only (device, metric) pairs
+    with at least one alerting minute appear.
+    """
+    metrics = metrics or ["latency", "throughput", "availability"]
+    long = forecasts.select(
+        "device_id",
+        "client_id",
+        "forecast_ts",
+        F.explode(
+            F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"{m}_alert").alias("alert")) for m in metrics])
+        ).alias("_a"),
+    ).where(F.col("_a.alert"))
+    return long.groupBy("device_id", "client_id", F.col("_a.metric").alias("metric")).agg(
+        F.min("forecast_ts").alias("first_alert_ts"), F.count(F.lit(1)).alias("alert_minutes")
+    )

@@ -446,3 +446,13 @@ def silver_gaps(spark: SparkSession, root: str) -> DataFrame:
 def client_device_moves(spark: SparkSession, root: str) -> DataFrame:
     """Devices reported under more than one client, with each owner's span."""
     return diagnostics.device_moves(_silver(spark, root))
+
+
+def client_availability_breaches(spark: SparkSession, root: str, threshold: float = 95.0) -> DataFrame:
+    """Per client and UTC day: windows with mean availability under the threshold."""
+    return diagnostics.availability_breaches(_silver(spark, root), threshold)
+
+
+def alert_onset(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and metric: first alerting forecast minute and alert minutes (straight line)."""
+    return diagnostics.alert_onset(_linear(spark, root))

@@ -432,6 +432,23 @@ WHERE device_id IN (SELECT device_id FROM per_owner GROUP BY device_id HAVING co
 """
 
 
+CLIENT_AVAILABILITY_BREACHES = """
+SELECT client_id, CAST(make_timestamp((epoch_us("window"."start") // 86400000000) * 86400000000) AS DATE) AS day,
+       count(*) AS n_windows, count(*) FILTER (WHERE avg_availability < 95) AS n_breaches,
+       count(*) FILTER (WHERE avg_availability < 95) * 100.0 / count(*) AS breach_pct
+FROM kpi_windows GROUP BY client_id, day
+"""
+
+ALERT_ONSET = _FORECAST_ROWS + """,
+flags AS (
+  SELECT device_id, client_id, forecast_ts, 'latency' AS metric, latency_alert AS alert FROM wide
+  UNION ALL SELECT device_id, client_id, forecast_ts, 'throughput', throughput_alert FROM wide
+  UNION ALL SELECT device_id, client_id, forecast_ts, 'availability', availability_alert FROM wide)
+SELECT device_id, client_id, metric, min(forecast_ts) AS first_alert_ts, count(*) AS alert_minutes
+FROM flags WHERE alert GROUP BY device_id, client_id, metric
+"""
+
+
 _BY_QUERY = {
     "silver_kpis": SILVER_KPIS,
     "client_windows": CLIENT_WINDOWS,
@@ -474,6 +491,8 @@ _BY_QUERY = {
     "forecast_backtest": FORECAST_BACKTEST,
     "silver_gaps": SILVER_GAPS,
     "client_device_moves": CLIENT_DEVICE_MOVES,
+    "client_availability_breaches": CLIENT_AVAILABILITY_BREACHES,
+    "alert_onset": ALERT_ONSET,
 }
 
 
