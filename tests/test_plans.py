@@ -44,3 +44,12 @@ def test_spread_only_touches_under_partitioned_input(spark):
     spread_out = spread(narrow, 8)
     assert spread_out.rdd.getNumPartitions() == 8
     assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+
+
+def test_rollup_aggregates_before_the_shuffle(spark, sf001):
+    from linkpulse.operators.rollup import rollup
+
+    text = _plan(rollup(queries.decode_readings(spark, sf001), "1 minute"))
+    # The plan prints top-down: the partial aggregate sits below the exchange,
+    # so a busy device sends one partial row per window and task.
+    assert text.index("Exchange hashpartitioning") < text.index("partial_avg")
