@@ -456,3 +456,8 @@ def client_availability_breaches(spark: SparkSession, root: str, threshold: floa
 def alert_onset(spark: SparkSession, root: str) -> DataFrame:
     """Per device and metric: first alerting forecast minute and alert minutes (straight line)."""
     return diagnostics.alert_onset(_linear(spark, root))
+
+
+def model_alert_onset(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and metric: first alerting minute and alert minutes (model forecasts)."""
+    return diagnostics.alert_onset(_model(spark, root))

@@ -86,3 +86,21 @@ def test_model_backtest_matches_direct_fits(spark, odd):
         pred = fit_predict(train["us"].to_numpy() / 1e6, train[col].to_numpy(), held["us"].to_numpy() / 1e6)
         assert r["n_train"] == len(train) and r["n_holdout"] == len(held)
         assert r["mae"] == pytest.approx(np.mean(np.abs(pred - held[col].to_numpy())), rel=1e-9, abs=1e-9)
+
+
+def test_model_alert_onset_agrees_with_alert_rows(spark, sf001):
+    from linkpulse.operators.alerts import rules_from_table
+    from linkpulse.operators.trend_seasonal import model_forecast
+
+    silver = spark.read.parquet(f"{sf001}/kpi_windows.parquet")
+    rules = rules_from_table(spark.read.parquet(f"{sf001}/alert_rules.parquet"))
+    rows = model_forecast(silver, rules).collect()
+    onset = {(r["device_id"], r["metric"]): r for r in queries.model_alert_onset(spark, sf001).collect()}
+    expected = defaultdict(list)
+    for r in rows:
+        for metric in ["latency", "throughput", "availability"]:
+            if r[f"{metric}_alert"]:
+                expected[(r["device_id"], metric)].append(r["forecast_ts"])
+    assert set(onset) == set(expected)
+    for key, times in expected.items():
+        assert onset[key]["alert_minutes"] == len(times) and onset[key]["first_alert_ts"] == min(times)
