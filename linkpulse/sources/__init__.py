@@ -2,7 +2,7 @@
 
 from linkpulse.sources.listing import list_files
 from linkpulse.sources.serving import FolderTarget, JdbcTarget, publish, read_serving
-from linkpulse.sources.tables import Lake, read_table, write_snapshot
+from linkpulse.sources.tables import Lake, read_table, spread, write_snapshot
 from linkpulse.sources.topic import (
     decode_lines,
     decode_records,
@@ -19,6 +19,7 @@ __all__ = [
     "read_serving",
     "Lake",
     "read_table",
+    "spread",
     "write_snapshot",
     "decode_lines",
     "decode_records",
