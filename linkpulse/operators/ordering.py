@@ -19,12 +19,12 @@ from linkpulse.session import ensure_checkpoint_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index in its partition in the low 33 bits
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """``df`` in the given order with a 1-based ``name`` column.
+def sorted_rows(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted over the cluster, with the number of each row's partition as ``_pid``.
 
-    The order must be total (ties broken by the sort keys) for positions to
-    be reproducible. The sorted rows are checkpointed to the shared folder so
-    the counting pass and the numbering pass see the same partitions.
+    ``_mid`` holds the row's place in its partition in its low bits. The rows
+    are checkpointed to the shared folder, so every later pass sees the same
+    partitions.
     """
     ensure_checkpoint_dir(df.sparkSession)
     numbered = (
@@ -35,8 +35,18 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     )
     # Persisting first lets the checkpoint write reuse the sorted rows
     # instead of sorting again.
-    sorted_df = numbered.checkpoint(eager=True)
+    rows = numbered.checkpoint(eager=True)
     numbered.unpersist()
+    return rows
+
+
+def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """``df`` in the given order with a 1-based ``name`` column.
+
+    The order must be total (ties broken by the sort keys) for positions to
+    be reproducible.
+    """
+    sorted_df = sorted_rows(df, order)
     counts = dict(
         (r["_pid"], r["n"]) for r in sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()
     )

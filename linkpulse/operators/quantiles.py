@@ -1,176 +1,53 @@
-"""Exact quantiles that never hold a large group's values in one task.
+"""Exact quantiles of columns of any size, however many values are equal.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-task: fine for many small groups, a bottleneck for a few large ones (a whole
-column, a handful of metrics). ``exact_quantiles`` handles the few-groups
-case in distributed passes:
-
-1. count the values and bracket each target rank with ``percentile_approx``
-   (rank error at most n / accuracy), the accuracy sized so a bracket holds
-   a bounded number of values;
-2. count, per target, the values below and inside its bracket;
-3. rank only the values inside the bracket and read off the two
-   neighbouring ranks, interpolating linearly between them.
-
-The bracket tables have one row per group and quantile, so they travel to
-the driver and back as literals or a broadcast. With more groups than
-``MAX_GROUPS`` every group is small and Spark's ``percentile``, distributed
-across groups, is used instead; it is also the fallback should a bracket
-ever miss its rank.
+Equal values are counted first, so a value that most rows share is one row.
+The distinct values are sorted by range over the cluster; sums of counts for
+each range tell which ranges hold the wanted ranks, and only those are ranked.
 """
 
 from __future__ import annotations
 
-import logging
-import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_log = logging.getLogger(__name__)
-
-MAX_CANDIDATES = 1_000_000
-MAX_GROUPS = 10_000
-
-
-def accuracy_for(n: int, max_candidates: int = MAX_CANDIDATES) -> int:
-    """Sketch accuracy that leaves at most ``max_candidates`` values per bracket.
-
-    A bracket of q +- 2 / accuracy holds about 4 n / accuracy values.
-    """
-    return int(min(1_000_000, max(1_000, -(-4 * n // max_candidates))))
 
+from linkpulse.operators.ordering import sorted_rows
 
-def _result_schema(vals: DataFrame, by: list[str]) -> T.StructType:
-    return T.StructType(
-        [vals.schema[c] for c in by]
-        + [
-            T.StructField("q_index", T.IntegerType()),
-            T.StructField("q", T.DoubleType()),
-            T.StructField("quantile", T.DoubleType()),
-        ]
-    )
 
-
-def exact_quantiles(
-    df: DataFrame,
-    value: str | Column,
-    qs: list[float],
-    by: list[str] | None = None,
-    accuracy: int | None = None,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str | Column, qs: list[float], by: list[str] | None = None) -> DataFrame:
     """Linearly interpolated quantiles of the non-null values, per group.
 
     Returns ``by..., q_index, q, quantile`` with one row per group and
     quantile; groups with no values are absent. The rank of quantile q among
     n sorted values is q * (n - 1): the 0.25 quantile of 1, 2, 3, 4 is 1.75.
-    ``accuracy`` defaults to one sized from the row count (``accuracy_for``).
     """
     by = list(by or [])
-    spark = df.sparkSession
-    vcol = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*by, vcol.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if accuracy is None:
-        accuracy = accuracy_for(vals.count())
-    delta = 2.0 / accuracy
-    bounds: list[float] = []
-    for q in qs:
-        bounds += [max(0.0, q - delta), min(1.0, q + delta)]
-    sketches = (
-        vals.groupBy(*by)
-        .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", bounds, accuracy).alias("_b"))
-        .limit(MAX_GROUPS + 1)
-        .collect()
-    )
-    if len(sketches) > MAX_GROUPS:
-        return _percentile(vals, qs, by)
-    targets = []
-    for row in sketches:
-        n = row["_n"]
-        if not n:
-            continue
-        for i, q in enumerate(qs):
-            pos = q * (n - 1)
-            lo, hi = row["_b"][2 * i], row["_b"][2 * i + 1]
-            targets.append(
-                tuple(row[c] for c in by) + (i, float(q), lo, hi, float(pos), math.floor(pos), math.ceil(pos))
-            )
-    if not targets:
-        return spark.createDataFrame([], _result_schema(vals, by))
-    tschema = T.StructType(
-        [vals.schema[c] for c in by]
-        + [
-            T.StructField("q_index", T.IntegerType()),
-            T.StructField("q", T.DoubleType()),
-            T.StructField("_lo", T.DoubleType()),
-            T.StructField("_hi", T.DoubleType()),
-            T.StructField("_pos", T.DoubleType()),
-            T.StructField("_klo", T.LongType()),
-            T.StructField("_khi", T.LongType()),
-        ]
-    )
-    keys = by + ["q_index"]
-    joined = _attach(vals, targets, tschema, by)
-    counts = {
-        tuple(r[k] for k in keys): (r["_below"], r["_inside"])
-        for r in joined.groupBy(*keys)
-        .agg(
-            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-            F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_inside"),
-        )
-        .collect()
-    }
-    checked = []
-    for t in targets:
-        below, inside = counts.get(t[: len(by) + 1], (0, 0))
-        klo, khi = t[-2], t[-1]
-        if below > klo or below + inside <= khi:
-            _log.warning("quantile bracket missed its rank; using exact percentile")
-            return _percentile(vals, qs, by)
-        checked.append(t + (below,))
-    cschema = T.StructType(tschema.fields + [T.StructField("_below", T.LongType())])
-    inside_rows = _attach(vals, checked, cschema, by).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-    ranked = inside_rows.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_v")) - 1 + F.col("_below")
-    ).where((F.col("_rank") == F.col("_klo")) | (F.col("_rank") == F.col("_khi")))
-    picked = ranked.groupBy(*keys, "q", "_pos", "_klo").agg(
-        F.max(F.when(F.col("_rank") == F.col("_klo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_rank") == F.col("_khi"), F.col("_v"))).alias("_vhi"),
-    )
-    interpolated = F.col("_vlo") + (F.col("_pos") - F.col("_klo")) * (F.col("_vhi") - F.col("_vlo"))
-    return picked.select(*keys, "q", interpolated.alias("quantile"))
-
-
-def _attach(vals: DataFrame, targets: list[tuple], schema: T.StructType, by: list[str]) -> DataFrame:
-    """Pair each value with its group's targets (one row per value and target).
-
-    Ungrouped, the targets are literals; grouped, a broadcast equi-join on the
-    group keys, null keys matching as they do in ``groupBy``.
-    """
-    if not by:
-        spec = F.array(
-            *[
-                F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(t, schema.fields)])
-                for t in targets
-            ]
-        )
-        return vals.select("_v", F.explode(spec).alias("_t")).select("_v", "_t.*")
-    tdf = vals.sparkSession.createDataFrame(targets, schema)
-    renamed = tdf.select(*[F.col(c).alias(f"_key_{c}") for c in by], *schema.names[len(by):])
-    cond = None
-    for c in by:
-        eq = F.col(c).eqNullSafe(F.col(f"_key_{c}"))
-        cond = eq if cond is None else cond & eq
-    return vals.join(F.broadcast(renamed), cond).drop(*[f"_key_{c}" for c in by])
-
-
-def _percentile(vals: DataFrame, qs: list[float], by: list[str]) -> DataFrame:
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
-    agg = vals.groupBy(*by).agg(F.percentile("_v", qarr).alias("_p"))
-    return agg.select(*by, F.posexplode("_p").alias("q_index", "quantile")).select(
-        *by, F.col("q_index").cast("int"), F.element_at(qarr, F.col("q_index") + 1).alias("q"), "quantile"
-    )
+    value = F.col(value) if isinstance(value, str) else value
+    counts = df.select(*by, value.cast("double").alias("_v")).where("_v IS NOT NULL").groupBy(*by, "_v").agg(F.count("*").alias("_n"))
+    rows = sorted_rows(counts, [*(F.col(c) for c in by), F.col("_v")])
+
+    # One row per group and range: how many values lie in it and before it.
+    group = Window.partitionBy(*by)
+    ranges = rows.groupBy(*by, "_pid").agg(F.sum("_n").alias("_here"))
+    ranges = ranges.withColumns({"_below": F.sum("_here").over(group.orderBy("_pid")) - F.col("_here"), "_all": F.sum("_here").over(group)})
+    wanted = F.array(*(F.struct(F.lit(i).alias("q_index"), F.lit(float(q)).alias("q"), (F.lit(float(q)) * (F.col("_all") - 1)).alias("_pos")) for i, q in enumerate(qs)))
+
+    def holds(low: Column, high: Column, position: Column) -> Column:
+        return (F.floor(position) < high) & (F.ceil(position) >= low)
+
+    held = F.filter(wanted, lambda w: holds(F.col("_below"), F.col("_below") + F.col("_here"), w["_pos"]))
+    ranges = ranges.select(*(F.col(c).alias(f"_key_{c}") for c in by), F.col("_pid").alias("_range"), "_below", held.alias("_wanted")).where(F.size("_wanted") > 0)
+
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in by], F.col("_pid") == F.col("_range"))
+    end = F.col("_below") + F.sum("_n").over(Window.partitionBy(*by, "_pid").orderBy("_v"))
+    ranked = rows.join(ranges, same).withColumn("_end", end).withColumn("_start", F.col("_end") - F.col("_n"))
+    found = ranked.select(*by, "_v", "_start", "_end", F.inline("_wanted")).where(holds(F.col("_start"), F.col("_end"), F.col("_pos")))
+    low, high = (F.max(F.when((k >= F.col("_start")) & (k < F.col("_end")), F.col("_v"))) for k in (F.floor("_pos"), F.ceil("_pos")))
+    picked = found.groupBy(*by, "q_index", "q", "_pos").agg(low.alias("_low"), high.alias("_high"))
+    quantile = F.col("_low") + (F.col("_pos") - F.floor("_pos")) * (F.col("_high") - F.col("_low"))
+    return picked.select(*by, "q_index", "q", quantile.alias("quantile"))
 
 
 def exact_quantile_value(df: DataFrame, value: str | Column, q: float) -> float | None:
