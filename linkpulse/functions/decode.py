@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkpulse.schema import CORRUPT_FIELD, WIRE_FIELDS, WIRE_SCHEMA
 
 # An ISO-8601 date-time: date, 'T', time, optional fraction, optional zone.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
-# A payload that is one JSON object ends with its closing brace.
-ENDS_AS_OBJECT = r"\}\s*$"
+# JSON as the standard has it; Spark's reader is more lenient by default.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Words for infinity that Spark's reader takes beside "Infinity" and "-Infinity".
+OTHER_INFINITIES = ["INF", "+INF", "-INF", "+Infinity"]
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object and nothing else.
+
+    In brackets it is then an array of one element. Only a text that closes
+    the bracket itself could pass as well; one that might is parsed again as
+    the value of a field, where it can't.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_: string>>", _STRICT)) == 1
+    inside = F.from_json(F.concat(F.lit('{"_": '), text, F.lit("}")), "_ struct<_: string>", _STRICT)["_"].isNotNull()
+    whole = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$") & alone & (~text.rlike(r"\}\s*\]") | inside)
+    return F.coalesce(whole, F.lit(False))
 
 
 def utf8_text(value: Column) -> Column:
@@ -47,13 +66,19 @@ def decode_payload(df: DataFrame, text_col: str = "payload", keep: list[str] | N
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
     )
     staged = df.select(
-        *keep, text.alias("_text"), parsed.alias("_r"), text.rlike(ENDS_AS_OBJECT).alias("_whole")
+        *keep, text.alias("_text"), parsed.alias("_r"), is_one_object(text).alias("_whole")
     )
     whole = F.col("_whole")
-    fields = [F.when(whole, F.col(f"_r.{wire}")).alias(name) for wire, name, _ in WIRE_FIELDS]
+    other = {
+        wire: (F.abs(f"_r.{wire}") == float("inf")) & F.get_json_object("_text", f"$.{wire}").isin(OTHER_INFINITIES)
+        for wire, _, kind in WIRE_FIELDS
+        if kind == T.DoubleType()
+    }
+    other = {wire: F.coalesce(found, F.lit(False)) for wire, found in other.items()}
+    fields = [F.when(whole & ~other.get(wire, F.lit(False)), F.col(f"_r.{wire}")).alias(name) for wire, name, _ in WIRE_FIELDS]
     corrupt = (
         F.when(F.col("_text").isNull(), F.lit(None).cast("string"))
-        .when(~whole, F.col("_text"))
+        .when(~whole | reduce(or_, other.values()), F.col("_text"))
         .otherwise(F.col(f"_r.{CORRUPT_FIELD}"))
     )
     out = staged.select(*keep, *fields, corrupt.alias("corrupt_record"))

@@ -145,3 +145,36 @@ def test_undecodable_messages_reasons(spark, odd):
             assert r["reason"] == "bad_time" and d["corrupt_record"] is None and d["event_time"] is None
     expected = sum(1 for d in decoded.values() if d["corrupt_record"] is not None or d["event_time"] is None)
     assert len(rows) == expected
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        '{"client_id":"a"}{"client_id":"b"}',
+        '{"client_id":"a"} junk}',
+        "{'client_id':'a'}",
+        '{"latence_ms":NaN}',
+        '{"client_id":"a"}],[{"client_id":"b"}',
+        '{"client_id":"a"},"x":{"client_id":"b"}',
+        '[{"client_id":"a"}]',
+        '"{}"',
+    ],
+)
+def test_text_that_is_not_one_object_is_corrupt(spark, text):
+    row = decode_payload(spark.createDataFrame([(text,)], "payload string")).first()
+    assert row["corrupt_record"] == text
+    assert all(v is None for k, v in row.asDict().items() if k != "corrupt_record")
+
+
+def test_words_for_numbers(spark):
+    rows = [(f'{{"client_id":"a","latence_ms":"{w}"}}',) for w in ["NaN", "Infinity", "-Infinity", "INF", "+INF", "-INF", "+Infinity"]]
+    got = decode_payload(spark.createDataFrame(rows, "payload string")).collect()
+    assert [math.isnan(got[0]["latency_ms"]), got[1]["latency_ms"], got[2]["latency_ms"]] == [True, math.inf, -math.inf]
+    for row, (text,) in zip(got[3:], rows[3:]):
+        assert (row["latency_ms"], row["client_id"], row["corrupt_record"]) == (None, "a", text)
+
+
+def test_brackets_inside_an_object_are_fine(spark):
+    text = '{"client_id":"a","diag":[{"x":1}]}'
+    row = decode_payload(spark.createDataFrame([(text,)], "payload string")).first()
+    assert (row["client_id"], row["corrupt_record"]) == ("a", None)
