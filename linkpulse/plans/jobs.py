@@ -13,10 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse.operators.alerts import AlertRule
+from linkpulse.operators.health import assert_fresh, health_check
 from linkpulse.operators.outliers import outlier_table, scored_windows
 from linkpulse.operators.rollup import client_summary, flatten_window
 from linkpulse.operators.trend_seasonal import model_forecast
-from linkpulse.session import run_dir
 from linkpulse.sources.serving import FolderTarget, JdbcTarget, publish
 from linkpulse.sources.tables import write_snapshot
 
@@ -39,11 +39,12 @@ def outlier_job(
 ) -> DataFrame:
     """Fit the forest on Silver, score every window, flag and write the snapshot.
 
-    Scores are written once to a work table in the shared folder and read
-    back before the cut is computed, so the scoring UDF runs once and a lost
-    executor re-reads the scores instead of re-scoring.
+    Scores are written once to a table beside the snapshot and read back
+    before the cut is computed, so the scoring UDF runs once and a lost
+    executor re-reads the scores instead of re-scoring. The next run replaces
+    that table too.
     """
-    scores_path = run_dir(spark, "outlier-scores")
+    scores_path = f"{path.rstrip('/')}_scores"
     write_snapshot(scored_windows(silver, trees, sample, seed), scores_path)
     scored = spark.read.parquet(scores_path)
     write_snapshot(outlier_table(scored, contamination, approx_accuracy), path)
@@ -74,6 +75,11 @@ def publish_serving(
     return publish(spark, tables, target)
 
 
+def check_health(listing: DataFrame, as_of: dt.datetime | str | None = None) -> list[dict]:
+    """The health-check job: checks Silver and gold and fails unless both are fresh."""
+    return assert_fresh(health_check(listing, as_of))
+
+
 def refresh(
     spark: SparkSession,
     silver: DataFrame,

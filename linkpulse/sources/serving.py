@@ -22,14 +22,16 @@ class JdbcTarget:
     ``string_type`` sets the column type used for text columns when tables
     are created (for example ``VARCHAR(1024)`` on databases whose default
     text type cannot be compared in a filter). ``write_options`` go to the
-    JDBC writer; ``numPartitions`` caps the connections a large table opens
-    at once (Spark coalesces to it) and ``batchsize`` sets rows per round trip.
+    JDBC writer, such as ``batchsize``, the rows per round trip. With
+    ``connections`` a table is dealt out over so many tasks before it is
+    written; what computes it still runs on the whole cluster.
     """
 
     url: str
     properties: dict[str, str] = field(default_factory=dict)
     string_type: str | None = None
-    write_options: dict[str, str] = field(default_factory=lambda: {"numPartitions": "32", "batchsize": "10000"})
+    write_options: dict[str, str] = field(default_factory=lambda: {"batchsize": "10000"})
+    connections: int | None = None
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,7 @@ def _write(df: DataFrame, table: str, target: JdbcTarget | FolderTarget) -> None
     if isinstance(target, FolderTarget):
         df.write.mode("overwrite").format(target.fmt).save(target.path(table))
         return
-    # The connection cap is applied by ``publish`` before observing; the
-    # writer gets the remaining options.
-    passed = {k: v for k, v in target.write_options.items() if k != "numPartitions"}
-    writer = df.write.mode("overwrite").options(**passed)
+    writer = df.write.mode("overwrite").options(**target.write_options)
     if target.string_type:
         text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
         if text_cols:
@@ -71,11 +70,8 @@ def publish(
     """
     counts: list[tuple[str, int]] = []
     for name, df in tables.items():
-        limit = int(target.write_options.get("numPartitions", 0)) if isinstance(target, JdbcTarget) else 0
-        if limit and df.rdd.getNumPartitions() > limit:
-            # Narrow here rather than in the writer, which would wrap the
-            # observed frame in a new one and lose the row count.
-            df = df.coalesce(limit)
+        if isinstance(target, JdbcTarget) and target.connections:
+            df = df.repartition(target.connections)
         obs = Observation(f"publish_{name}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         _write(observed, name, target)
@@ -89,31 +85,27 @@ def read_serving(
     target: JdbcTarget | FolderTarget,
     table: str,
     client: str | None = None,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
+    split_on: str = "window_start",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Read one serving table, with the optional client filter at the read.
 
     The equality filter on ``client_id`` is pushed into the JDBC query or the
-    Parquet scan. For JDBC, a numeric ``partition_column`` with bounds splits
-    the read across tasks.
+    Parquet scan. A JDBC table with a column ``split_on``, a number, date or
+    timestamp, is read by several tasks (default: as many as the cluster has
+    cores), each a range of it; the ends come from the table.
     """
     if isinstance(target, FolderTarget):
         df = spark.read.format(target.fmt).load(target.path(table))
     else:
-        reader = spark.read.format("jdbc").option("url", target.url).option("dbtable", table)
-        for key, value in target.properties.items():
-            reader = reader.option(key, value)
-        if partition_column:
-            reader = (
-                reader.option("partitionColumn", partition_column)
-                .option("lowerBound", str(lower_bound))
-                .option("upperBound", str(upper_bound))
-                .option("numPartitions", str(num_partitions or 8))
-            )
-        df = reader.load()
+        options = {**target.properties, "url": target.url, "dbtable": table}
+        df = spark.read.format("jdbc").options(**options).load()
+        column = next((c for c in df.columns if c.lower() == split_on.lower()), None)
+        ends = df.agg(F.min(column).cast("string"), F.max(column).cast("string")).first() if column else (None, None)
+        if ends[0] is not None:
+            tasks = tasks or spark.sparkContext.defaultParallelism
+            split = {"partitionColumn": column, "lowerBound": ends[0], "upperBound": ends[1], "numPartitions": str(tasks)}
+            df = spark.read.format("jdbc").options(**options, **split).load()
     if client is not None:
         df = df.where(F.col("client_id") == F.lit(client))
     return df

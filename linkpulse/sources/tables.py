@@ -47,19 +47,3 @@ class Lake:
         """
         p = self.path(name)
         return f"{p[:-1]}[{p[-1]}]"
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread ``df`` over the cluster when its scan cannot keep it busy.
-
-    A table stored as a few large files or row groups is read by a few
-    tasks. Before CPU-heavy per-row work (JSON decoding, model scoring) such
-    a scan is redistributed round-robin to at least ``min_partitions``
-    (default: the cluster's parallelism). A scan that already has that many
-    partitions, as any large table does, is left alone, so no shuffle is
-    added where the data is big.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -25,7 +25,6 @@ def read_topic_stream(
     fmt: str = "kafka",
     path: str | None = None,
     options: dict[str, str] | None = None,
-    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to the topic as a streaming DataFrame.
 
@@ -34,18 +33,13 @@ def read_topic_stream(
     topic records with the fixed topic schema. Either way the result has
     ``topic_partition, msg_offset, broker_ts, value``.
 
-    ``min_partitions`` sets how many tasks decode each micro-batch: Kafka
-    splits large topic partitions natively (``minPartitions``); landed files,
-    which are read one task per file split, are redistributed round-robin.
+    Landed files are decoded where they are read, one task per file split;
+    Kafka's own ``minPartitions`` option splits large topic partitions.
     """
-    opts = dict(options or {})
-    if fmt == "kafka" and min_partitions:
-        opts.setdefault("minPartitions", str(min_partitions))
-    reader = spark.readStream.format(fmt).options(**opts)
+    reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         return _normalise_kafka(reader.load())
-    records = reader.schema(TOPIC_SCHEMA).load(path).select(*_RECORD_COLUMNS)
-    return records.repartition(min_partitions) if min_partitions else records
+    return reader.schema(TOPIC_SCHEMA).load(path).select(*_RECORD_COLUMNS)
 
 
 def read_topic_batch(

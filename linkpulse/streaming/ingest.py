@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkpulse.functions.timeutil import utc_date
 from linkpulse.operators.rollup import rollup
 from linkpulse.sources.topic import decode_lines, decode_records
 
@@ -33,6 +34,10 @@ WINDOW = "1 minute"
 TRIGGER = "30 seconds"
 
 
+#: Late rows dropped, by a query's run and batch.
+DroppedRows = dict[tuple[str, int], int]
+
+
 @dataclass(frozen=True)
 class Sink:
     """Where a streaming query appends, and its own checkpoint.
@@ -48,11 +53,6 @@ class Sink:
     by_date: bool = False
 
 
-def utc_date(ts: Column) -> Column:
-    """The UTC calendar day of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def _writer(df: DataFrame, sink: Sink, day: Column):
     if sink.by_date:
         df = df.withColumn("date", day)
@@ -120,6 +120,7 @@ def start_ingest(
     trigger: str | None = TRIGGER,
     available_now: bool = False,
     wait: bool = True,
+    dropped: DroppedRows | None = None,
 ) -> list[StreamingQuery]:
     """Run Bronze and Silver from one topic source as two queries.
 
@@ -128,7 +129,8 @@ def start_ingest(
     the checkpoints); a query that failed re-raises its error. Only these two
     queries are watched, so other streams in the session cannot end the job.
     With ``available_now`` both run to the end of the topic and stop on their
-    own.
+    own. While it waits the job adds up the late rows that Silver drops, in
+    ``dropped`` if given, and logs them.
     """
     readings = readings_stream(records)
     queries = [
@@ -137,52 +139,64 @@ def start_ingest(
     ]
     if not wait:
         return queries
+    dropped = {} if dropped is None else dropped
     try:
         if available_now:
-            for q in queries:
-                q.awaitTermination()
+            while any(q.isActive for q in queries):
+                _wait(queries, dropped)
         else:
             while all(q.isActive for q in queries):
-                for q in queries:
-                    if q.awaitTermination(1):
-                        break
+                _wait(queries, dropped)
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
+            note_dropped(q, dropped)
+        _report(dropped)
     failed = [q.exception() for q in queries if q.exception() is not None]
     if failed:
         raise RuntimeError(f"ingestion stream failed: {failed[0]}")
     return queries
 
 
-def run_to_end(query: StreamingQuery) -> StreamingQuery:
+def run_to_end(query: StreamingQuery, dropped: DroppedRows | None = None) -> StreamingQuery:
     """Wait for an ``availableNow`` query, re-raise any failure, report drops.
 
-    For a stateful query (Silver) the rows its state operator dropped as
-    late are logged.
+    The rows that a stateful query (Silver) dropped as late are logged, and
+    added to ``dropped`` if given.
     """
-    query.awaitTermination()
+    dropped = {} if dropped is None else dropped
+    while query.isActive:
+        _wait([query], dropped)
+    note_dropped(query, dropped)
+    _report(dropped)
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
-    dropped = rows_dropped_by_watermark(query)
-    if dropped:
-        _log.info("streaming query %s dropped %d late rows behind the watermark", query.id, dropped)
     return query
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operator dropped as late, over its progress.
+def _wait(queries: list[StreamingQuery], dropped: DroppedRows) -> None:
+    for query in queries:
+        query.awaitTermination(1)
+        note_dropped(query, dropped)
+
+
+def _report(dropped: DroppedRows) -> None:
+    if total := sum(dropped.values()):
+        _log.warning("at least %d late rows dropped behind the watermark", total)
+
+
+def note_dropped(query: StreamingQuery, dropped: DroppedRows) -> None:
+    """Note the rows that each of the query's latest batches dropped as late.
 
-    Spark counts rows at the state operator's input, after partial
-    aggregation, so this is a lower bound on the readings dropped.
+    Spark keeps the progress of the last batches only, so a job notes them
+    while the query runs. Spark counts rows at the state operator's input,
+    after partial aggregation: a lower bound on the readings dropped.
     """
-    total = 0
     for progress in query.recentProgress:
-        operators = progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators
-        for op in operators or []:
-            total += int(op["numRowsDroppedByWatermark"] if isinstance(op, dict) else op.numRowsDroppedByWatermark)
-    return total
+        operators = progress["stateOperators"] or []
+        if late := sum(int(op["numRowsDroppedByWatermark"]) for op in operators):
+            dropped[str(progress["runId"]), int(progress["batchId"])] = late
 
 
 def start_json_files(

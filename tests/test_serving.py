@@ -7,11 +7,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from linkpulse.plans import queries
+from linkpulse.operators.alerts import rules_from_table
+from linkpulse.plans import jobs, queries
 from linkpulse.session import shared_dir
 from linkpulse.sources.serving import FolderTarget, JdbcTarget, publish, read_serving
 from tests.conftest import assert_same_rows
 
+TABLES = ["silver_kpis", "gold_resume_client", "ml_anomalies", "ml_predictions"]
 ROWS = "client_id string, n bigint"
 
 
@@ -63,9 +65,18 @@ def test_publish_serving_counts(spark, odd):
 
 def test_refresh_is_repeatable(spark, odd):
     as_of = "2026-11-02 06:00:00"
-    a = {r["table_name"]: r["rows_written"] for r in queries.refresh_all(spark, odd, as_of=as_of).collect()}
-    b = {r["table_name"]: r["rows_written"] for r in queries.refresh_all(spark, odd, as_of=as_of).collect()}
+    root = f"{shared_dir(spark)}/test-refresh-{uuid.uuid4().hex[:8]}"
+    silver = spark.read.parquet(f"{odd}/kpi_windows.parquet")
+    rules = rules_from_table(spark.read.parquet(f"{odd}/alert_rules.parquet"))
+    target, seen = FolderTarget(f"{root}/serving"), []
+    for _ in range(2):
+        counts = jobs.refresh(spark, silver, rules, root, target, as_of).collect()
+        rows = {name: read_serving(spark, target, name).collect() for name in TABLES}
+        seen.append(({r["table_name"]: r["rows_written"] for r in counts}, rows))
+    (a, first), (b, second) = seen
     assert a == b
+    for name in TABLES:
+        assert_same_rows(first[name], second[name])
     windows = spark.read.parquet(f"{odd}/kpi_windows.parquet")
     assert a["silver_kpis"] == a["ml_anomalies"] == windows.count()
     assert a["ml_predictions"] == 30 * queries.model_alert_counts(spark, odd).count()
@@ -76,9 +87,43 @@ def test_jdbc_publish_caps_connections_and_still_counts(spark):
         f"jdbc:derby:memory:capped{uuid.uuid4().hex[:8]};create=true",
         {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
         string_type="VARCHAR(64)",
-        write_options={"numPartitions": "4", "batchsize": "100"},
+        write_options={"batchsize": "100"},
+        connections=4,
     )
     wide = spark.range(0, 1000, 1, 64).select(F.concat(F.lit("c"), F.col("id")).alias("client_id"), F.col("id").alias("n"))
     got = {r["table_name"]: r["rows_written"] for r in publish(spark, {"t": wide}, derby).collect()}
     assert got == {"t": 1000, "total": 1000}
     assert read_serving(spark, derby, "t").count() == 1000
+
+
+def test_jdbc_table_is_read_back_in_several_tasks(spark, odd):
+    derby = JdbcTarget(
+        f"jdbc:derby:memory:split{uuid.uuid4().hex[:8]};create=true",
+        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+        string_type="VARCHAR(256)",
+    )
+    rows = queries.silver_kpis(spark, odd).where("client_id IS NOT NULL AND device_id IS NOT NULL")
+    publish(spark, {"silver_kpis": rows}, derby)
+    back = read_serving(spark, derby, "silver_kpis", tasks=5)
+    filled = back.groupBy(F.spark_partition_id()).count().count()
+    assert filled > 1 and back.rdd.getNumPartitions() == 5
+    assert back.count() == rows.count()
+
+
+def test_snapshots_hold_only_the_last_run(spark, odd):
+    import os
+
+    root = f"{shared_dir(spark)}/test-snapshots-{uuid.uuid4().hex[:8]}"
+    silver = spark.read.parquet(f"{odd}/kpi_windows.parquet")
+    rules = rules_from_table(spark.read.parquet(f"{odd}/alert_rules.parquet"))
+    half = silver.where(F.col("window.start") < F.lit("2026-10-31 12:00:00").cast("timestamp"))
+    folders = []
+    for data in (silver, half):
+        gold = jobs.gold_job(spark, data, f"{root}/gold")
+        flags = jobs.outlier_job(spark, data, f"{root}/outliers")
+        forecasts = jobs.forecast_job(spark, data, rules, f"{root}/forecasts")
+        assert gold.agg(F.sum("total_samples")).first() == data.agg(F.sum("n_samples")).first()
+        assert flags.count() == data.count()
+        assert forecasts.select("device_id").distinct().count() <= data.select("device_id").distinct().count()
+        folders.append(sorted(os.listdir(root.removeprefix("file:"))))
+    assert folders[0] == folders[1]

@@ -88,7 +88,7 @@ def test_bronze_restart_has_no_duplicates_or_gaps(spark, odd):
     split = F.lit("2026-11-02 03:00:00").cast("timestamp")
     for part in (topic.where(F.col("broker_ts") < split), topic.where(F.col("broker_ts") >= split)):
         part.write.mode("append").parquet(landing)
-        stream = ingest.readings_stream(read_topic_stream(spark, "parquet", landing, min_partitions=4))
+        stream = ingest.readings_stream(read_topic_stream(spark, "parquet", landing))
         ingest.run_to_end(ingest.start_bronze(stream, sink, available_now=True))
     bronze = spark.read.parquet(sink.path)
     assert bronze.groupBy("topic_partition", "msg_offset").count().where("count > 1").count() == 0
@@ -100,13 +100,30 @@ def test_watermark_drops_are_reported(spark):
     landing, sink = f"{work}/landing", ingest.Sink(f"{work}/silver", f"{work}/_checkpoint")
     schema = "msg_offset long, topic_partition int, topic string, broker_ts timestamp, value binary"
     broker = dt.datetime(2026, 11, 2, 12, 0)
-    query = None
+    dropped = {}
     for i, times in enumerate([["10:00:00", "10:05:00"], ["10:00:30"]]):
         rows = [(10 * i + j, 0, "t", broker, _payload(f"2026-11-02T{t}Z")) for j, t in enumerate(times)]
         spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
         stream = ingest.readings_stream(read_topic_stream(spark, "parquet", landing))
-        query = ingest.run_to_end(ingest.start_silver(stream, sink, available_now=True))
-    assert ingest.rows_dropped_by_watermark(query) >= 1
+        ingest.run_to_end(ingest.start_silver(stream, sink, available_now=True), dropped)
+    assert sum(dropped.values()) >= 1
+
+
+def test_drops_of_a_long_run_all_count():
+    class Running:
+        """A query that drops one row in each batch; like Spark it shows the last 100 batches."""
+
+        batch = 0
+
+        @property
+        def recentProgress(self):
+            batches = range(max(0, self.batch - 100), self.batch)
+            return [{"runId": "r", "batchId": b, "stateOperators": [{"numRowsDroppedByWatermark": 1}]} for b in batches]
+
+    query, dropped = Running(), {}
+    for query.batch in range(0, 351, 50):
+        ingest.note_dropped(query, dropped)
+    assert sum(dropped.values()) == 350
 
 
 def test_date_partitioned_silver_prunes_folders(spark, odd):
