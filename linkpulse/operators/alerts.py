@@ -9,8 +9,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -42,18 +40,21 @@ DEFAULT_RULES = [
 def rules_from_table(rules: DataFrame) -> list[AlertRule]:
     """Read an ``alert_rules`` table (metric, source_column, threshold, direction).
 
-    A rules table is configuration of a handful of rows; more than a
-    thousand is refused rather than pulled to the driver.
+    Of several rules that watch a metric in one direction only the one that
+    alerts first matters: the smallest threshold above, the largest below. So
+    the driver receives two rules per metric at most, however long the table.
     """
-    rows = rules.select("metric", "threshold", "direction", "source_column").limit(_MAX_RULES + 1).collect()
-    if len(rows) > _MAX_RULES:
-        raise ValueError("alert rules table is too large to be configuration")
-    return [AlertRule(r["metric"], r["threshold"], r["direction"], r["source_column"]) for r in rows]
+    first = F.when(F.col("direction") == "above", F.min("threshold")).otherwise(F.max("threshold"))
+    rows = rules.groupBy("metric", "direction", "source_column").agg(first.alias("threshold")).orderBy("metric", "direction")
+    return [AlertRule(r["metric"], r["threshold"], r["direction"], r["source_column"]) for r in rows.collect()]
 
 
 def threshold_alerts(forecasts: DataFrame, rules: list[AlertRule]) -> DataFrame:
-    """Add ``<metric>_alert`` per rule and ``any_alert``, their OR."""
-    alerts = {f"{r.metric}_alert": r.condition() for r in rules}
+    """Add ``<metric>_alert``, whether any rule of the metric alerts, and ``any_alert``, their OR."""
+    by_metric: dict[str, list[Column]] = {}
+    for rule in rules:
+        by_metric.setdefault(f"{rule.metric}_alert", []).append(rule.condition())
+    alerts = {name: reduce(operator.or_, conditions) for name, conditions in by_metric.items()}
     out = forecasts.withColumns(alerts)
     return out.withColumn("any_alert", reduce(operator.or_, [F.col(c) for c in alerts]))
 

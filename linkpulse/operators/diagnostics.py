@@ -3,10 +3,15 @@ forecasts hold up on history they did not see."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkpulse.functions.timeutil import duration_micros
+from linkpulse.functions.timeutil import duration_micros, utc_date
+from linkpulse.operators.alerts import AlertRule
+from linkpulse.operators.forecast import HORIZON, linear_forecast
 from linkpulse.operators.quantiles import exact_quantiles
 from linkpulse.schema import FORECAST_METRICS
 
@@ -172,10 +177,8 @@ def availability_breaches(silver: DataFrame, threshold: float = 95.0) -> DataFra
     their share in percent. Null clients form their own group; windows with
     a null availability count as windows but not as breaches.
     """
-    day_us = 86_400_000_000
-    day = F.date_from_unix_date((F.unix_micros(F.col("window.start")) / F.lit(day_us)).cast("long").cast("int"))
     return (
-        silver.groupBy("client_id", day.alias("day"))
+        silver.groupBy("client_id", utc_date(F.col("window.start")).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_windows"),
             F.count_if(F.col("avg_availability") < F.lit(float(threshold))).alias("n_breaches"),
@@ -202,3 +205,72 @@ def alert_onset(forecasts: DataFrame, metrics: list[str] | None = None) -> DataF
     return long.groupBy("device_id", "client_id", F.col("_a.metric").alias("metric")).agg(
         F.min("forecast_ts").alias("first_alert_ts"), F.count(F.lit(1)).alias("alert_minutes")
     )
+
+
+def device_health(silver: DataFrame, flags: DataFrame, rules: list[AlertRule]) -> DataFrame:
+    """Rank each day's devices by how much needs a look, the worst first.
+
+    ``flags`` is the outlier table of all of ``silver``. The score is 100
+    times the mean of three shares: windows flagged as outliers, of the 30
+    minutes forecast from the day's own windows those that alert, and windows
+    with an availability under its threshold. Rows without a device are left
+    out; a device's clients are pooled.
+    """
+    days = silver.where("device_id IS NOT NULL").withColumn("day", utc_date(F.col("window.start")))
+    breaches = [F.col(r.source_column) < F.lit(float(r.threshold)) for r in rules if r.metric == "availability" and r.direction == "below"]
+    windows = days.groupBy("device_id", "day").agg(
+        F.count("*").alias("n_windows"), F.count_if(reduce(or_, breaches, F.lit(False))).alias("n_breaches")
+    )
+    flagged = flags.where("is_outlier").groupBy("device_id", utc_date(F.col("window_start")).alias("day")).agg(F.count("*").alias("n_flagged"))
+    # The day in front of its id makes a device's day a series of its own.
+    own = days.withColumn("device_id", F.concat(F.col("day").cast("string"), F.lit(" "), "device_id")).drop("day")
+    alerts = linear_forecast(own, rules).where("any_alert").groupBy("device_id").agg(F.count("*").alias("alert_minutes"))
+    alerts = alerts.select(F.expr("substring(device_id, 12)").alias("device_id"), F.to_date(F.substring("device_id", 1, 10)).alias("day"), "alert_minutes")
+    rows = windows.join(flagged, ["device_id", "day"], "left").join(alerts, ["device_id", "day"], "left")
+    rows = rows.fillna(0, ["n_flagged", "alert_minutes"]).select(
+        "day",
+        "device_id",
+        "n_windows",
+        (F.col("n_flagged") / F.col("n_windows")).alias("outlier_share"),
+        "alert_minutes",
+        (F.col("n_breaches") / F.col("n_windows")).alias("breach_share"),
+    )
+    rows = rows.withColumn("score", 100 * (F.col("outlier_share") + F.col("alert_minutes") / HORIZON + F.col("breach_share")) / 3)
+    position = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("score"), "device_id"))
+    return rows.select("day", position.alias("position"), *rows.columns[1:])
+
+
+def threshold_incidents(silver: DataFrame, rules: DataFrame) -> DataFrame:
+    """Runs of minutes in which a device's metric was beyond its threshold.
+
+    A minute in which the device reported the metric and was within the
+    threshold ends a run; an unreported one doesn't. Of several values in a
+    minute the worst counts. Rows without a device are left out. An incident
+    is open if the device hasn't reported the metric since.
+    """
+    columns = [r[0] for r in rules.select("source_column").distinct().collect() if r[0] in silver.columns]
+    watched = F.inline(F.array(*(F.struct(F.lit(c).alias("source_column"), F.col(c).cast("double").alias("value")) for c in columns)))
+    values = silver.where("device_id IS NOT NULL").select("device_id", F.col("window.start").alias("minute"), watched)
+    values = values.where("value IS NOT NULL AND NOT isnan(value)")
+    minutes = values.groupBy("device_id", "source_column", "minute").agg(F.max("value").alias("high"), F.min("value").alias("low"))
+    above = F.col("direction") == "above"
+    minutes = minutes.join(rules, "source_column").withColumn("worst", F.when(above, F.col("high")).otherwise(F.col("low")))
+    minutes = minutes.withColumn("breach", F.when(above, F.col("worst") > F.col("threshold")).otherwise(F.col("worst") < F.col("threshold")))
+    series = Window.partitionBy("device_id", "metric", "direction", "threshold")
+    minutes = minutes.withColumn("run", F.count_if(~F.col("breach")).over(series.orderBy("minute"))).withColumn("latest", F.max("minute").over(series))
+    runs = minutes.where("breach").groupBy("device_id", "metric", "direction", "threshold", "run", "latest").agg(
+        F.min("minute").alias("started_at"),
+        F.max("minute").alias("last"),
+        F.count("*").alias("n_minutes"),
+        F.max("worst").alias("most"),
+        F.min("worst").alias("least"),
+    )
+    return runs.select(
+        "device_id",
+        "metric",
+        "started_at",
+        (F.col("last") + F.expr("INTERVAL 1 MINUTE")).alias("ended_at"),
+        "n_minutes",
+        F.when(above, F.col("most")).otherwise(F.col("least")).alias("worst_value"),
+        (F.col("last") == F.col("latest")).alias("is_open"),
+    )

@@ -182,8 +182,3 @@ def linear_forecast(
         *[_line_at(m, x_future).alias(f"{m}_pred") for m in metrics],
     )
     return threshold_alerts(wide, rules).select(*FORECAST_COLUMNS)
-
-
-def attach_owner(wide: DataFrame, owners: DataFrame) -> DataFrame:
-    """Stamp aligned forecasts with the device's owner (an equi-join on device)."""
-    return wide.join(owners, "device_id")

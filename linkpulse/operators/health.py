@@ -81,13 +81,28 @@ def freshness(
     )
 
 
+def health_check(listing: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Two rows: is Silver's newest object at most 5 minutes old, and gold's at most 24 hours?
+
+    Both ages are in minutes and taken at the same instant, ``as_of`` (default: now).
+    """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    rows = []
+    for layer, prefix, limit in [("silver", "kpi_windows/", 5), ("gold", "", 1440)]:
+        row = freshness(listing, layer, prefix, f"{limit} minutes", as_of, "minutes")
+        head = F.lit(layer).alias("layer"), "newest_key", "newest_modified_at", "age_minutes"
+        rows.append(row.select(*head, F.lit(limit).cast("long").alias("limit_minutes"), "status"))
+    return rows[0].unionByName(rows[1])
+
+
 class StaleLayerError(RuntimeError):
     """A freshness check found its layer missing or stale."""
 
 
-def assert_fresh(check: DataFrame) -> dict:
-    """Fail the check run unless the freshness row's status is ``ok``."""
-    row = check.first().asDict()
-    if row["status"] != "ok":
-        raise StaleLayerError(f"layer is {row['status']}: {row}")
-    return row
+def assert_fresh(check: DataFrame) -> list[dict]:
+    """Fail the check run unless every layer's status is ``ok``; names all that aren't."""
+    rows = [row.asDict() for row in check.collect()]
+    bad = [row for row in rows if row["status"] != "ok"]
+    if bad:
+        raise StaleLayerError("; ".join(f"{row.get('layer', 'layer')} is {row['status']}: {row}" for row in bad))
+    return rows

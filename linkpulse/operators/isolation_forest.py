@@ -37,8 +37,6 @@ from linkpulse.operators.quantiles import exact_quantile_value
 from linkpulse.session import ship_package
 
 EULER_GAMMA = 0.5772156649
-# The sample pool travels through the driver; its size is trees * sample.
-MAX_POOL_ROWS = 5_000_000
 NODE_SCHEMA = (
     "tree int, node int, feature int, threshold double, left int, right int, size long, depth int"
 )
@@ -142,6 +140,23 @@ def _row_hash(seed: int, cols: list[str]) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
 
 
+def smallest_hashes(hashed: DataFrame, k: int, ties: list[str]) -> DataFrame:
+    """The ``k`` rows with the smallest ``_h``.
+
+    Hashes are spread evenly, so a bound on them leaves about twice as many
+    rows as needed to sort, however large the table is. If it leaves too few,
+    the bound is widened.
+    """
+    total, low, span = hashed.count(), -(1 << 63), 1 << 64
+    part = 2 * k / max(1, total)
+    while part < 1:
+        near = hashed.where(F.col("_h") <= F.lit(low + int(span * part)))
+        if near.count() >= k:
+            return near.orderBy("_h", *ties).limit(k)
+        part *= 4
+    return hashed.orderBy("_h", *ties).limit(k)
+
+
 def fit_isolation_forest(
     df: DataFrame,
     features: list[str],
@@ -161,10 +176,7 @@ def fit_isolation_forest(
     usable = df.where(reduce_and([F.col(c).isNotNull() for c in features]))
     hashed = usable.select(*features, _row_hash(seed, list(dict.fromkeys(key_cols + features))).alias("_h"))
     pool_size = trees * sample
-    if pool_size > MAX_POOL_ROWS:
-        raise ValueError(f"trees * sample = {pool_size} exceeds {MAX_POOL_ROWS} pooled rows")
-    # A bounded top-k: at most trees * sample rows reach the driver.
-    pool = hashed.orderBy("_h", *features).limit(pool_size).toArrow()
+    pool = smallest_hashes(hashed, pool_size, features).toArrow()
     if pool.num_rows == 0:
         return None
     x_pool = np.column_stack([pool.column(c).to_numpy().astype(float) for c in features])

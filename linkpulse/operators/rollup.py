@@ -63,8 +63,3 @@ def client_summary(silver: DataFrame, as_of: dt.datetime | str | None = None) ->
         F.sum("n_anomalies").alias("total_anomalies"),
         F.sum("n_samples").alias("total_samples"),
     ).withColumn("computed_at", as_of_literal(as_of))
-
-
-def client_summary_from_readings(readings: DataFrame, window: str = "1 minute") -> DataFrame:
-    """Per-client summary straight from readings: rollup, then gold columns."""
-    return client_summary(rollup(readings, window)).drop("computed_at")

@@ -248,12 +248,6 @@ def forecast_long(
     return fitted.select("device_id", "metric", F.timestamp_micros("forecast_ts_us").alias("forecast_ts"), "pred")
 
 
-WIDE_SCHEMA = (
-    "client_id string, device_id string, forecast_ts_us long, "
-    "latency_pred double, throughput_pred double, availability_pred double"
-)
-
-
 def _owner(pdf: pd.DataFrame):
     """Client on the earliest row; ties to the smallest id, nulls last."""
     first = pdf[pdf["_start_us"] == pdf["_start_us"].min()]["client_id"]

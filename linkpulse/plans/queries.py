@@ -24,7 +24,7 @@ from linkpulse.plans import jobs
 from linkpulse.schema import SERVING_SILVER_COLUMNS
 from linkpulse.session import run_dir
 from linkpulse.sources.serving import FolderTarget, publish, read_serving
-from linkpulse.sources.tables import Lake, spread, write_snapshot
+from linkpulse.sources.tables import Lake, write_snapshot
 from linkpulse.sources.topic import decode_records, read_topic_batch, read_topic_stream
 from linkpulse.streaming import ingest
 
@@ -36,7 +36,7 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_topic_batch(spark, "parquet", Lake(root).path("kpi_topic")))
+    return read_topic_batch(spark, "parquet", Lake(root).path("kpi_topic"))
 
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
@@ -100,9 +100,7 @@ def late_rows_dropped(spark: SparkSession, root: str, split: str = DEFAULT_SPLIT
 
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
-    # The topic table is one file; split each micro-batch across the cluster.
-    parallelism = spark.sparkContext.defaultParallelism
-    return read_topic_stream(spark, "parquet", Lake(root).stream_path("kpi_topic"), min_partitions=parallelism)
+    return read_topic_stream(spark, "parquet", Lake(root).stream_path("kpi_topic"))
 
 
 def ingest_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -461,3 +459,18 @@ def alert_onset(spark: SparkSession, root: str) -> DataFrame:
 def model_alert_onset(spark: SparkSession, root: str) -> DataFrame:
     """Per device and metric: first alerting minute and alert minutes (model forecasts)."""
     return diagnostics.alert_onset(_model(spark, root))
+
+
+def health_check(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Are Silver and gold fresh? One row each; ``jobs.check_health`` fails unless both are."""
+    return health.health_check(_listing(spark, root), as_of)
+
+
+def device_health_score(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's devices ranked by outliers, forecast alerts and availability breaches."""
+    return diagnostics.device_health(_silver(spark, root), outlier_job(spark, root), _rules(spark, root))
+
+
+def threshold_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and metric: runs of minutes beyond the alert threshold."""
+    return diagnostics.threshold_incidents(_silver(spark, root), Lake(root).read(spark, "alert_rules"))

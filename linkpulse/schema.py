@@ -36,21 +36,8 @@ WIRE_SCHEMA = T.StructType(
     + [T.StructField(CORRUPT_FIELD, T.StringType(), True)]
 )
 
-READING_COLUMNS = [name for _, name, _ in WIRE_FIELDS] + ["event_time", "corrupt_record"]
-
 METRIC_COLUMNS = ["avg_latency", "avg_throughput", "avg_availability"]
 
-SILVER_COLUMNS = [
-    "window",
-    "client_id",
-    "device_id",
-    "avg_latency",
-    "avg_throughput",
-    "avg_availability",
-    "n_anomalies",
-    "n_samples",
-]
-
 SILVER_SCHEMA = T.StructType(
     [
         T.StructField(

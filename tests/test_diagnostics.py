@@ -11,6 +11,7 @@ import pytest
 
 from linkpulse.operators.diagnostics import label_agreement
 from linkpulse.plans import queries
+from linkpulse.schema import SILVER_SCHEMA
 
 
 def test_ingest_lag_matches_numpy(spark, odd):
@@ -104,3 +105,48 @@ def test_model_alert_onset_agrees_with_alert_rows(spark, sf001):
     assert set(onset) == set(expected)
     for key, times in expected.items():
         assert onset[key]["alert_minutes"] == len(times) and onset[key]["first_alert_ts"] == min(times)
+
+
+def test_device_health_ranks_the_worst_first(spark):
+    from linkpulse.operators.alerts import DEFAULT_RULES
+    from linkpulse.operators.diagnostics import device_health
+
+    start = dt.datetime(2026, 11, 1, 12, 0)
+    rows, flags = [], []
+    for device, availability, latency in [("good", 99.0, 20.0), ("bad", 90.0, 200.0), (None, 90.0, 200.0)]:
+        for i in range(10):
+            at = start + dt.timedelta(minutes=i)
+            low = device == "bad" and i < 5
+            rows.append(((at, at + dt.timedelta(minutes=1)), "c", device, latency, 100.0, availability if low else 99.0, 0, 1))
+            flags.append((device, at, device == "bad" and i < 2))
+    silver = spark.createDataFrame(rows, SILVER_SCHEMA)
+    flagged = spark.createDataFrame(flags, "device_id string, window_start timestamp, is_outlier boolean")
+    worst, best = device_health(silver, flagged, DEFAULT_RULES).orderBy("position").collect()
+    assert (worst["device_id"], worst["day"], worst["n_windows"]) == ("bad", dt.date(2026, 11, 1), 10)
+    assert (worst["outlier_share"], worst["alert_minutes"], worst["breach_share"]) == (0.2, 30, 0.5)
+    assert worst["score"] == pytest.approx(100 * (0.2 + 1 + 0.5) / 3)
+    assert (best["device_id"], best["position"], best["score"]) == ("good", 2, 0.0)
+
+
+def test_incidents_against_a_plain_walk(spark, odd):
+    silver = spark.read.parquet(f"{odd}/kpi_windows.parquet")
+    rules = spark.read.parquet(f"{odd}/alert_rules.parquet").collect()
+    expected = set()
+    for rule in rules:
+        minutes = defaultdict(lambda: defaultdict(list))
+        for r in silver.select("device_id", "window.start", rule["source_column"]).collect():
+            if r[0] is not None and r[2] is not None and r[2] == r[2]:
+                minutes[r[0]][r[1]].append(r[2])
+        above = rule["direction"] == "above"
+        for device, by_minute in minutes.items():
+            run = []
+            for at in [*sorted(by_minute), None]:
+                worst = None if at is None else (max if above else min)(by_minute[at])
+                if at is not None and (worst > rule["threshold"] if above else worst < rule["threshold"]):
+                    run.append((at, worst))
+                elif run:
+                    values = [v for _, v in run]
+                    end = run[-1][0] + dt.timedelta(minutes=1)
+                    expected.add((device, rule["metric"], run[0][0], end, len(run), (max if above else min)(values), at is None))
+                    run = []
+    assert {tuple(r) for r in queries.threshold_incidents(spark, odd).collect()} == expected

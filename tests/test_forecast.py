@@ -143,3 +143,13 @@ def test_model_fit_is_a_local_minimum_of_the_posterior():
         step = rng.normal(0, 1e-3, len(fit.theta)) * (1 + np.abs(fit.theta))
         factor = 1 + rng.normal(0, 1e-2)
         assert neg_log_posterior(fit.theta + step, fit.sigma2 * factor, x, ys, n_cp) >= best - 1e-6 * abs(best)
+
+
+def test_every_rule_of_a_metric_can_alert(spark):
+    rules = spark.createDataFrame(
+        [("latency", "avg_latency", 100.0, "above"), ("latency", "avg_latency", 150.0, "above"), ("latency", "avg_latency", 5.0, "below"), ("latency", "avg_latency", 1.0, "below")],
+        "metric string, source_column string, threshold double, direction string",
+    )
+    forecasts = spark.createDataFrame([(120.0,), (50.0,), (4.0,), (100.0,), (None,)], "latency_pred double")
+    rows = al.threshold_alerts(forecasts, al.rules_from_table(rules)).collect()
+    assert [r["any_alert"] for r in rows] == [True, False, True, False, None]

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from linkpulse.operators import health
+from linkpulse.plans import jobs
 from linkpulse.sources.listing import list_files
 
 LISTING = "object_uri string, bucket string, object_key string, size_bytes bigint, modified_at timestamp"
@@ -108,3 +109,11 @@ def test_freshness_queries_match_plain_python(spark, folder, request):
         assert row["newest_key"] == newest["object_key"]
         assert row[age_col] == pytest.approx(age / unit)
         assert row["status"] == ("stale" if age > limit_s else "ok")
+
+
+def test_health_job_names_every_layer_that_is_not_fresh(spark):
+    fresh = [("silver", "kpi_windows/a", 9, NOW - dt.timedelta(minutes=5)), ("gold", "client_summary/a", 9, NOW - dt.timedelta(hours=24))]
+    rows = jobs.check_health(_listing(spark, fresh), NOW)
+    assert [(r["layer"], r["limit_minutes"], r["age_minutes"], r["status"]) for r in rows] == [("silver", 5, 5.0, "ok"), ("gold", 1440, 1440.0, "ok")]
+    with pytest.raises(health.StaleLayerError, match="silver is stale.*gold is missing"):
+        jobs.check_health(_listing(spark, [("silver", "kpi_windows/a", 9, NOW - dt.timedelta(minutes=6))]), NOW)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -82,9 +84,9 @@ def test_exact_quantile_matches_numpy(spark, q):
     rng = np.random.default_rng(5)
     values = np.concatenate([rng.normal(size=5000), np.full(300, 1.5), [np.nan] * 0])
     df = spark.createDataFrame([(float(v), int(i % 3)) for i, v in enumerate(values)] + [(None, 0)], "v double, g int")
-    got = exact_quantiles(df, "v", [q], accuracy=1000).first()["quantile"]
+    got = exact_quantiles(df, "v", [q]).first()["quantile"]
     assert got == pytest.approx(float(np.quantile(values, q)), rel=1e-12, abs=1e-12)
-    grouped = {r["g"]: r["quantile"] for r in exact_quantiles(df, "v", [q], by=["g"], accuracy=1000).collect()}
+    grouped = {r["g"]: r["quantile"] for r in exact_quantiles(df, "v", [q], by=["g"]).collect()}
     for g in range(3):
         vals = values[np.arange(len(values)) % 3 == g]
         assert grouped[g] == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-12)
@@ -145,3 +147,38 @@ def test_approximate_profile_stays_within_rank_tolerance(spark, sf001):
             assert low - 0.01 * n - 1 <= q * n <= high + 0.01 * n + 1
         for col in ["mean", "std", "min", "max", "table_rows"]:
             assert r[col] == pytest.approx(exact[r["column_name"]][col], rel=1e-9)
+
+
+def test_quantiles_of_mostly_equal_values(spark):
+    rng = np.random.default_rng(3)
+    values = np.where(rng.random(20_000) < 0.9, 0.0, rng.integers(-5, 50, 20_000).astype(float))
+    df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(8)
+    qs = [0.0, 0.02, 0.25, 0.5, 0.95, 0.999, 1.0]
+    got = {r["q"]: r["quantile"] for r in exact_quantiles(df, "v", qs).collect()}
+    assert got == {q: pytest.approx(float(np.quantile(values, q)), abs=1e-12) for q in qs}
+
+
+def test_equal_values_are_one_row_when_ranked(spark):
+    from linkpulse.operators import quantiles
+
+    seen = []
+
+    def watching(df, order, sort=quantiles.sorted_rows):
+        rows = sort(df, order)
+        seen.append(rows.count())
+        return rows
+
+    df = spark.range(50_000).select((F.col("id") % 7).cast("double").alias("v"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quantiles, "sorted_rows", watching)
+        assert exact_quantiles(df, "v", [0.5]).first()["quantile"] == 3.0
+    assert seen == [7]
+
+
+def test_few_rows_reach_the_sort_of_the_forest_sample(spark):
+    from linkpulse.operators.isolation_forest import smallest_hashes
+
+    rows = spark.range(200_000).select(F.xxhash64("id").alias("_h"), F.col("id").alias("x"))
+    assert [tuple(r) for r in smallest_hashes(rows, 500, ["x"]).collect()] == [tuple(r) for r in rows.orderBy("_h", "x").limit(500).collect()]
+    bound = re.search(r"<= (-\d+)", smallest_hashes(rows, 500, ["x"])._jdf.queryExecution().optimizedPlan().toString())
+    assert rows.where(F.col("_h") <= int(bound[1])).count() < 2000

@@ -23,7 +23,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 def test_payload_is_parsed_once(spark, sf001):
     plan = _plan(queries.topic_client_summary(spark, sf001))
-    assert plan.count("from_json") == 1
+    # Once for its fields, and twice in the check that it is a single JSON object.
+    assert plan.count("from_json(StructField(timestamp") == 1
+    assert plan.count("from_json") == 3
     assert "ReadSchema: struct<value:binary>" in plan
 
 
@@ -35,17 +37,6 @@ def test_no_row_at_a_time_python(spark, sf001, name):
     assert "BatchEvalPython" not in plan
 
 
-def test_spread_only_touches_under_partitioned_input(spark):
-    from linkpulse.sources.tables import spread
-
-    wide = spark.range(0, 1000, 1, 16)
-    assert spread(wide, 8) is wide
-    narrow = spark.range(0, 1000, 1, 1)
-    spread_out = spread(narrow, 8)
-    assert spread_out.rdd.getNumPartitions() == 8
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
-
-
 def test_rollup_aggregates_before_the_shuffle(spark, sf001):
     from linkpulse.operators.rollup import rollup
 
