@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,10 +15,15 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs keep stream checkpoints, sinks and lineage-cutting copies there, so a
     lost executor never takes a job's state with it. The folder must be on
     storage every executor reaches (HDFS, an object store, a shared mount).
+    If it isn't set, a session whose executors are threads of this process
+    gets a scratch folder; on a cluster that is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="linkpulse-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -65,12 +72,10 @@ def ship_package(spark: SparkSession) -> None:
     Grouped and vectorised UDFs run this package's functions on executors.
     The package is zipped on the driver, written to the shared folder and
     added with ``addPyFile``, which distributes it to every executor, as
-    ``--py-files`` would. Without a shared folder this is only done in local
-    mode.
+    ``--py-files`` would.
     """
     import io
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
@@ -85,13 +90,5 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, parent))
-    try:
-        path = write_shared_bytes(spark, "linkpulse.zip", buf.getvalue())
-    except RuntimeError:
-        if not sc.master.startswith("local"):
-            raise
-        handle, path = tempfile.mkstemp(prefix="linkpulse-", suffix=".zip")
-        with os.fdopen(handle, "wb") as out:
-            out.write(buf.getvalue())
-    sc.addPyFile(path)
+    sc.addPyFile(write_shared_bytes(spark, "linkpulse.zip", buf.getvalue()))
     _SHIPPED.add(sc.applicationId)
