@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import unicodedata
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -51,20 +52,36 @@ def stretches(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
 
 
 class Remembering:
-    """Encodes arrays of texts with ``encode``, which turns a stretch into the bytes of its ids."""
+    """Encodes arrays of texts.
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self.encode, self.known = encode, {}
+    ``split`` cuts a stretch into pieces that are encoded apart, and
+    ``encode`` turns a piece into its ids. A piece is remembered like a
+    stretch of its own, so a word is encoded once whatever follows it.
+    """
+
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[bytes], list[int]]):
+        self.split, self.encode = split, encode
+        self.known: dict[bytes, bytes] = {}
+
+    def _ids(self, stretch: bytes) -> bytes:
+        found, known = [], self.known
+        for piece in self.split(stretch.decode("utf-8", "replace")):
+            piece = piece.encode()
+            ids = known.get(piece)
+            if ids is None:
+                ids = known[piece] = array("I", self.encode(piece)).tobytes()
+            found.append(ids)
+        return b"".join(found)
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         distinct, order, counts = stretches(texts)
-        known, encode, found = self.known, self.encode, []
+        known, found = self.known, []
         for stretch in distinct:
             ids = known.get(stretch)
             if ids is None:
-                ids = known[stretch] = encode(stretch)
+                ids = known[stretch] = self._ids(stretch)
             found.append(ids)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         flat = np.frombuffer(b"".join(found), "<u4")
@@ -171,26 +188,9 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
-def _ids(tokens: list[int]) -> bytes:
-    return np.array(tokens, "<u4").tobytes()
-
-
-def byte_level(data: bytes) -> Callable[[bytes], bytes]:
-    """Encoder of stretches by a rank file."""
-    bpe, split, known = PrefixBpe(read_ranks(data)), regex.compile(BYTE_LEVEL_SPLIT), {}
-
-    def encode(stretch: bytes) -> bytes:
-        found = []
-        for piece in split.findall(stretch.decode("utf-8", "replace")):
-            piece = piece.encode()
-            if piece not in known:
-                if len(known) > REMEMBERED // 4:
-                    known.clear()
-                known[piece] = bpe.encode(piece)
-            found += known[piece]
-        return _ids(found)
-
-    return encode
+def byte_level(data: bytes) -> Remembering:
+    """Encoder by a rank file."""
+    return Remembering(regex.compile(BYTE_LEVEL_SPLIT).findall, PrefixBpe(read_ranks(data)).encode)
 
 
 def _printable() -> dict[int, str]:
@@ -200,28 +200,27 @@ def _printable() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-def word_level(data: bytes) -> Callable[[bytes], bytes]:
-    """Encoder of stretches by a tokenizer file with lower-case words that end in a word mark."""
+def word_level(data: bytes) -> Remembering:
+    """Encoder by a tokenizer file with lower-case words that end in a word mark."""
     from tokenizers import Tokenizer
 
-    model, split, shown = Tokenizer.from_str(data.decode()).model, regex.compile(WORD_SPLIT), _printable()
+    model, find, shown = Tokenizer.from_str(data.decode()).model, regex.compile(WORD_SPLIT).findall, _printable()
 
-    def encode(stretch: bytes) -> bytes:
-        text = unicodedata.normalize("NFC", stretch.decode("utf-8", "replace"))
+    def split(stretch: str) -> list[str]:
+        text = unicodedata.normalize("NFC", stretch)
         # Letter by letter: a final sigma is not a letter of its own here.
-        text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
-        found = []
-        for piece in split.findall(text):
-            piece = piece if piece.isascii() and piece.isprintable() else "".join(shown[b] for b in piece.encode())
-            found += [token.id for token in model.tokenize(piece)]
-        return _ids(found)
+        return find("".join(map(str.lower, text)) if "Σ" in text else text.lower())
+
+    def encode(piece: bytes) -> list[int]:
+        plain = piece.isalnum()  # of ASCII letters and digits only
+        return [token.id for token in model.tokenize(piece.decode() if plain else "".join(shown[b] for b in piece))]
 
-    return encode
+    return Remembering(split, encode)
 
 
 @lru_cache(maxsize=2)
 def _encoder(kind: str, digest: str, value: Callable[[], bytes]) -> Remembering:
-    return Remembering({"bytes": byte_level, "words": word_level}[kind](value()))
+    return {"bytes": byte_level, "words": word_level}[kind](value())
 
 
 class _Shipped:
