@@ -120,7 +120,9 @@ class PrefixBpe:
                 if self.made[left] < rank and self.made[right] < rank and self.follows(left, right, rank):
                     self.made[rank], self.halves[rank] = rank, (left, right)
                     break
-        self.usable = {token: rank for token, rank in ranks.items() if self.made[rank] < NEVER}
+        #: Tokens that merging can make, and all endings of theirs, which lead to no token by themselves.
+        self.endings = {token[k:]: -1 for token in ranks for k in range(1, len(token))}
+        self.endings |= {token: rank for token, rank in ranks.items() if self.made[rank] < NEVER}
         self.longest = max(map(len, ranks))
         self.pairs: dict[int, bool] = {}
 
@@ -142,14 +144,16 @@ class PrefixBpe:
 
     def extend(self, text: bytes, last: list[int]) -> list[int]:
         """Continue ``last``, the last tokens of the first prefixes of ``text``, to all of its prefixes."""
-        find, longest, pairs = self.usable.get, self.longest, self.pairs
+        find, pairs = self.endings.get, self.pairs
         if len(pairs) > REMEMBERED:
             pairs.clear()
         for end in range(len(last) + 1, len(text) + 1):
-            for start in range(max(0, end - longest), end):
-                token = find(text[start:end])
-                if token is None:
-                    continue
+            start, fitting = end - 1, []
+            while start >= 0 and (token := find(text[start:end])) is not None:
+                if token >= 0:
+                    fitting.append((start, token))
+                start -= 1
+            for start, token in reversed(fitting):  # mostly the longest is right
                 if start:
                     pair = last[start - 1] << 32 | token
                     if pair not in pairs:
