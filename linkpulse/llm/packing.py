@@ -22,6 +22,10 @@ from linkpulse.session import ship_package
 
 #: Tokens that one task packs at a time.
 TOKENS_PER_GROUP = 4_000_000
+#: One in so many sequences of a group, the emptiest, is packed again with those of other groups.
+AGAIN = 8
+#: Effort of the local search: passes, bins that one may give to, and items of a bin that are tried in pairs.
+PASSES, NEAR, PAIRED = 4, 8, 24
 
 
 def pieces(docs: DataFrame, ids: Column, most: int) -> DataFrame:
@@ -66,7 +70,7 @@ def _step(big: list[int], small: list[int], lengths: list[int], free: int) -> tu
     """
     best, gain = None, 0
     singles = sorted((lengths[i], i) for i in small)
-    offers = singles + [(a + b, i, j) for (a, i), (b, j) in combinations(singles[:60], 2)]
+    offers = singles + [(a + b, i, j) for (a, i), (b, j) in combinations(singles[:PAIRED], 2)]
     offers.sort()
     sizes = [x[0] for x in offers]
     for returned in [(), *((i,) for i in big)]:
@@ -74,7 +78,7 @@ def _step(big: list[int], small: list[int], lengths: list[int], free: int) -> tu
         at = bisect_left(sizes, back + free + 1) - 1
         if at >= 0 and sizes[at] - back > gain:
             best, gain = (list(returned), list(offers[at][1:])), sizes[at] - back
-    pairs = sorted((lengths[a] + lengths[b], a, b) for a, b in combinations(sorted(big, key=lengths.__getitem__)[:60], 2))
+    pairs = sorted((lengths[a] + lengths[b], a, b) for a, b in combinations(sorted(big, key=lengths.__getitem__)[:PAIRED], 2))
     for size, item in singles:
         at = bisect_left(pairs, (size - free, -1, -1))
         if at < len(pairs) and size - pairs[at][0] > gain:
@@ -83,19 +87,22 @@ def _step(big: list[int], small: list[int], lengths: list[int], free: int) -> tu
 
 
 def improve(bins: list[list[int]], lengths: list[int], room: int) -> list[list[int]]:
-    """Local search: fill the fuller of two underfull bins from the emptier one until no step helps.
+    """Local search: fill the fuller of two underfull bins from the emptier one.
 
-    Ends at once when no packing could have fewer bins.
+    Each bin gives to the ``NEAR`` next fuller ones, which have the most room.
+    Ends after ``PASSES`` over all bins, when no step helps, or at once when
+    no packing could have fewer bins.
     """
     fewest = -(-sum(lengths) // room)
     fill = {k: sum(lengths[i] for i in items) for k, items in enumerate(bins)}
-    moved = True
-    while moved and len(fill) > fewest:
+    for _ in range(PASSES):
         moved = False
         underfull = sorted((k for k in fill if fill[k] < room), key=lambda k: (fill[k], k))
-        for small in underfull:
-            for big in reversed(underfull):
-                if big == small or big not in fill or small not in fill or fill[big] < fill[small] or fill[big] == room:
+        for at, small in enumerate(underfull):
+            if len(fill) == fewest:
+                break
+            for big in underfull[at + 1 : at + 1 + NEAR]:
+                if big not in fill or small not in fill or fill[big] < fill[small] or fill[big] == room:
                     continue
                 while small in fill and (step := _step(bins[big], bins[small], lengths, room - fill[big])):
                     back, given = step
@@ -107,8 +114,8 @@ def improve(bins: list[list[int]], lengths: list[int], room: int) -> list[list[i
                     moved = True
                     if not bins[small]:
                         del fill[small]
-            if len(fill) == fewest:
-                break
+        if not moved:
+            break
     return [bins[k] for k in sorted(fill)]
 
 
@@ -123,9 +130,11 @@ def _packer(order: list[str], most: int, level: int, groups: int) -> Callable[[t
         for items in bins:
             offset += np.cumsum([0, *(lengths[i] for i in items[:-1])]).tolist()
         bin_ = np.repeat(np.arange(len(bins)), list(map(len, bins)))
-        fill = np.array([sum(lengths[i] for i in items) for items in bins])[bin_]
+        fill = np.array([sum(lengths[i] for i in items) for items in bins])
+        again = np.argsort(fill, kind="stable")[: -(-len(bins) // AGAIN)]
+        done = (fill == most) | (groups == 1) | ~np.isin(np.arange(len(bins)), again)
         numbers = (bin_ * groups + int(key[0])) * 64 + level
-        return rows.iloc[at].assign(sequence_id=numbers, offset=offset, full=(fill == most) | (groups == 1))
+        return rows.iloc[at].assign(sequence_id=numbers, offset=offset, done=done[bin_])
 
     return fit
 
@@ -138,24 +147,25 @@ def pack(rows: DataFrame, order: list[str], most: int, tokens_per_group: int = T
     the place of a row in its sequence, without gaps. Extra columns stay.
 
     Rows are dealt out over groups of about ``tokens_per_group`` tokens, one
-    task each. The sequences that a group left underfull are then packed
-    again, together with those of other groups, until one group is left.
+    task each. The emptiest sequences of each group are then packed again,
+    together with those of other groups, until one group is left. There are
+    at most half as many groups each time.
     """
     spark = rows.sparkSession
     ship_package(spark)
     names = [c for c in rows.columns if c not in ("sequence_id", "offset")]
     left = written(rows.select(*names), "packing")
-    schema = left.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"), F.lit(False).alias("full")).schema
-    parts, level = [], 0
+    schema = left.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"), F.lit(False).alias("done")).schema
+    parts, level, groups = [], 0, 1 << 40
     while True:
-        groups = max(1, round((left.agg(F.sum("length")).first()[0] or 0) / tokens_per_group))
+        groups = max(1, min(groups // 2, round((left.agg(F.sum("length")).first()[0] or 0) / tokens_per_group)))
 
         group = F.pmod(F.xxhash64(*order, F.lit(level)), F.lit(groups))
         packed = written(left.withColumn("group", group).groupBy("group").applyInPandas(_packer(order, most, level, groups), schema), "packing")
-        parts.append(packed.where("full").drop("full"))
+        parts.append(packed.where("done").drop("done"))
         if groups == 1:
             break
-        left, level = packed.where("not full").select(*names), level + 1
+        left, level = packed.where("not done").select(*names), level + 1
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
