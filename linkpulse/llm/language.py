@@ -61,7 +61,7 @@ def ngrams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]
             if size > 2:
                 inner = inner[:m] | space[size - 2 : size - 2 + m]
             grams = grams[:m] << 8 | window[size - 1 : size - 1 + m]
-            valid = ~inner[:m] & (room[:m] >= size)
+            valid = ~inner[:m] & (room[:m] >= size) & (grams != 0x2020)  # two spaces hold no word
             keys.append(owner[:m][valid] | grams[valid])
         found.append(_summed(np.concatenate(keys)))
     if not found:
