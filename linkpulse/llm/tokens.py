@@ -120,9 +120,9 @@ class PrefixBpe:
                 if self.made[left] < rank and self.made[right] < rank and self.follows(left, right, rank):
                     self.made[rank], self.halves[rank] = rank, (left, right)
                     break
-        #: Tokens that merging can make, and all endings of theirs, which lead to no token by themselves.
-        self.endings = {token[k:]: -1 for token in ranks for k in range(1, len(token))}
-        self.endings |= {token: rank for token, rank in ranks.items() if self.made[rank] < NEVER}
+        #: What tokens begin with.
+        self.beginnings = {token[:k] for token in ranks for k in range(1, len(token) + 1)}
+        self.matches: dict[bytes, tuple[bytes, list[tuple[int, int]]]] = {}
         self.longest = max(map(len, ranks))
         self.pairs: dict[int, bool] = {}
 
@@ -142,26 +142,36 @@ class PrefixBpe:
                 return True
         return False
 
+    def match(self, seen: bytes) -> tuple[bytes, list[tuple[int, int]]]:
+        """The longest ending of ``seen`` that a token begins with; and length and rank of all tokens that end it, longest first."""
+        endings = [seen[k:] for k in range(len(seen))]
+        open_ = next((x for x in endings if x in self.beginnings), b"")
+        found = [(len(x), self.ranks[x]) for x in endings if x in self.ranks]
+        return open_, [(size, token) for size, token in found if self.made[token] < NEVER]
+
     def extend(self, text: bytes, last: list[int]) -> list[int]:
         """Continue ``last``, the last tokens of the first prefixes of ``text``, to all of its prefixes."""
-        find, pairs = self.endings.get, self.pairs
-        if len(pairs) > REMEMBERED:
-            pairs.clear()
-        for end in range(len(last) + 1, len(text) + 1):
-            start, fitting = end - 1, []
-            while start >= 0 and (token := find(text[start:end])) is not None:
-                if token >= 0:
-                    fitting.append((start, token))
-                start -= 1
-            for start, token in reversed(fitting):  # mostly the longest is right
-                if start:
-                    pair = last[start - 1] << 32 | token
-                    if pair not in pairs:
-                        pairs[pair] = self.follows(last[start - 1], token)
-                    if not pairs[pair]:
-                        continue
-                last.append(token)
-                break
+        matches, pairs, done = self.matches, self.pairs, len(last)
+        for remembered in (matches, pairs):
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
+        open_ = self.match(text[max(0, done - self.longest) : done])[0] if done else b""
+        for end in range(done, len(text)):
+            seen = open_ + text[end : end + 1]
+            found = matches.get(seen)
+            if found is None:
+                found = matches[seen] = self.match(seen)
+            open_, fitting = found
+            for size, token in fitting:  # mostly the longest is right
+                if size > end:
+                    break
+                pair = last[end - size] << 32 | token
+                valid = pairs.get(pair)
+                if valid is None:
+                    valid = pairs[pair] = self.follows(last[end - size], token)
+                if valid:
+                    break
+            last.append(token)
         return last
 
     def edit(self, text: bytes, last: list[int], start: int, end: int, new: bytes) -> tuple[bytes, list[int]]:
