@@ -16,6 +16,8 @@ from linkpulse.session import ship_package
 LONGEST = 4
 #: N-grams in a profile, of a language or of a text.
 RANKS = 300
+#: Shares that the n-grams of a language are ranked in before they are ranked together.
+SHARES = 64
 #: Bytes whose n-grams are counted at a time.
 AT_ONCE = 1 << 19
 #: The language of texts without a letter.
@@ -92,9 +94,12 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Pr
             yield pa.RecordBatch.from_arrays([lang, pa.array(keys & 0xFFFFFFFF), pa.array(counts)], ["lang", "gram", "n"])
 
     grams = rows.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    # First among shares of a language's n-grams, so that its last ranking sees at most SHARES * RANKS rows.
+    for keys in (["lang", F.pmod(F.xxhash64("gram"), F.lit(SHARES))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("n"), "gram"))
+        grams = grams.withColumn("rank", rank).where(F.col("rank") <= RANKS)
     profiles: Profiles = {}
-    for lang, gram, _ in sorted(grams.withColumn("rank", rank).where(F.col("rank") <= RANKS).select("lang", "gram", "rank").collect(), key=lambda r: (r[0], r[2])):
+    for lang, gram, _ in sorted(grams.select("lang", "gram", "rank").collect(), key=lambda r: (r[0], r[2])):
         profiles.setdefault(lang, []).append(gram)
     return profiles
 
