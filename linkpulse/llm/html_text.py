@@ -33,7 +33,10 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[/!?][^>]*>""",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden|aria-hidden)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+#: A whole attribute, so that words in its value aren't taken for names.
+_ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+#: Attributes whose value names a part of the page.
+NAMING = {"class", "id", "role", "itemprop"}
 #: Elements that don't end a block.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -69,7 +72,7 @@ def _cue(tag: str, attributes: str, outer: int) -> int:
         names = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)}
         if "hidden" in names or names.get("aria-hidden") == "true":
             return -1
-        named = " ".join(names.values())
+        named = " ".join(value for name, value in names.items() if name in NAMING)
         if OTHER_WORDS.search(named):
             return -1
         if outer == 0 and MAIN_WORDS.search(named):

@@ -147,6 +147,11 @@ def test_main_text_of_pages(spark):
     assert [r["text"] for r in found][:4] == [text for _, text in PAGES][:4]
 
 
+def test_words_in_values_are_no_attributes():
+    page = '<article><div style="overflow:hidden" data-id=ad title="id=menu"><p>The text.</p></div><p hidden>Not shown.</p><p class=x aria-hidden="true">Nor this.</p></article>'
+    assert html_text.main_text(page, np.zeros(html_text.FEATURES)) == "The text."
+
+
 def test_a_long_page_is_not_slow():
     page = "<article>" + "<p>Some words, and more.</p><div class=ad><a>x</a></div>" * 3000 + "</article>"
     assert html_text.main_text(page, np.zeros(html_text.FEATURES)).count("Some words") == 3000
