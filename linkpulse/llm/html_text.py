@@ -42,12 +42,19 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, and words in names of classes and roles, of parts that aren't the main text.
 OTHER_TAGS = set("nav footer aside form menu dialog header head".split())
-OTHER_WORDS = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|complementary|consent|cookies?|dialog|disqus|foot(?:er)?|gdpr|"
+_OTHER = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|complementary|consent|cookies?|dialog|disqus|foot(?:er)?|gdpr|"
     r"head(?:er)?|legal|login|masthead|menus?|modal|nav\w*|newsletter|notices?|notification|pag(?:er|ination)|popup|promo\w*|recommend\w*|"
     r"related|replies|respond|search|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widget)(?:$|[^a-z])"
 )
+OTHER_WORDS = re.compile(rf"(?:^|[^a-z]){_OTHER}")
+#: Names that say which parts an element has or lacks, not which it is: "with-sidebar", "no-right-sidebar".
+HAS_WORDS = re.compile(rf"(?<![a-z])(?:has|no|with|without)[-_]+(?:[a-z0-9]+[-_]+){{0,2}}?{_OTHER}")
+#: Names such as "sidebar-left", which a sidebar may have, or else what holds it and the main text.
+SIDE_WORDS = re.compile(r"(?<!\S)(?!side(?:bar)?(?!\S))(?:\S*[^a-z\s])?side(?:bar)?(?![a-z])\S*")
 MAIN_TAGS = {"article", "main"}
+#: Elements that hold the whole page, so that no name makes them another part.
+WHOLE_TAGS = {"html", "body"}
 MAIN_WORDS = re.compile(r"(?:^|[^a-z])(?:article(?:body)?|content|entry|main|post|story|text)(?:$|[^a-z])")
 
 
@@ -63,20 +70,30 @@ class Block:
 
 
 def _cue(tag: str, attributes: str, outer: int) -> int:
-    """What an element says of its text; if nothing, what the element around it says."""
+    """What an element says of its text; if nothing, what the element around it says.
+
+    -1 is for a part that may yet hold the main text under a name of its own, -2 for any other part that isn't it.
+    """
     if tag in MAIN_TAGS:
         return 1
     if tag in OTHER_TAGS:
-        return outer if tag == "header" and outer > 0 else -1
+        return outer if tag == "header" and outer > 0 else -2
     if attributes:
         names = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)}
         if "hidden" in names or names.get("aria-hidden") == "true":
-            return -1
+            return -2
         named = " ".join(value for name, value in names.items() if name in NAMING)
-        if OTHER_WORDS.search(named):
-            return -1
-        if outer == 0 and MAIN_WORDS.search(named):
+        beside = False
+        if OTHER_WORDS.search(named) and tag not in WHOLE_TAGS:
+            parts = HAS_WORDS.sub(" ", named)
+            named = SIDE_WORDS.sub(" ", parts)
+            beside = named != parts
+            if OTHER_WORDS.search(named):
+                return -2
+        if outer > -2 and MAIN_WORDS.search(named):
             return 1
+        if beside:
+            return min(outer, -1)
     return outer
 
 
@@ -93,7 +110,7 @@ def blocks_of(html: str) -> list[Block]:
         parts.clear()
         if text:
             block = next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in INLINE)
-            found.append(Block(text, stack[-1][1], stack[max(0, block - 1)][2], stack[block][0], min(linked, len(text))))
+            found.append(Block(text, max(-1, stack[-1][1]), stack[max(0, block - 1)][2], stack[block][0], min(linked, len(text))))
         linked = 0
 
     for match in _TOKEN.finditer(html):

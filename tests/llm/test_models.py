@@ -152,6 +152,20 @@ def test_words_in_values_are_no_attributes():
     assert html_text.main_text(page, np.zeros(html_text.FEATURES)) == "The text."
 
 
+@pytest.mark.parametrize("around", ['<body class="no-sidebar">', '<div class="with-sidebar">', '<div id="page" class="layout-has-right-sidebar">', '<div class="sidebar-left">'])
+def test_names_of_the_layout_leave_the_main_text(around):
+    page = (
+        f'{around}<div class="nav"><div class="text">Home</div></div><div class="post-content"><div><p>The text.</p></div></div>'
+        '<div class="sidebar"><div class="content">Other pages.</div></div><div class="comments"><div class="text">I do not agree.</div></div>'
+    )
+    assert html_text.main_text(page, np.zeros(html_text.FEATURES)) == "The text."
+
+
+def test_a_page_with_a_sidebar_and_no_name_for_its_text():
+    page = '<body class="no-sidebar"><div class="with-sidebar"><div><p>The text, at last.</p></div><div class="sidebar">Other pages.</div></div>'
+    assert [(block.text, block.cue) for block in html_text.blocks_of(page)] == [("The text, at last.", 0), ("Other pages.", -1)]
+
+
 def test_a_long_page_is_not_slow():
     page = "<article>" + "<p>Some words, and more.</p><div class=ad><a>x</a></div>" * 3000 + "</article>"
     assert html_text.main_text(page, np.zeros(html_text.FEATURES)).count("Some words") == 3000
