@@ -28,13 +28,27 @@ BASE_RULES = [
     ("access", rb"AKIA[A-Z0-9]+", 0, 20),
     ("hex", rb"[0-9a-f]{24,}", 0, 24),
 ]
-#: Further kinds with a form of their own.
+#: What may stand between the lines of a key: white space, also as escapes, and marks of quotes, comments and strings.
+_GAP = rb"""(?:\s|\\+[nrt]|[>#"'+*|,])*+"""
+#: A line of a key without an end line: a long run of base64, one with padding, or whatever base64 fills a line.
+_KEY_LINE = (
+    rb"(?:" + _GAP + rb"(?:[A-Za-z0-9+/]{20,}+={0,2}+|[A-Za-z0-9+/]++={1,2}+)(?![\w:@=/+-]|\.\w)"
+    rb"""|["'+,\x20\t]*+(?:\r?\n|(?:\\+r)?\\+n)[>#"'*|\x20\t]*+[A-Za-z0-9+/]++={0,2}+(?=["'+,\x20\t]*+(?:[\r\n]|\\+[nr]|\Z)))"""
+)
+#: Further kinds with a form of their own. A private key goes on to its end line or, without one, as far as its lines do.
 MORE_RULES = [
-    ("private_key", rb"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 0),
+    (
+        "private_key",
+        rb"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        rb"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        rb"|(?:" + _GAP + rb"[A-Z][A-Za-z-]*+:\x20[^\r\n\\]*+)*+" + _KEY_LINE + rb"++|)",
+        0,
+        0,
+    ),
     ("web_token", rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 0),
     ("code_host", rb"gh[pousr]_[A-Za-z0-9]{36,}", 0, 0),
     ("chat_bot", rb"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 0),
-    ("url_login", rb"://[^/\s:@]{1,64}:[^/\s:@]{1,64}@", 0, 0),
+    ("url_login", rb"://[^/\s:@]++:[^/\s:@]++@", 0, 0),
 ]
 RULES = [*BASE_RULES, *MORE_RULES]
 #: Spellings of a stretch of a pattern that are told apart; with more it counts as unknown.
