@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,8 +132,8 @@ def near_vectors(rows: DataFrame, least: float = 0.98, id_col: str = "vec_id", v
     Returns ``id_col``, ``n_links``, ``component_id`` (the smallest id
     reachable over links) and ``kept`` (whether that is its own). Ids are
     unique and not null. Vectors link with nothing if they or their label are
-    null, if a component is null or not finite, if all are zero, or if they
-    are of another length than most.
+    null, if a component is null or not finite, or if all are zero. Only
+    vectors of the same length link.
 
     Equal vectors count as one with a size. Each is stored in one coarse
     list and looks for others in all lists within reach. Long lists are
@@ -147,10 +148,11 @@ def near_vectors(rows: DataFrame, least: float = 0.98, id_col: str = "vec_id", v
     keyed = all_.withColumn("copy", copy).withColumn("vector", F.when(usable, F.col("vector")))
     ids = written(keyed.select("id", "copy"), "vectors")
     distinct = written(keyed.groupBy("copy").agg(F.min("id").alias("node"), F.count("*").alias("size"), F.first("vector").alias("vector"), F.first("label").alias("label")), "vectors")
-    lengths = distinct.where("vector is not null").groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    vectors = distinct.where("vector is not null").withColumn("length", F.size("vector"))
+    lengths = {row["length"]: row["count"] for row in vectors.groupBy("length").count().collect()}
     links = spark.createDataFrame([], "a bigint, b bigint, n bigint")
     if lengths:
-        links = written(_links(distinct.where(F.size("vector") == lengths["length"]), lengths["count"], least), "vector-links")
+        links = written(_links(vectors, lengths, least), "vector-links")
     degrees = links.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
     classes = distinct.join(degrees, "node", "left").join(components(links.select("a", "b")), "node", "left")
     classes = classes.select("copy", "size", (F.col("size") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
@@ -158,29 +160,42 @@ def near_vectors(rows: DataFrame, least: float = 0.98, id_col: str = "vec_id", v
     return found.select(F.col("id").alias(id_col), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
 
 
-def _links(vectors: DataFrame, n: int, least: float) -> DataFrame:
-    draw = F.pmod(F.xxhash64("node", F.lit("training")), F.lit(1_000_000)) < 1_000_000 * TRAINING_ROWS / n
-    sample = vectors.where(draw).limit(2 * TRAINING_ROWS).select("node", "vector").orderBy("node").toArrow()
-    if not len(sample):
-        sample = vectors.select("node", "vector").orderBy("node").limit(1).toArrow()
-    quantiser = train(_unit(_matrix(sample["vector"])), max(1, min(n // PER_LIST, len(sample) // 8)))
+def _quantisers(vectors: DataFrame, lengths: dict[int, int]) -> dict[int, Quantiser]:
+    """A quantiser for each length of which vectors are drawn; ``lengths`` has the number of vectors of each."""
+    draw = F.pmod(F.xxhash64("node", F.lit("training")), F.lit(1_000_000)) < 1_000_000 * TRAINING_ROWS / sum(lengths.values())
+    drawn = vectors.where(draw).limit(2 * TRAINING_ROWS).select("node", "length", "vector").orderBy("node").toArrow()
+    found = {}
+    for length in drawn["length"].unique().to_pylist():
+        sample = _unit(_matrix(drawn.filter(pc.field("length") == length)["vector"]))
+        found[length] = train(sample, max(1, min(lengths[length] // PER_LIST, len(sample) // 8)))
+    return found
+
+
+def _links(vectors: DataFrame, lengths: dict[int, int], least: float) -> DataFrame:
+    quantisers = _quantisers(vectors, lengths)
     reach = REACH * np.sqrt(2 - 2 * least)
 
+    def quantiser(length: int) -> Quantiser:
+        """That of the length; for one too rare to be drawn, a single list whose codes tell nothing apart."""
+        return quantisers.get(length) or train(np.eye(1, length), 1)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, row, list_ = quantiser.lists(_unit(_matrix(batch["vector"])), reach)
-            at = np.append(np.arange(len(own)), row)
-            probe = np.arange(len(at)) >= len(own)
-            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(at)).columns, pa.array(np.append(own, list_)), pa.array(probe)], [*batch.schema.names, "list", "probe"])
-
-    columns = "node bigint, size bigint, vector array<double>, label string"
-    dealt = vectors.select("node", "size", "vector", "label").mapInArrow(deal, f"{columns}, list bigint, probe boolean")
+            for length in batch["length"].unique().to_pylist():
+                same = batch.filter(pc.equal(batch["length"], length))
+                own, row, list_ = quantiser(length).lists(_unit(_matrix(same["vector"])), reach)
+                at = np.append(np.arange(len(own)), row)
+                probe = np.arange(len(at)) >= len(own)
+                yield pa.RecordBatch.from_arrays([*same.take(pa.array(at)).columns, pa.array(np.append(own, list_)), pa.array(probe)], [*same.schema.names, "list", "probe"])
+
+    columns = "node bigint, size bigint, vector array<double>, label string, length int"
+    dealt = vectors.select("node", "size", "vector", "label", "length").mapInArrow(deal, f"{columns}, list bigint, probe boolean")
     # Stored vectors and queries of a list each make up some blocks; every pair of blocks is compared as a group.
-    probe = F.col("probe")
-    sizes = dealt.groupBy("label", "list").agg(F.count_if(~probe).alias("stored"), F.count_if(probe).alias("asking")).where("stored > 0 and asking > 0")
-    both = dealt.join(sizes, ["label", "list"])
+    probe, keys = F.col("probe"), ["label", "length", "list"]
+    sizes = dealt.groupBy(*keys).agg(F.count_if(~probe).alias("stored"), F.count_if(probe).alias("asking")).where("stored > 0 and asking > 0")
+    both = dealt.join(sizes, keys)
     own, others = (F.ceil(F.when(probe, F.col(a)).otherwise(F.col(b)) / BLOCK).cast("int") for a, b in (("asking", "stored"), ("stored", "asking")))
     both = both.withColumn("own", F.pmod(F.xxhash64("node"), own).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
     both = both.withColumn("pair", F.when(probe, F.array("other", "own")).otherwise(F.array("own", "other")))
-    both = both.select("label", "list", "pair", "node", "size", "vector", "probe")
-    return both.groupBy("label", "list", "pair").applyInArrow(lambda rows: close_vectors(rows, quantiser, least), "a bigint, b bigint, n bigint")
+    both = both.select(*keys, "pair", "node", "size", "vector", "probe")
+    return both.groupBy(*keys, "pair").applyInArrow(lambda rows: close_vectors(rows, quantiser(rows["length"][0].as_py()), least), "a bigint, b bigint, n bigint")

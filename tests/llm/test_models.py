@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from linkpulse.llm import html_text, language, quality, toxicity
+from linkpulse.llm import html_text, language, quality, toxicity, vectors
 from linkpulse.llm.features import held_out
 from linkpulse.llm.simhash import join_up
 from linkpulse.llm.vectors import near_vectors
@@ -109,6 +109,33 @@ def test_near_vectors_against_all_pairs(spark):
     assert [(r["n_links"], r["component_id"], r["kept"]) for r in found] == [(d, int(c), i == c) for i, (d, c) in enumerate(zip(degrees, labels))]
 
 
+def _all_pairs(given):
+    """Links and component of each vector, by comparing all of the same length."""
+    near = np.zeros((len(given), len(given)), bool)
+    for length in set(map(len, given)):
+        at = np.flatnonzero([len(v) == length for v in given])
+        x = np.array([given[i] for i in at])
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        near[np.ix_(at, at)] = x @ x.T >= 0.98
+    np.fill_diagonal(near, False)
+    labels = np.arange(len(given))
+    join_up(labels, *np.nonzero(near))
+    return list(zip(near.sum(1).tolist(), labels.tolist()))
+
+
+@pytest.mark.parametrize("drawn", [vectors.TRAINING_ROWS, 30])
+def test_near_vectors_of_several_lengths(spark, monkeypatch, drawn):
+    monkeypatch.setattr(vectors, "TRAINING_ROWS", drawn)
+    draw, rows = np.random.default_rng(6), []
+    for length, n in ((24, 300), (16, 120), (5, 3)):
+        centres = draw.normal(size=(max(1, n // 15), length))
+        rows += (centres[draw.integers(0, len(centres), n)] + draw.normal(size=(n, length)) * 0.05).tolist()
+    # The same numbers and more zeros: another length, so no link.
+    rows += [[1.0, 2.0], [1.0, 2.0, 0.0], [1.0, 2.001]]
+    found = near_vectors(spark.createDataFrame([(i, v, 0) for i, v in enumerate(rows)], "vec_id bigint, embedding array<double>, label int")).orderBy("vec_id").collect()
+    assert [(r["n_links"], r["component_id"]) for r in found] == _all_pairs(rows)
+
+
 def test_minimum_cut_is_the_cheapest():
     draw = random.Random(8)
     for _ in range(60):
