@@ -22,9 +22,6 @@ TRAINING_ROWS = 16_000
 PER_LIST = 4000
 #: Subspaces of a residual and codes of each.
 SUBSPACES, CODES = 8, 64
-#: A list is probed if the border to it is nearer than this share of the distance that the least cosine allows.
-#: Two near vectors differ in all directions, so along any one of them hardly by more.
-REACH = 0.6
 #: Rows of a list that meet in one task, and queries that are compared with them at a time.
 BLOCK, AT_ONCE = 4096, 256
 
@@ -53,7 +50,7 @@ class Quantiser:
         near = x @ self.centres.T
         own = near.argmax(1)
         apart = np.sqrt(np.maximum(0, 2 - 2 * self.centres @ self.centres.T))
-        row, list_ = np.nonzero(near[np.arange(len(x)), own][:, None] - near <= reach * apart[own])
+        row, list_ = np.nonzero(near[np.arange(len(x)), own][:, None] - near <= reach * apart[own] + 1e-9)
         return own, row, list_
 
     def split(self, x: np.ndarray) -> list[np.ndarray]:
@@ -136,8 +133,9 @@ def near_vectors(rows: DataFrame, least: float = 0.98, id_col: str = "vec_id", v
     vectors of the same length link.
 
     Equal vectors count as one with a size. Each is stored in one coarse
-    list and looks for others in all lists within reach. Long lists are
-    compared in blocks, and links are counted where they are found.
+    list and looks for others in all lists whose border is no farther than
+    the least cosine allows, so no link is missed. Long lists are compared in
+    blocks, and links are counted where they are found.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -173,7 +171,7 @@ def _quantisers(vectors: DataFrame, lengths: dict[int, int]) -> dict[int, Quanti
 
 def _links(vectors: DataFrame, lengths: dict[int, int], least: float) -> DataFrame:
     quantisers = _quantisers(vectors, lengths)
-    reach = REACH * np.sqrt(2 - 2 * least)
+    reach = np.sqrt(2 - 2 * least)
 
     def quantiser(length: int) -> Quantiser:
         """That of the length; for one too rare to be drawn, a single list whose codes tell nothing apart."""

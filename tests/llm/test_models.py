@@ -136,6 +136,13 @@ def test_near_vectors_of_several_lengths(spark, monkeypatch, drawn):
     assert [(r["n_links"], r["component_id"]) for r in found] == _all_pairs(rows)
 
 
+def test_near_vectors_across_the_borders_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PER_LIST", 20)
+    rows = np.random.default_rng(7).normal(size=(400, 4)).tolist()
+    found = near_vectors(spark.createDataFrame([(i, v, 0) for i, v in enumerate(rows)], "vec_id bigint, embedding array<double>, label int")).orderBy("vec_id").collect()
+    assert [(r["n_links"], r["component_id"]) for r in found] == _all_pairs(rows)
+
+
 def test_minimum_cut_is_the_cheapest():
     draw = random.Random(8)
     for _ in range(60):
