@@ -23,7 +23,7 @@ from linkpulse.session import ship_package
 #: Tokens that one task packs at a time.
 TOKENS_PER_GROUP = 4_000_000
 #: One in so many sequences of a group, the emptiest, is packed again with those of other groups.
-AGAIN = 8
+AGAIN = 2
 #: Effort of the local search: passes, bins that one may give to, and items of a bin that are tried in pairs.
 PASSES, NEAR, PAIRED = 4, 8, 24
 
