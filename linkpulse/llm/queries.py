@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from linkpulse.llm import html_text, language, quality, tokens, toxicity
 from linkpulse.llm.exact_dedup import exact_groups
 from linkpulse.llm.features import held_out
+from linkpulse.llm.hard_negatives import hard_negatives
 from linkpulse.llm.packing import pack, pieces
 from linkpulse.llm.secrets import BASE_RULES, secrets
 from linkpulse.llm.simhash import near_duplicates
+from linkpulse.llm.token_counts import token_count
 from linkpulse.llm.vectors import near_vectors
 from linkpulse.llm.work import table
 
 #: Tokens of a training sequence.
 SEQUENCE = 4096
+#: Tokens that a document may have before it counts as too long for one context.
+CONTEXT = 2048
 #: Score from which a text counts as toxic.
 TOXIC = 0.7
 #: The token that ends a document, as its id's four bytes.
@@ -124,3 +128,24 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     texts = pages.select("page_id", "url", html_text.extracted(F.col("html"), html_text.learn(pages)).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the size of its text in bytes and tokens, and whether it is too long for one context."""
+    docs = table(spark, folder, "documents")
+    counted = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), token_count(F.col("text"), vocabulary("word_bpe_49k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding and each of its positives, the negatives that score nearly as high.
+
+    Components are rounded down to whole 256ths, so that scores are exact.
+    Every seventh embedding moves to the next of the ten labels, as noise
+    that negatives must stand.
+    """
+    vectors = table(spark, folder, "embeddings")
+    x = F.col("embedding").cast("array<double>")
+    whole = F.transform(x, lambda v: F.when(F.abs(v) < 2.0**45, F.floor(v * 256).cast("double")).otherwise(v * 256))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("long") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.select("vec_id", whole.alias("embedding"), label.alias("label")), F.col("vec_id") % 100 == 0)
