@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.llm import html_text, language, quality, tokens, toxicity
+from linkpulse.llm.conversation_trie import ordered_turns, prefix_trie, sequences
 from linkpulse.llm.exact_dedup import exact_groups
 from linkpulse.llm.features import held_out
 from linkpulse.llm.hard_negatives import hard_negatives
@@ -20,7 +21,7 @@ from linkpulse.llm.secrets import BASE_RULES, secrets
 from linkpulse.llm.simhash import near_duplicates
 from linkpulse.llm.token_counts import token_count
 from linkpulse.llm.vectors import near_vectors
-from linkpulse.llm.work import table
+from linkpulse.llm.work import table, written
 
 #: Tokens of a training sequence.
 SEQUENCE = 4096
@@ -149,3 +150,25 @@ def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform(x, lambda v: F.when(F.abs(v) < 2.0**45, F.floor(v * 256).cast("double")).otherwise(v * 256))
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("long") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives(vectors.select("vec_id", whole.alias("embedding"), label.alias("label")), F.col("vec_id") % 100 == 0)
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of all conversations, each regrown from the first turns of its group's first conversation.
+
+    Twenty conversations in a row are a group. Each begins with the first 0 to
+    3 turns of the group's first one, by a checksum of its number, in place of
+    as many of its own. That is how conversations branch off from a shared
+    opening when answers are sampled again.
+    """
+    turns = written(ordered_turns(table(spark, folder, "conversations")), "turns")
+    borrowed = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4
+    convs = turns.select("conv_id").distinct()
+    opening = turns.where((F.col("conv_id") % 20 == 0) & (F.col("position") < 3)).withColumnRenamed("conv_id", "group")
+    openings = convs.withColumn("group", F.col("conv_id") - F.col("conv_id") % 20).join(opening, "group").where(F.col("position") < borrowed)
+
+    def placed(rows: DataFrame, source: int) -> DataFrame:
+        return rows.select("conv_id", F.struct(F.lit(source).alias("source"), "position").alias("place"), "id", "words")
+
+    named = convs.select("conv_id", F.lit(0).cast("bigint").alias("position"), F.lit(None).cast("binary").alias("id"), F.lit(0).alias("words"))
+    own = turns.where(F.col("position") >= borrowed)
+    return prefix_trie(sequences(placed(named, 0).unionByName(placed(openings, 0)).unionByName(placed(own, 1))))
