@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 from linkpulse.schema import CORRUPT_FIELD, WIRE_FIELDS, WIRE_SCHEMA
 
 # An ISO-8601 date-time: date, 'T', time, optional fraction, optional zone.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 # JSON as the standard has it; Spark's reader is more lenient by default.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 # Words for infinity that Spark's reader takes beside "Infinity" and "-Infinity".
 OTHER_INFINITIES = ["INF", "+INF", "-INF", "+Infinity"]
 
@@ -57,29 +58,35 @@ def decode_payload(df: DataFrame, text_col: str = "payload", keep: list[str] | N
     corrupt_record``. A field holding the wrong JSON type is null and the
     whole text lands in ``corrupt_record``; text that is not one JSON object
     nulls every field and is kept there too.
+
+    Most payloads are standard JSON without inner objects and are parsed
+    once. Only the others are looked at closely.
     """
     keep = keep or []
-    text = F.col(text_col)
-    parsed = F.from_json(
-        text,
-        WIRE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
-    )
     staged = df.select(
-        *keep, text.alias("_text"), parsed.alias("_r"), is_one_object(text).alias("_whole")
+        *keep, F.col(text_col).alias("_text"), F.from_json(text_col, WIRE_SCHEMA, _PERMISSIVE | _STRICT).alias("_plain")
     )
-    whole = F.col("_whole")
+    text = F.col("_text")
+    plain = F.col(f"_plain.{CORRUPT_FIELD}").isNull() & text.rlike(r"^\s*\{[^}]*\}\s*$")
+    closely = F.struct(F.from_json(text, WIRE_SCHEMA, _PERMISSIVE).alias("r"), is_one_object(text).alias("whole"))
+    staged = staged.select(*keep, "_text", "_plain", F.when(~F.coalesce(plain, F.lit(False)), closely).alias("_other"))
+    whole = F.col("_other.whole")
     other = {
-        wire: (F.abs(f"_r.{wire}") == float("inf")) & F.get_json_object("_text", f"$.{wire}").isin(OTHER_INFINITIES)
+        wire: (F.abs(f"_other.r.{wire}") == float("inf")) & F.get_json_object("_text", f"$.{wire}").isin(OTHER_INFINITIES)
         for wire, _, kind in WIRE_FIELDS
         if kind == T.DoubleType()
     }
     other = {wire: F.coalesce(found, F.lit(False)) for wire, found in other.items()}
-    fields = [F.when(whole & ~other.get(wire, F.lit(False)), F.col(f"_r.{wire}")).alias(name) for wire, name, _ in WIRE_FIELDS]
+    fields = [
+        F.when(F.col("_other").isNull(), F.col(f"_plain.{wire}"))
+        .when(whole & ~other.get(wire, F.lit(False)), F.col(f"_other.r.{wire}"))
+        .alias(name)
+        for wire, name, _ in WIRE_FIELDS
+    ]
     corrupt = (
-        F.when(F.col("_text").isNull(), F.lit(None).cast("string"))
-        .when(~whole | reduce(or_, other.values()), F.col("_text"))
-        .otherwise(F.col(f"_r.{CORRUPT_FIELD}"))
+        F.when(F.col("_other").isNull() | text.isNull(), F.lit(None).cast("string"))
+        .when(~whole | reduce(or_, other.values()), text)
+        .otherwise(F.col(f"_other.r.{CORRUPT_FIELD}"))
     )
     out = staged.select(*keep, *fields, corrupt.alias("corrupt_record"))
     reading = F.struct(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class AlertRule:
-    """Alert when ``<metric>_pred`` is strictly above or below ``threshold``."""
+    """Alert when ``<metric>_pred`` is strictly above or below ``threshold``; NaN never alerts."""
 
     metric: str
     threshold: float
@@ -22,7 +22,7 @@ class AlertRule:
     def condition(self) -> Column:
         pred = F.col(f"{self.metric}_pred")
         if self.direction == "above":
-            return pred > F.lit(float(self.threshold))
+            return (pred > F.lit(float(self.threshold))) & ~F.isnan(pred)  # Spark ranks NaN above all numbers
         if self.direction == "below":
             return pred < F.lit(float(self.threshold))
         raise ValueError(f"unknown direction {self.direction!r}")

@@ -62,11 +62,16 @@ def _x_seconds() -> Column:
     return F.unix_micros(_start()) / F.lit(1e6)
 
 
+def finite(value: Column) -> Column:
+    """``value``, or null if it is NaN or infinite."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def line_stats(silver: DataFrame, metrics: dict[str, str] | None = None, min_points: int = MIN_POINTS) -> DataFrame:
     """One row per eligible device with a least-squares line per metric.
 
     Columns: ``device_id, client_id, _last`` and per metric ``<m>_n``
-    (non-null values), ``<m>_slope``, ``<m>_xbar``, ``<m>_ybar``. Time is in
+    (finite values; others don't count), ``<m>_slope``, ``<m>_xbar``, ``<m>_ybar``. Time is in
     seconds; the fitted line is evaluated as ``ybar + slope * (x - xbar)`` so
     no large intercept cancels. The slope is null when all values share one
     time, and the line is then their mean.
@@ -75,7 +80,7 @@ def line_stats(silver: DataFrame, metrics: dict[str, str] | None = None, min_poi
     x = _x_seconds()
     aggs = [F.count(F.lit(1)).alias("_rows"), F.max(_start()).alias("_last"), owner_expr().alias("client_id")]
     for m, col in metrics.items():
-        y = F.col(col)
+        y = finite(F.col(col))
         aggs += [
             F.regr_count(y, x).alias(f"{m}_n"),
             F.regr_slope(y, x).alias(f"{m}_slope"),
@@ -100,7 +105,7 @@ def linear_forecast_long(
 ) -> DataFrame:
     """Straight-line forecasts in long form: device, metric, time, prediction.
 
-    A metric with fewer than 2 non-null values on a device is absent for
+    A metric with fewer than 2 finite values on a device is absent for
     that device; the other metrics still appear.
     """
     metrics = metrics or FORECAST_METRICS
@@ -167,7 +172,7 @@ def linear_forecast(
     """Straight-line forecasts of all metrics with threshold alerts (wide).
 
     One aggregate per device gives the lines, the owner and the last window;
-    a device lacking 2 non-null values for any metric gets no rows.
+    a device lacking 2 finite values for any metric gets no rows.
     """
     metrics = metrics or FORECAST_METRICS
     step_us = duration_micros(step)

@@ -140,6 +140,11 @@ def _row_hash(seed: int, cols: list[str]) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
 
 
+def all_finite(features: list[str]) -> Column:
+    """Whether no feature is null, NaN or infinite."""
+    return reduce_and([F.coalesce(F.abs(F.col(c)) < float("inf"), F.lit(False)) for c in features])
+
+
 def smallest_hashes(hashed: DataFrame, k: int, ties: list[str]) -> DataFrame:
     """The ``k`` rows with the smallest ``_h``.
 
@@ -165,7 +170,7 @@ def fit_isolation_forest(
     seed: int = 42,
     key_cols: list[str] | None = None,
 ) -> Forest | None:
-    """Fit one forest on the rows whose features are all non-null.
+    """Fit one forest on the rows whose features are all finite numbers.
 
     ``key_cols`` (default: the features) feed the sampling hash; pass all
     columns of a row so equal-featured rows at different times are drawn
@@ -173,7 +178,7 @@ def fit_isolation_forest(
     """
     ship_package(df.sparkSession)
     key_cols = key_cols or features
-    usable = df.where(reduce_and([F.col(c).isNotNull() for c in features]))
+    usable = df.where(all_finite(features))
     hashed = usable.select(*features, _row_hash(seed, list(dict.fromkeys(key_cols + features))).alias("_h"))
     pool_size = trees * sample
     pool = smallest_hashes(hashed, pool_size, features).toArrow()
@@ -239,7 +244,7 @@ def score_matrix(forest: Forest, x: np.ndarray) -> np.ndarray:
 
 
 def score_outliers(df: DataFrame, forest: Forest | None, features: list[str], name: str = "score") -> DataFrame:
-    """Add the anomaly score; rows with a null feature get a null score."""
+    """Add the anomaly score, null for rows with a feature that is null, NaN or infinite."""
     if forest is None:
         return df.withColumn(name, F.lit(None).cast("double"))
     spark = df.sparkSession
@@ -249,14 +254,13 @@ def score_outliers(df: DataFrame, forest: Forest | None, features: list[str], na
     @F.pandas_udf(T.DoubleType())
     def score(*cols: pd.Series) -> pd.Series:
         x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-        ok = ~np.isnan(x).any(axis=1)
+        ok = np.isfinite(x).all(axis=1)
         out = np.full(len(x), np.nan)
         if ok.any():
             out[ok] = score_matrix(shared.value, x[ok])
         return pd.Series(out)
 
-    all_set = reduce_and([F.col(c).isNotNull() for c in features])
-    return df.withColumn(name, F.when(all_set, score(*[F.col(c) for c in features])))
+    return df.withColumn(name, F.when(all_finite(features), score(*[F.col(c) for c in features])))
 
 
 def flag_outliers(scored: DataFrame, contamination: float = 0.05, approx_accuracy: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from linkpulse.schema import METRIC_COLUMNS, OUTLIER_COLUMNS
 def scored_windows(silver: DataFrame, trees: int = 100, sample: int = 256, seed: int = 42) -> DataFrame:
     """Serving-shape Silver rows with an isolation-forest ``score`` column.
 
-    One forest is fitted on all rows with the three means set; the label is
+    One forest is fitted on all rows with three finite means; the label is
     not a feature and features are not scaled.
     """
     rows = flatten_window(silver)

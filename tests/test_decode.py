@@ -17,7 +17,7 @@ from linkpulse.schema import WIRE_FIELDS
 from linkpulse.sources.topic import decode_records
 from tests.conftest import _close, _norm
 
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\Z")
 SPECIAL = {"NaN": math.nan, "Infinity": math.inf, "-Infinity": -math.inf}
 
 
@@ -111,6 +111,12 @@ EDGE_CASES = [
     '{"timestamp": "2026-11-02 04:58:07"}',
     '{"timestamp": "2026-11-02"}',
     '{"timestamp": "2026-11-02T04:58:07"}',
+    '{"timestamp": "2026-11-02T10:00:00Z\\n", "latence_ms": 1}',
+    '{"timestamp": "2026-11-02T10:00:00\\n"}',
+    '{"timestamp": "2026-11-02T10:00:00Z", "diag": {"a": {"b": "}"}}}',
+    ' {"timestamp": "2026-11-02T10:00:00Z", "diag": "}"} ',
+    '{"a": 1',
+    '{}',
 ]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import re
@@ -28,8 +29,8 @@ def _windows(spark, triples, seed=7):
 
 def _planted(seed=11):
     rng = random.Random(seed)
-    normal = [(rng.uniform(10, 50), rng.uniform(50, 200), rng.uniform(98, 100)) for _ in range(950)]
-    odd = [(rng.uniform(150, 500), rng.uniform(1, 20), rng.uniform(60, 90)) for _ in range(50)]
+    normal = [(rng.gauss(30, 4), rng.gauss(120, 15), rng.gauss(99, 0.3)) for _ in range(950)]
+    odd = [(rng.gauss(400, 60), rng.gauss(12, 3), rng.gauss(70, 5)) for _ in range(50)]
     return normal + odd
 
 
@@ -65,6 +66,16 @@ def test_null_features_get_no_score(spark):
     assert nulls and nulls[0]["score"] is None and nulls[0]["is_outlier"] is False
 
 
+@pytest.mark.parametrize("odd", [[(math.inf, 1.0, 1.0)], [(math.nan, 1.0, 1.0), (1.0, -math.inf, math.nan), (1.0, 1.0, math.inf)]])
+def test_means_that_are_not_finite_change_no_other_score(spark, odd):
+    triples = _planted()[:200]
+    plain = {r["window_start"]: r["score"] for r in scored_windows(_windows(spark, triples)).collect()}
+    out = outlier_table(scored_windows(_windows(spark, triples + odd))).collect()
+    assert {r["window_start"]: r["score"] for r in out if r["window_start"] in plain} == plain
+    others = [r for r in out if r["window_start"] not in plain]
+    assert len(others) == len(odd) and all(r["score"] is None and r["is_outlier"] is False for r in others)
+
+
 def test_empty_input_rate_is_zero(spark):
     empty = spark.createDataFrame([], SILVER_SCHEMA)
     rate = outlier_rate(outlier_table(scored_windows(empty))).first()
