@@ -1,4 +1,4 @@
-"""Report rounding rules.
+"""Finite numbers, and report rounding rules.
 
 Summary tables round at 2 decimals with halves away from zero; dashboard
 figures round at 1 decimal with halves to even. Both scale in double
@@ -11,6 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def finite(value: Column) -> Column:
+    """``value``, or null if it is NaN or infinite."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def round_half_away(col: Column, digits: int) -> Column:
     """x * 10^digits in double, rounded to an integer with halves away from zero."""
     scale = float(10**digits)

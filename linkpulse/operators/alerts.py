@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkpulse.functions.rounding import finite
+from linkpulse.schema import READING_COLUMNS
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -59,6 +62,52 @@ def threshold_alerts(forecasts: DataFrame, rules: list[AlertRule]) -> DataFrame:
     return out.withColumn("any_alert", reduce(operator.or_, [F.col(c) for c in alerts]))
 
 
+def alert_outcomes(forecasts: DataFrame, readings: DataFrame, rules: list[AlertRule]) -> DataFrame:
+    """Per metric with a rule: what became of its forecast alerts, by the readings that came in later.
+
+    A forecast minute is judged for a metric if the device sent finite values
+    of it within the minute; their mean, beyond a threshold, is a breach.
+    ``n_hits`` were predicted and observed, ``n_false_alarms`` only
+    predicted, ``n_missed`` only observed.
+
+    Forecast minutes needn't start on a full minute, so each is looked up
+    under the one or two clock minutes it lies in. Only readings from the
+    forecast span are joined.
+    """
+    metrics = sorted({rule.metric for rule in rules})
+    start, minute = F.unix_micros("forecast_ts"), 60_000_000
+    asked = forecasts.select("device_id", start.alias("_from"), *[f"{m}_alert" for m in metrics])
+    asked = asked.withColumn("_minute", F.explode(F.array_distinct(F.array(F.floor(F.col("_from") / minute), F.floor((F.col("_from") + minute - 1) / minute)))))
+    first, last = forecasts.agg(F.min(start), F.max(start)).first()
+    at = F.unix_micros("event_time")
+    seen = readings.where(at.between(first or 0, (last or 0) + minute)).select(
+        "device_id", at.alias("_at"), F.floor(at / minute).alias("_minute"), *[finite(F.col(READING_COLUMNS[m])).alias(m) for m in metrics]
+    )
+    both = asked.join(seen, ["device_id", "_minute"]).where((F.col("_at") >= F.col("_from")) & (F.col("_at") < F.col("_from") + minute))
+    alerts = [F.any_value(f"{m}_alert").alias(f"{m}_alert") for m in metrics]
+    observed = both.groupBy("device_id", "_from").agg(*alerts, *[F.avg(m).alias(f"{m}_pred") for m in metrics])
+    judged = F.array(*[
+        F.struct(
+            F.lit(m).alias("metric"),
+            F.col(f"{m}_pred").isNotNull().alias("judged"),
+            F.col(f"{m}_alert").alias("predicted"),
+            reduce(operator.or_, [rule.condition() for rule in rules if rule.metric == m]).alias("observed"),
+        )
+        for m in metrics
+    ])
+    named = forecasts.sparkSession.createDataFrame([(m, False, False, False) for m in metrics], "metric string, judged boolean, predicted boolean, observed boolean")
+    rows = observed.select(F.inline(judged)).unionByName(named)
+    predicted, breached = F.col("judged") & F.col("predicted"), F.col("judged") & F.col("observed")
+    return rows.groupBy("metric").agg(
+        F.count_if("judged").alias("n_judged"),
+        F.count_if(predicted).alias("n_predicted"),
+        F.count_if(breached).alias("n_observed"),
+        F.count_if(predicted & breached).alias("n_hits"),
+        F.count_if(predicted & ~F.col("observed")).alias("n_false_alarms"),
+        F.count_if(breached & ~F.col("predicted")).alias("n_missed"),
+    )
+
+
 def alert_counts(forecasts: DataFrame) -> DataFrame:
     """Per forecast device: its client, alerting minutes and whether any."""
     return (

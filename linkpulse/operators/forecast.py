@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkpulse.functions.rounding import finite
 from linkpulse.functions.timeutil import duration_micros
 from linkpulse.operators.alerts import AlertRule, threshold_alerts
 from linkpulse.schema import FORECAST_COLUMNS, FORECAST_METRICS
@@ -62,11 +63,6 @@ def _x_seconds() -> Column:
     return F.unix_micros(_start()) / F.lit(1e6)
 
 
-def finite(value: Column) -> Column:
-    """``value``, or null if it is NaN or infinite."""
-    return F.when(F.abs(value) < float("inf"), value)
-
-
 def line_stats(silver: DataFrame, metrics: dict[str, str] | None = None, min_points: int = MIN_POINTS) -> DataFrame:
     """One row per eligible device with a least-squares line per metric.
 

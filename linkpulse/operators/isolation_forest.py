@@ -28,7 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -217,6 +217,29 @@ def _to_forest(nodes: pd.DataFrame, trees: int, psi: int, max_depth: int) -> For
     return Forest(feature, threshold, left, right, leaf_value, psi, max_depth)
 
 
+FOREST_SCHEMA = "trees binary, shape array<int>, psi int, max_depth int, cut double"
+_ARRAYS = ["feature", "threshold", "left", "right", "leaf_value"]
+
+
+def save_forest(spark: SparkSession, forest: Forest | None, cut: float | None, path: str) -> None:
+    """Write a fitted forest and the score from which it flags, as a table of one row."""
+    row = (None, None, None, None, cut)
+    if forest is not None:
+        trees = np.stack([getattr(forest, name).astype("<f8") for name in _ARRAYS])
+        row = (trees.tobytes(), list(trees.shape), forest.psi, forest.max_depth, cut)
+    spark.createDataFrame([row], FOREST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_forest(spark: SparkSession, path: str) -> tuple[Forest | None, float | None]:
+    """The forest and cut that :func:`save_forest` wrote."""
+    row = spark.read.schema(FOREST_SCHEMA).parquet(path).first()
+    if row["trees"] is None:
+        return None, row["cut"]
+    feature, threshold, left, right, leaf_value = np.frombuffer(row["trees"], "<f8").reshape(row["shape"])
+    whole = (x.astype(np.int64) for x in (feature, left, right))
+    return Forest(next(whole), threshold.copy(), next(whole), next(whole), leaf_value.copy(), row["psi"], row["max_depth"]), row["cut"]
+
+
 def score_matrix(forest: Forest, x: np.ndarray) -> np.ndarray:
     """Anomaly scores of the rows of ``x`` (n x features), all trees at once."""
     n, n_feat = x.shape

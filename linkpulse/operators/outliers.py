@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.functions.rounding import round_half_even
-from linkpulse.operators.isolation_forest import fit_isolation_forest, flag_outliers, score_outliers
+from linkpulse.operators.isolation_forest import Forest, fit_isolation_forest, flag_outliers, score_outliers
 from linkpulse.operators.ordering import with_position
+from linkpulse.operators.quantiles import exact_quantile_value
 from linkpulse.operators.rollup import flatten_window
 from linkpulse.schema import METRIC_COLUMNS, OUTLIER_COLUMNS
 
@@ -24,6 +25,31 @@ def scored_windows(silver: DataFrame, trees: int = 100, sample: int = 256, seed:
     return score_outliers(rows, forest, METRIC_COLUMNS)
 
 
+def fit_for_live(silver: DataFrame, work: str, contamination: float = 0.05, trees: int = 100, sample: int = 256, seed: int = 42) -> tuple[Forest | None, float | None]:
+    """The forest of :func:`scored_windows` and the score above which it flags a share of ``silver``.
+
+    Scores are written to ``work`` once, for the exact cut. With fewer than
+    two usable rows there is no forest.
+    """
+    rows = flatten_window(silver)
+    forest = fit_isolation_forest(rows, METRIC_COLUMNS, trees, sample, seed, key_cols=rows.columns)
+    if forest is None or forest.psi < 2:
+        return None, None
+    score_outliers(rows, forest, METRIC_COLUMNS).select("score").write.parquet(work)
+    return forest, exact_quantile_value(silver.sparkSession.read.parquet(work), "score", 1.0 - contamination)
+
+
+def flag_live(windows: DataFrame, forest: Forest | None, cut: float | None) -> DataFrame:
+    """Serving-shape windows with ``score`` and ``is_outlier``, by a forest and cut that stay as they are.
+
+    Works on batches and streams alike. Windows with a mean that is null,
+    NaN or infinite have no score and aren't flagged.
+    """
+    scored = score_outliers(flatten_window(windows), forest, METRIC_COLUMNS)
+    above = F.lit(False) if cut is None else F.coalesce(F.col("score") > F.lit(cut), F.lit(False))
+    return scored.withColumn("is_outlier", above)
+
+
 def outlier_table(scored: DataFrame, contamination: float = 0.05, approx_accuracy: int | None = None) -> DataFrame:
     """Flag the most isolated share of scored rows and project the outlier table."""
     return flag_outliers(scored, contamination, approx_accuracy).select(*OUTLIER_COLUMNS)

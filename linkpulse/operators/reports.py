@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkpulse.functions.rounding import round_half_even
+from linkpulse.functions.rounding import finite, round_half_even
 from linkpulse.operators.ordering import with_position
 from linkpulse.operators.quantiles import exact_quantiles
 from linkpulse.operators.rollup import flatten_window
+from linkpulse.schema import FORECAST_METRICS
 
 # Report labels of the overview's client table, by gold column.
 CLIENT_TABLE_LABELS = {
@@ -120,6 +121,25 @@ def metric_series(silver: DataFrame, metric: str = "latency") -> DataFrame:
     return ranged.select("device_id", F.row_number().over(w).cast("int").alias("seq"), "window_start", "value")
 
 
+def chart_series(silver: DataFrame, points: int = 400) -> DataFrame:
+    """Every device's history cut down to at most ``points`` per metric, with all peaks and dips.
+
+    The time from a device's first value to a minute after its last one is cut
+    into ``points / 2`` equal slices. Of each slice the smallest and the largest
+    value stay, each where it first occurs. Values that are null, NaN or
+    infinite don't count.
+    """
+    metrics = F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), finite(F.col(c)).alias("value")) for m, c in FORECAST_METRICS.items()]))
+    rows = silver.where("device_id is not null").select("device_id", F.unix_micros("window.start").alias("_us"), metrics).where("value is not null")
+    key = ["device_id", "metric"]
+    spans = rows.groupBy(*key).agg(F.min("_us").alias("_first"), (F.max("_us") - F.min("_us") + 60_000_000).alias("_span"))
+    slice_ = F.expr(f"(_us - _first) * {points // 2} div _span")
+    low, high = F.min(F.struct("value", "_us")), F.max(F.struct("value", (-F.col("_us")).alias("_back")))
+    ends = rows.join(spans, key).groupBy(*key, slice_.alias("_slice")).agg(low.alias("low"), high.alias("high"))
+    both = F.array_distinct(F.array("low", F.struct(F.col("high.value").alias("value"), (-F.col("high._back")).alias("_us"))))
+    return ends.select(*key, F.inline(both)).select(*key, F.timestamp_micros("_us").alias("window_start"), "value")
+
+
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     """Sorted distinct non-null values of ``key`` (byte order), numbered from 1."""
     keys = df.where(F.col(key).isNotNull()).select(key).distinct()

@@ -8,17 +8,21 @@ the lineage is cut at the write.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse.operators.alerts import AlertRule
+from linkpulse.operators.gold_totals import gold_from_totals
 from linkpulse.operators.health import assert_fresh, health_check
-from linkpulse.operators.outliers import outlier_table, scored_windows
+from linkpulse.operators.isolation_forest import save_forest
+from linkpulse.operators.merge import merge_windows
+from linkpulse.operators.outliers import fit_for_live, outlier_table, scored_windows
 from linkpulse.operators.rollup import client_summary, flatten_window
 from linkpulse.operators.trend_seasonal import model_forecast
 from linkpulse.sources.serving import FolderTarget, JdbcTarget, publish
-from linkpulse.sources.tables import write_snapshot
+from linkpulse.sources.tables import replace_table, write_snapshot
 
 
 def gold_job(spark: SparkSession, silver: DataFrame, path: str, as_of: dt.datetime | str | None = None) -> DataFrame:
@@ -57,6 +61,23 @@ def forecast_job(spark: SparkSession, silver: DataFrame, rules: list[AlertRule],
     return spark.read.parquet(path)
 
 
+def merge_silver(spark: SparkSession, silver: DataFrame, rebuilt: DataFrame, path: str) -> DataFrame:
+    """Replace the Silver table at ``path`` with its windows and the ``rebuilt`` ones merged; ``silver`` may be that table."""
+    replace_table(merge_windows(silver, rebuilt), path)
+    return spark.read.parquet(path)
+
+
+def save_live_model(spark: SparkSession, silver: DataFrame, path: str) -> None:
+    """Fit the isolation forest on Silver and save it with its cut, for ``streaming.start_flagged``."""
+    save_forest(spark, *fit_for_live(silver, f"{path.rstrip('/')}_scores-{uuid.uuid4().hex[:12]}"), path)
+
+
+def update_gold(spark: SparkSession, totals: str, path: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Replace the gold snapshot by the totals that ``operators.gold_totals`` keeps, without reading Silver."""
+    write_snapshot(gold_from_totals(spark, totals, as_of), path)
+    return spark.read.parquet(path)
+
+
 def publish_serving(
     spark: SparkSession,
     silver: DataFrame,

@@ -12,21 +12,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.operators import alerts as al
 from linkpulse.operators import forecast as fc
 from linkpulse.operators import diagnostics, health, outliers, reports, validation
+from linkpulse.operators.gold_totals import add_windows
 from linkpulse.operators.rollup import client_summary, flatten_window, rollup
+from linkpulse.operators.sketches import hourly_sketches, percentiles
 from linkpulse.operators.trend_seasonal import forecast_long, model_backtest, model_forecast
 from linkpulse.plans import jobs
 from linkpulse.schema import SERVING_SILVER_COLUMNS
 from linkpulse.session import run_dir
 from linkpulse.sources.serving import FolderTarget, publish, read_serving
 from linkpulse.sources.tables import Lake, write_snapshot
-from linkpulse.sources.topic import decode_records, read_topic_batch, read_topic_stream
-from linkpulse.streaming import ingest
+from linkpulse.sources.topic import decode_records, read_json_lines_stream, read_topic_batch, read_topic_stream
+from linkpulse.streaming import ingest, live, replay
 
 DEFAULT_SPLIT = "2026-11-02T03:00:00+00:00"
 
@@ -99,6 +101,11 @@ def late_rows_dropped(spark: SparkSession, root: str, split: str = DEFAULT_SPLIT
 # Streams
 
 
+def _stored_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The topic's records with all columns, to be replayed."""
+    return Lake(root).read(spark, "kpi_topic")
+
+
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_topic_stream(spark, "parquet", Lake(root).stream_path("kpi_topic"))
 
@@ -135,6 +142,66 @@ def start_ingest(spark: SparkSession, root: str) -> DataFrame:
     return b.unionByName(s).groupBy("query", "sink").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def ingest_restart(spark: SparkSession, root: str, split: str = DEFAULT_SPLIT) -> DataFrame:
+    """Silver windows of a stream that stopped at broker time ``split`` and resumed."""
+    return replay.restarted_silver(spark, _stored_topic(spark, root), split)
+
+
+def late_window_gaps(spark: SparkSession, root: str, split: str = DEFAULT_SPLIT) -> DataFrame:
+    """Windows of which the restarted Silver stream lost late readings, and how many."""
+    latest, path = Observation(), run_dir(spark, "backfill")
+    # One pass decodes, rolls up and notes the latest event time.
+    readings = _readings(spark, root).observe(latest, F.max(F.unix_micros("event_time")).alias("us"))
+    rollup(readings, "1 minute").write.parquet(path)
+    final = spark.range(1).select(F.timestamp_micros(F.lit(latest.get["us"]) - F.lit(120_000_000)).alias("w2"))
+    return validation.window_gaps(spark.read.parquet(path), ingest_restart(spark, root, split), final)
+
+
+def ingest_json_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every payload landed as a line of JSON-lines files, followed as a stream and decoded."""
+    work = run_dir(spark, "json-landing")
+    sink = ingest.Sink(f"{work}/readings", f"{work}/_checkpoint")
+    replay.land_json_lines(_stored_topic(spark, root), f"{work}/landing")
+    ingest.run_to_end(ingest.start_json_files(read_json_lines_stream(spark, f"{work}/landing"), sink, available_now=True))
+    return spark.read.parquet(sink.path)
+
+
+def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """What hourly ingest runs over the topic read, appended and dropped as late."""
+    work, topic = run_dir(spark, "hourly"), _stored_topic(spark, root)
+    bronze = ingest.Sink(f"{work}/bronze", f"{work}/_checkpoints/bronze")
+    silver = ingest.Sink(f"{work}/silver", f"{work}/_checkpoints/silver")
+    hours = replay.busy_hours(topic)
+    for hour, records in zip(hours, replay.replayed(topic, f"{work}/landing", hours[1:])):
+        live.ingest_run(spark, records, bronze, silver, f"{work}/report", hour)
+    return spark.read.schema(live.REPORT).parquet(f"{work}/report").drop("n_open")
+
+
+def score_live_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Live windows flagged as they close, by the isolation forest fitted on Silver's history."""
+    work = run_dir(spark, "live-outliers")
+    jobs.save_live_model(spark, _silver(spark, root), f"{work}/model")
+    sink = ingest.Sink(f"{work}/windows", f"{work}/_checkpoint")
+    readings = ingest.readings_stream(_topic_stream(spark, root))
+    ingest.run_to_end(live.start_flagged(spark, readings, f"{work}/model", sink, available_now=True))
+    return spark.read.parquet(sink.path)
+
+
+def silent_devices(spark: SparkSession, root: str) -> DataFrame:
+    """One alarm for each time a device sent nothing for more than five minutes."""
+    work = run_dir(spark, "silences")
+    sink = ingest.Sink(f"{work}/alarms", f"{work}/_checkpoint")
+    records = decode_records(_topic_stream(spark, root), keep=["topic_partition", "msg_offset", "broker_ts"])
+    ingest.run_to_end(live.start_silences(records, sink, available_now=True))
+    return spark.read.parquet(sink.path)
+
+
+def merge_silver(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Silver's history merged with the windows rebuilt from the topic; replaces the table."""
+    path = out or run_dir(spark, "silver") + "/kpi_windows"
+    return jobs.merge_silver(spark, _silver(spark, root), rollup(_readings(spark, root), "1 minute"), path)
+
+
 # Lake listing and health
 
 
@@ -208,6 +275,18 @@ def metric_series(spark: SparkSession, root: str, metric: str = "latency", clien
     return reports.metric_series(reports.for_client(_silver(spark, root), client), metric)
 
 
+def chart_series(spark: SparkSession, root: str, points: int = 400) -> DataFrame:
+    """Every device's history cut down to the points a chart can show, peaks and dips kept."""
+    return reports.chart_series(_silver(spark, root), points)
+
+
+def client_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Percentiles of every metric per client and hour, and over all hours from the stored hourly sketches."""
+    path = run_dir(spark, "sketches")
+    write_snapshot(hourly_sketches(_readings(spark, root)), path)
+    return percentiles(spark.read.parquet(path))
+
+
 # Gold and overview
 
 
@@ -237,6 +316,15 @@ def availability_ranking(spark: SparkSession, root: str, client: str | None = No
     return reports.availability_ranking(_gold(spark, root, client))
 
 
+def update_gold(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Gold over the history and the stream's new windows, from stored totals; replaces the snapshot."""
+    work = run_dir(spark, "gold-totals")
+    add_windows(_silver(spark, root), f"{work}/totals", "history")
+    readings = ingest.readings_stream(_topic_stream(spark, root))
+    ingest.run_to_end(live.start_gold_totals(readings, f"{work}/totals", f"{work}/_checkpoint", available_now=True))
+    return jobs.update_gold(spark, f"{work}/totals", out or f"{work}/client_summary", as_of)
+
+
 # Forecasts
 
 
@@ -314,6 +402,11 @@ def model_alert_status(spark: SparkSession, root: str, client: str | None = None
     return al.alert_status(_model(spark, root, client))
 
 
+def alert_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Hits, false alarms and misses of the model forecasts' alerts, by the topic's later readings."""
+    return al.alert_outcomes(forecast_job(spark, root), _readings(spark, root), _rules(spark, root))
+
+
 # Outliers
 
 

@@ -367,6 +367,69 @@ HAVING start_us + 60000000 <= (SELECT max(ev) - 120000000 FROM timed)
 
 # Rows written per serving table; the model forecasts cover the same devices
 # as the straight line, 30 rows each, so both jobs write the same counts.
+# A Silver stream restarted at 03:00 UTC broker time keeps the first run's closed windows (its rows only),
+# then every window that closes between the first run's watermark W1 and the final one W2.
+_RUNS = TIMED_READINGS + """,
+runs AS (SELECT *, broker_ts < TIMESTAMPTZ '2026-11-02 03:00:00+00' AS run1 FROM timed),
+marks AS (SELECT max(ev) FILTER (WHERE run1) - 120000000 AS w1, max(ev) - 120000000 AS w2 FROM runs),
+restarted AS (
+  SELECT """ + WINDOW_AGGS + """
+  FROM runs, marks
+  WHERE (w1 IS NOT NULL AND run1 AND start_us + 60000000 <= w1)
+     OR ((w1 IS NULL OR start_us + 60000000 > w1) AND start_us + 60000000 <= w2)
+  GROUP BY start_us, client_id, device_id),
+backfill AS (
+  SELECT start_us, """ + WINDOW_AGGS + """
+  FROM runs GROUP BY start_us, client_id, device_id)
+"""
+
+INGEST_RESTART = _RUNS + "SELECT * FROM restarted"
+
+LATE_WINDOW_GAPS = _RUNS + """
+SELECT b."window", b.client_id, b.device_id, b.n_samples AS n_backfill,
+       coalesce(r.n_samples, 0) AS n_stream, b.n_samples - coalesce(r.n_samples, 0) AS n_lost
+FROM backfill b LEFT JOIN restarted r
+  ON b."window" = r."window" AND b.client_id IS NOT DISTINCT FROM r.client_id
+ AND b.device_id IS NOT DISTINCT FROM r.device_id
+WHERE b.start_us + 60000000 <= (SELECT w2 FROM marks) AND b.n_samples <> coalesce(r.n_samples, 0)
+"""
+
+MERGE_SILVER = _READINGS + _rollup(60_000_000) + """,
+every AS (SELECT * FROM kpi_windows UNION ALL BY NAME SELECT * FROM windows)
+SELECT * EXCLUDE place FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY "window", client_id, device_id
+    ORDER BY n_samples DESC NULLS LAST, avg_latency DESC NULLS LAST, avg_throughput DESC NULLS LAST,
+             avg_availability DESC NULLS LAST, n_anomalies DESC NULLS LAST) AS place
+  FROM every)
+WHERE place = 1
+"""
+
+SILENT_DEVICES = _READINGS + """,
+sent AS (SELECT *, translate(trim(device_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS device FROM readings),
+following AS (
+  SELECT *, lead(broker_ts, 1, (SELECT max(broker_ts) FROM kpi_topic)) OVER (
+    PARTITION BY device ORDER BY broker_ts, topic_partition, msg_offset) AS next_ts
+  FROM sent WHERE device <> '')
+SELECT device_id, client_id, broker_ts AS last_seen, broker_ts + INTERVAL 5 MINUTE AS alarm_at
+FROM following WHERE next_ts - broker_ts > INTERVAL 5 MINUTE
+"""
+
+CHART_SERIES = """
+WITH long AS (
+  SELECT device_id, m.metric, epoch_us("window"."start") AS us, m.value
+  FROM kpi_windows, unnest([{'metric': 'latency', 'value': avg_latency}, {'metric': 'throughput', 'value': avg_throughput},
+                            {'metric': 'availability', 'value': avg_availability}]) AS t(m)
+  WHERE device_id IS NOT NULL AND isfinite(m.value)),
+cut AS (
+  SELECT *, ((us - min(us) OVER d) * 200) // (max(us) OVER d - min(us) OVER d + 60000000) AS slice
+  FROM long WINDOW d AS (PARTITION BY device_id, metric)),
+ends AS (
+  SELECT *, row_number() OVER (s ORDER BY value, us) AS low, row_number() OVER (s ORDER BY value DESC, us) AS high
+  FROM cut WINDOW s AS (PARTITION BY device_id, metric, slice))
+SELECT DISTINCT device_id, metric, make_timestamp(us) AS window_start, value FROM ends WHERE low = 1 OR high = 1
+"""
+
 PUBLISH_SERVING = _FORECAST_ROWS + """,
 counts AS (
   SELECT 'silver_kpis' AS table_name, (SELECT count(*) FROM kpi_windows) AS rows_written
@@ -451,6 +514,11 @@ FROM flags WHERE alert GROUP BY device_id, client_id, metric
 
 _BY_QUERY = {
     "silver_kpis": SILVER_KPIS,
+    "ingest_restart": INGEST_RESTART,
+    "late_window_gaps": LATE_WINDOW_GAPS,
+    "merge_silver": MERGE_SILVER,
+    "silent_devices": SILENT_DEVICES,
+    "chart_series": CHART_SERIES,
     "client_windows": CLIENT_WINDOWS,
     "client_list": CLIENT_LIST,
     "device_list": DEVICE_LIST,

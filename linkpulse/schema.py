@@ -64,6 +64,13 @@ FORECAST_METRICS = {
     "availability": "avg_availability",
 }
 
+# Forecast metric name -> the column of single readings it averages.
+READING_COLUMNS = {
+    "latency": "latency_ms",
+    "throughput": "throughput_mbps",
+    "availability": "availability_pct",
+}
+
 FORECAST_COLUMNS = [
     "client_id",
     "device_id",

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkpulse.session import run_dir
+
+_log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Scan a table on any Hadoop-compatible URI (local, HDFS, ``s3a://``).
@@ -25,6 +30,20 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     writer.save(path)
 
 
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace the table at ``path`` with ``df``, which may be computed from that very table.
+
+    The rows are first written in full beside the jobs' other working files
+    and copied from there. A run that fails before then leaves the table as
+    it was; one that fails while copying is repeated from the complete copy,
+    whose path the log names.
+    """
+    copy = run_dir(df.sparkSession, "replacement")
+    df.write.format(fmt).save(copy)
+    _log.info("replacing %s with the rows in %s", path, copy)
+    write_snapshot(df.sparkSession.read.format(fmt).load(copy), path, fmt)
+
+
 @dataclass(frozen=True)
 class Lake:
     """A folder of tables, one ``<name>.parquet`` entry per table."""
