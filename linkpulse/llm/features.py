@@ -31,7 +31,8 @@ def words(texts: pa.Array, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray,
 
     Words are runs of letters, digits and characters beyond ASCII. Hashes of
     words come first, then those of each length of prefix; words that aren't
-    longer than a prefix have none.
+    longer than a prefix have none. A word longer than ``AT_ONCE`` is hashed
+    in parts, all of which count.
     """
     data, at = as_bytes(texts)
     word = _WORD[data]
@@ -45,11 +46,14 @@ def words(texts: pa.Array, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray,
     owners, found = np.searchsorted(at, starts, "right") - 1, []
     begin = 0
     while begin < len(starts):
-        # As many words as fit; of a longer one only the first bytes count.
+        # As many words as fit; a longer one is alone.
         low = starts[begin]
         stop = max(begin + 1, int(np.searchsorted(ends, low + AT_ONCE, "right")))
         a, b = starts[begin:stop] - low, np.minimum(ends[begin:stop] - low, AT_ONCE)
         sums = np.append(np.uint64(0), np.cumsum((data[low : low + b[-1]] + np.uint64(1)) * _UP[: b[-1]], dtype=np.uint64))
+        for k, at_ in enumerate(range(low + AT_ONCE, ends[begin], AT_ONCE), 1):
+            part = data[at_ : min(at_ + AT_ONCE, ends[begin])]
+            sums[-1:] += np.sum((part + np.uint64(1)) * _UP[: len(part)], dtype=np.uint64, keepdims=True) * np.array([pow(_STEP, k * AT_ONCE, 1 << 64)], np.uint64)
         for k, size in enumerate((0, *prefixes)):
             long = np.flatnonzero(b - a > size)
             end = a[long] + size if size else b

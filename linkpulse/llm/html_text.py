@@ -48,6 +48,14 @@ _OTHER = (
     r"related|replies|respond|search|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widget)(?:$|[^a-z])"
 )
 OTHER_WORDS = re.compile(rf"(?:^|[^a-z]){_OTHER}")
+#: Names of parts inside the main text that don't belong to it, such as "ad" and "related-posts". Only the whole
+#: name counts there: headings give their own words to what they head, as in "entry-header" or "search-algorithms".
+_INSIDE = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|menus?|nav|navigation|newsletter|pag(?:er|ination)|popup|promo\w*|"
+    r"recommend\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
+)
+_PLAIN = r"(?:area|bar|block|box|buttons?|container|form|icons?|inner|items?|label|links?|list|outer|posts?|section|slot|top|bottom|unit|wrap|wrapper)"
+INSIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLAIN}[-_]+)*{_INSIDE}(?:[-_]+(?:{_INSIDE}|{_PLAIN}|\d+))*(?!\S)")
 #: Names that say which parts an element has or lacks, not which it is: "with-sidebar", "no-right-sidebar".
 HAS_WORDS = re.compile(rf"(?<![a-z])(?:has|no|with|without)[-_]+(?:[a-z0-9]+[-_]+){{0,2}}?{_OTHER}")
 #: Names such as "sidebar-left", which a sidebar may have, or else what holds it and the main text.
@@ -82,6 +90,9 @@ def _cue(tag: str, attributes: str, outer: int) -> int:
         names = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)}
         if "hidden" in names or names.get("aria-hidden") == "true":
             return -2
+        if outer > 0:
+            inside = " ".join(value for name, value in names.items() if name in NAMING and name != "id")
+            return -2 if INSIDE_NAMES.search(inside) else outer
         named = " ".join(value for name, value in names.items() if name in NAMING)
         beside = False
         if OTHER_WORDS.search(named) and tag not in WHOLE_TAGS:
@@ -98,9 +109,14 @@ def _cue(tag: str, attributes: str, outer: int) -> int:
 
 
 def blocks_of(html: str) -> list[Block]:
-    """The text blocks of a page in order, character references decoded and white space made single."""
+    """The text blocks of a page in order, character references decoded and white space made single.
+
+    Text of inline elements that are another part, such as an advert in a
+    sentence or hidden words, is left out of its block.
+    """
     found: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]
+    #: Open elements: name, what they say of their text, number, and where the nearest one is that makes a block.
+    stack: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
     parts: list[str] = []
     linked = links = number = done = 0
 
@@ -109,14 +125,19 @@ def blocks_of(html: str) -> list[Block]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            block = next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in INLINE)
-            found.append(Block(text, max(-1, stack[-1][1]), stack[max(0, block - 1)][2], stack[block][0], min(linked, len(text))))
+            tag, cue, _, block = stack[stack[-1][3]]
+            found.append(Block(text, max(-1, cue), stack[max(0, block - 1)][2], tag, min(linked, len(text))))
         linked = 0
 
+    def take(text: str) -> None:
+        nonlocal linked
+        if stack[-1][1] > -2 or stack[stack[-1][3]][1] == -2:
+            parts.append(text)
+            linked += len(text) * (links > 0)
+
     for match in _TOKEN.finditer(html):
         if match.start() > done:
-            parts.append(html[done : match.start()])
-            linked += (match.start() - done) * (links > 0)
+            take(html[done : match.start()])
         done = match.end()
         tag = (match[3] or "").lower()
         if not tag:
@@ -133,14 +154,14 @@ def blocks_of(html: str) -> list[Block]:
                 del stack[at:]
         elif tag not in VOID:
             if tag not in INLINE:  # a new block ends an open paragraph, and inline elements left open in it
-                at = next((k for k in range(len(stack) - 1, max(0, len(stack) - 20), -1) if stack[k][0] not in INLINE), 0)
+                at = stack[-1][3]
                 if at and stack[at][0] == "p" or stack[at][0] == tag == "li":
                     links -= sum(name == "a" for name, *_ in stack[at:])
                     del stack[at:]
             number += 1
             links += tag == "a"
-            stack.append((tag, _cue(tag, match[4], stack[-1][1]), number))
-    parts.append(html[done:])
+            stack.append((tag, _cue(tag, match[4], stack[-1][1]), number, stack[-1][3] if tag in INLINE else len(stack)))
+    take(html[done:])
     close()
     return found
 

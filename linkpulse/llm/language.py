@@ -28,8 +28,12 @@ Profiles = dict[str, list[int]]
 
 
 def letters(text: Column) -> Column:
-    """``text`` in lower case, each run of other characters than letters as a space, and one at either end."""
-    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+", " ")), F.lit(" ")).cast("binary")
+    """``text`` in lower case, each run of other characters than letters as a space, and one at either end.
+
+    Marks stay with their letters; a text without a letter has none.
+    """
+    text = F.when(text.rlike(r"\p{L}"), F.lower(text))
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}]+", " ")), F.lit(" ")).cast("binary")
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

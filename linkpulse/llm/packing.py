@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.llm.work import written
+from linkpulse.llm.work import unused, written
 from linkpulse.session import ship_package
 
 #: Tokens that one task packs at a time.
@@ -119,11 +119,14 @@ def improve(bins: list[list[int]], lengths: list[int], room: int) -> list[list[i
     return [bins[k] for k in sorted(fill)]
 
 
-def _packer(order: list[str], most: int, level: int, groups: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    """Packs one group; sequences of all groups and levels get different numbers."""
+def _packer(order: list[str], most: int, level: int, groups: int, group: str, done: str) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Packs one group; sequences of all groups and levels get different numbers.
+
+    ``group`` and ``done`` name the columns of a row's group and of whether its sequence stays.
+    """
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop(columns="group").sort_values(order, ignore_index=True)
+        rows = rows.drop(columns=group).sort_values(order, ignore_index=True)
         lengths = rows["length"].tolist()
         bins = improve(best_fit(lengths, most), lengths, most)
         at, offset = np.concatenate(bins), []
@@ -132,9 +135,9 @@ def _packer(order: list[str], most: int, level: int, groups: int) -> Callable[[t
         bin_ = np.repeat(np.arange(len(bins)), list(map(len, bins)))
         fill = np.array([sum(lengths[i] for i in items) for items in bins])
         again = np.argsort(fill, kind="stable")[: -(-len(bins) // AGAIN)]
-        done = (fill == most) | (groups == 1) | ~np.isin(np.arange(len(bins)), again)
+        stays = (fill == most) | (groups == 1) | ~np.isin(np.arange(len(bins)), again)
         numbers = (bin_ * groups + int(key[0])) * 64 + level
-        return rows.iloc[at].assign(sequence_id=numbers, offset=offset, done=done[bin_])
+        return rows.iloc[at].assign(sequence_id=numbers, offset=offset, **{done: stays[bin_]})
 
     return fit
 
@@ -155,17 +158,17 @@ def pack(rows: DataFrame, order: list[str], most: int, tokens_per_group: int = T
     ship_package(spark)
     names = [c for c in rows.columns if c not in ("sequence_id", "offset")]
     left = written(rows.select(*names), "packing")
-    schema = left.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"), F.lit(False).alias("done")).schema
+    group, done = unused(left, "group"), unused(left, "done")
+    schema = left.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"), F.lit(False).alias(done)).schema
     parts, level, groups = [], 0, 1 << 40
     while True:
         groups = max(1, min(groups // 2, round((left.agg(F.sum("length")).first()[0] or 0) / tokens_per_group)))
-
-        group = F.pmod(F.xxhash64(*order, F.lit(level)), F.lit(groups))
-        packed = written(left.withColumn("group", group).groupBy("group").applyInPandas(_packer(order, most, level, groups), schema), "packing")
-        parts.append(packed.where("done").drop("done"))
+        dealt = left.withColumn(group, F.pmod(F.xxhash64(*order, F.lit(level)), F.lit(groups)))
+        packed = written(dealt.groupBy(group).applyInPandas(_packer(order, most, level, groups, group, done), schema), "packing")
+        parts.append(packed.where(F.col(done)).drop(done))
         if groups == 1:
             break
-        left, level = packed.where("not done").select(*names), level + 1
+        left, level = packed.where(~F.col(done)).select(*names), level + 1
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

@@ -107,10 +107,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def scored_for_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with the ``toxicity`` of their text by a model of the labels of the tables' documents."""
+def scored_for_toxicity(spark: SparkSession, docs: DataFrame, folder: str, name: str = "toxicity") -> DataFrame:
+    """``docs`` with the toxicity of their text, as ``name``, by a model of the labels of the tables' documents."""
     model = toxicity.learn(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return docs.withColumn("toxicity", toxicity.toxicity(F.col("text"), model))
+    return docs.withColumn(name, toxicity.toxicity(F.col("text"), model))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

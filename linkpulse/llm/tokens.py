@@ -26,8 +26,9 @@ from linkpulse.session import ship_package
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Split pattern of the word vocabulary, whose white space is dropped.
 WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
-#: Encoded stretches of text that a Python worker remembers before it starts afresh.
-REMEMBERED = 800_000
+#: Encoded stretches of text that a Python worker remembers before it starts afresh, and the most bytes of one;
+#: longer ones hardly come again, and texts without spaces would fill the memory.
+REMEMBERED, MOST_BYTES = 800_000, 64
 
 #: Bytes that surely start a character other than white space.
 _STARTS = np.ones(256, bool)
@@ -69,7 +70,9 @@ class Remembering:
             piece = piece.encode()
             ids = known.get(piece)
             if ids is None:
-                ids = known[piece] = array("I", self.encode(piece)).tobytes()
+                ids = array("I", self.encode(piece)).tobytes()
+                if len(piece) <= MOST_BYTES:
+                    known[piece] = ids
             found.append(ids)
         return b"".join(found)
 
@@ -81,7 +84,9 @@ class Remembering:
         for stretch in distinct:
             ids = known.get(stretch)
             if ids is None:
-                ids = known[stretch] = self._ids(stretch)
+                ids = self._ids(stretch)
+                if len(stretch) <= MOST_BYTES:
+                    known[stretch] = ids
             found.append(ids)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         flat = np.frombuffer(b"".join(found), "<u4")
