@@ -13,13 +13,13 @@ from linkpulse.llm import queries
 from linkpulse.llm.exact_dedup import exact_groups
 from linkpulse.llm.secrets import secrets
 from linkpulse.llm.simhash import near_duplicates
-from linkpulse.llm.work import table, written
+from linkpulse.llm.work import table, unused, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text isn't toxic."""
-    scored = queries.scored_for_toxicity(spark, docs, sf_dir)
-    return scored.where(F.col("toxicity") < queries.TOXIC).select(*docs.columns)
+    score = unused(docs, "toxicity")
+    return queries.scored_for_toxicity(spark, docs, sf_dir, score).where(F.col(score) < queries.TOXIC).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +35,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def take_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents; in their texts the kind of each secret stands in its place."""
-    found = docs.withColumn("redacted", secrets(F.col("text"))["redacted"])
-    found = found.withColumn("text", F.coalesce("redacted", "text"))
-    return found.withColumn("n_chars", F.when(F.col("redacted").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
+    name = unused(docs, "redacted")
+    found = docs.withColumn(name, secrets(F.col("text"))["redacted"])
+    found = found.withColumn("text", F.coalesce(name, "text"))
+    return found.withColumn("n_chars", F.when(F.col(name).isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
