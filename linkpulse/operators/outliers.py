@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.functions.rounding import round_half_even
+from linkpulse.functions.rounding import finite, round_half_even
 from linkpulse.operators.isolation_forest import Forest, fit_isolation_forest, flag_outliers, score_outliers
 from linkpulse.operators.ordering import with_position
-from linkpulse.operators.quantiles import exact_quantile_value
+from linkpulse.operators.quantiles import exact_quantile_value, exact_quantiles
 from linkpulse.operators.rollup import flatten_window
-from linkpulse.schema import METRIC_COLUMNS, OUTLIER_COLUMNS
+from linkpulse.schema import FORECAST_METRICS, METRIC_COLUMNS, OUTLIER_COLUMNS
 
 
 def scored_windows(silver: DataFrame, trees: int = 100, sample: int = 256, seed: int = 42) -> DataFrame:
@@ -60,6 +60,38 @@ def standin_scores(silver: DataFrame) -> DataFrame:
     return flatten_window(silver).withColumn("score", F.col("avg_latency"))
 
 
+def explained(outliers: DataFrame, silver: DataFrame, least: int = 10) -> DataFrame:
+    """Why each flagged window is one: the metric that is farthest from the device's usual values.
+
+    Usual is the median of the device's finite values, and distances are
+    measured in the median distance from it. Devices with fewer than
+    ``least`` values, and windows without a device, go by all of Silver. A
+    value that differs where none ever did is infinitely far off.
+    """
+    metrics = {m: FORECAST_METRICS[m] for m in sorted(FORECAST_METRICS)}
+    rows = silver.select("device_id", *[finite(F.col(c)).alias(m) for m, c in metrics.items()])
+
+    def medians(values: dict[str, Column]) -> dict[str, float]:
+        long = rows.select(F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), v.alias("value")) for m, v in values.items()])))
+        return {r["metric"]: r["quantile"] for r in exact_quantiles(long, "value", [0.5], by=["metric"]).collect()}
+
+    typical = medians({m: F.col(m) for m in metrics})
+    spread = medians({m: F.abs(F.col(m) - F.lit(typical.get(m))) for m in metrics})
+    named = rows.where("device_id is not null")
+    usual = named.groupBy("device_id").agg(*[F.when(F.count(m) >= least, F.median(m)).alias(f"_{m}_typical") for m in metrics])
+    apart = [F.median(F.abs(F.col(m) - F.col(f"_{m}_typical"))).alias(f"_{m}_spread") for m in metrics]
+    usual = usual.join(named.join(usual, "device_id").groupBy("device_id").agg(*apart), "device_id")
+
+    found = []
+    for place, (m, column) in enumerate(metrics.items()):
+        middle, wide = (F.coalesce(f"_{m}_{name}", F.lit(every.get(m))) for name, every in (("typical", typical), ("spread", spread)))
+        off = F.abs(F.col(column) - middle)
+        deviation = F.when(wide > 0, off / wide).when(off == 0, F.lit(0.0)).otherwise(F.lit(float("inf")))
+        found.append(F.struct(deviation.alias("deviation"), F.lit(-place).alias("place"), F.lit(m).alias("cause"), F.col(column).alias("value"), middle.alias("typical")))
+    flagged = outliers.where("is_outlier").join(usual, "device_id", "left").withColumn("_most", F.greatest(*found))
+    return flagged.select("client_id", "device_id", "window_start", "_most.cause", "_most.value", "_most.typical", "_most.deviation")
+
+
 def outlier_rate(outliers: DataFrame) -> DataFrame:
     """One row: flagged rows, all rows and the flagged percentage (0 if none)."""
     return outliers.agg(

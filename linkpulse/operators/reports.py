@@ -197,36 +197,21 @@ def _profile_base(silver: DataFrame, columns: list[str], table_rows: int) -> Dat
     ), long
 
 
-def profile(silver: DataFrame, columns: list[str] | None = None, approx_accuracy: int | None = None) -> DataFrame:
+def profile(silver: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per numeric column: rows, count, mean, sample std, min, quartiles, max.
 
     Quartiles interpolate linearly between neighbouring ranks and are exact,
     computed by ``exact_quantiles`` without gathering a column in one task.
-    With ``approx_accuracy`` they come from ``percentile_approx`` instead
-    (rank error at most n / accuracy) in the same pass as the other figures.
+    ``sketches.profile_of_days`` gives approximate ones from stored summaries.
     """
     columns = columns or PROFILE_COLUMNS
     table_rows = silver.count()
     base, long = _profile_base(silver, columns, table_rows)
-    if approx_accuracy:
-        q = long.groupBy("column_name").agg(
-            F.percentile_approx("value", [0.25, 0.5, 0.75], approx_accuracy).alias("_q")
-        ).select(
-            "column_name",
-            F.col("_q")[0].alias("p25"),
-            F.col("_q")[1].alias("p50"),
-            F.col("_q")[2].alias("p75"),
-        )
-    else:
-        q = (
-            exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column_name"])
-            .groupBy("column_name")
-            .agg(
-                F.max(F.when(F.col("q_index") == 0, F.col("quantile"))).alias("p25"),
-                F.max(F.when(F.col("q_index") == 1, F.col("quantile"))).alias("p50"),
-                F.max(F.when(F.col("q_index") == 2, F.col("quantile"))).alias("p75"),
-            )
-        )
+    q = (
+        exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column_name"])
+        .groupBy("column_name")
+        .agg(*[F.max(F.when(F.col("q_index") == i, F.col("quantile"))).alias(name) for i, name in enumerate(["p25", "p50", "p75"])])
+    )
     return (
         base.join(q, "column_name", "left")
         .orderBy("_ord")

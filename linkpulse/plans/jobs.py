@@ -12,8 +12,10 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkpulse.operators.alerts import AlertRule
+from linkpulse.operators.cleaning import clean_records, marked_records
 from linkpulse.operators.gold_totals import gold_from_totals
 from linkpulse.operators.health import assert_fresh, health_check
 from linkpulse.operators.isolation_forest import save_forest
@@ -21,6 +23,7 @@ from linkpulse.operators.merge import merge_windows
 from linkpulse.operators.outliers import fit_for_live, outlier_table, scored_windows
 from linkpulse.operators.rollup import client_summary, flatten_window
 from linkpulse.operators.trend_seasonal import model_forecast
+from linkpulse.session import run_dir
 from linkpulse.sources.serving import FolderTarget, JdbcTarget, publish
 from linkpulse.sources.tables import replace_table, write_snapshot
 
@@ -67,6 +70,23 @@ def merge_silver(spark: SparkSession, silver: DataFrame, rebuilt: DataFrame, pat
     return spark.read.parquet(path)
 
 
+def clean_readings(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Replace the tables of clean readings, of unusable records with their reason, and of the counts of both, under ``root``.
+
+    The topic is decoded once. ``records`` in the report adds up ``kept``,
+    ``resent`` and ``unusable`` ones.
+    """
+    root, decoded = root.rstrip("/"), run_dir(spark, "decoded")
+    marked_records(records).write.parquet(decoded)
+    rows = spark.read.parquet(decoded)
+    write_snapshot(rows.where("reason is not null").select("topic_partition", "msg_offset", "broker_ts", "payload", "reason"), f"{root}/unusable")
+    replace_table(clean_records(rows.where("reason is null")), f"{root}/readings")
+    clean = spark.read.parquet(f"{root}/readings")
+    counts = rows.agg(F.count("*").alias("records"), F.count("reason").alias("unusable")).crossJoin(clean.agg(F.count("*").alias("kept")))
+    write_snapshot(counts.select("records", "kept", (F.col("records") - F.col("unusable") - F.col("kept")).alias("resent"), "unusable"), f"{root}/report")
+    return clean
+
+
 def save_live_model(spark: SparkSession, silver: DataFrame, path: str) -> None:
     """Fit the isolation forest on Silver and save it with its cut, for ``streaming.start_flagged``."""
     save_forest(spark, *fit_for_live(silver, f"{path.rstrip('/')}_scores-{uuid.uuid4().hex[:12]}"), path)

@@ -20,7 +20,7 @@ from linkpulse.operators import forecast as fc
 from linkpulse.operators import diagnostics, health, outliers, reports, validation
 from linkpulse.operators.gold_totals import add_windows
 from linkpulse.operators.rollup import client_summary, flatten_window, rollup
-from linkpulse.operators.sketches import hourly_sketches, percentiles
+from linkpulse.operators.sketches import hourly_sketches, percentiles, profile_of_days, store_day_profiles
 from linkpulse.operators.trend_seasonal import forecast_long, model_backtest, model_forecast
 from linkpulse.plans import jobs
 from linkpulse.schema import SERVING_SILVER_COLUMNS
@@ -98,6 +98,12 @@ def late_rows_dropped(spark: SparkSession, root: str, split: str = DEFAULT_SPLIT
     return validation.late_rows(readings, split)
 
 
+def clean_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Usable readings once each, with one spelling per device and possible values only; replaces the table."""
+    work = out or run_dir(spark, "clean")
+    return jobs.clean_readings(spark, _records(spark, root), work)
+
+
 # Streams
 
 
@@ -260,9 +266,11 @@ def silver_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.profile(_silver(spark, root))
 
 
-def silver_profile_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
-    """The Silver profile with approximate quartiles."""
-    return reports.profile(_silver(spark, root), approx_accuracy=accuracy)
+def silver_profile_approx(spark: SparkSession, root: str) -> DataFrame:
+    """The Silver profile with approximate quartiles, from stored daily summaries."""
+    path = run_dir(spark, "day-profiles")
+    store_day_profiles(_silver(spark, root), path)
+    return profile_of_days(spark.read.parquet(path))
 
 
 def device_stats(spark: SparkSession, root: str, client: str | None = None) -> DataFrame:
@@ -470,6 +478,11 @@ def outlier_points(spark: SparkSession, root: str, client: str | None = None) ->
     return outliers.outlier_points(_standin(spark, root, client))
 
 
+def explain_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Each flagged window with the metric that sets it apart from its device's usual values."""
+    return outliers.explained(outlier_job(spark, root), _silver(spark, root))
+
+
 # Publishing
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkpulse.functions.ids import same_device
 from linkpulse.functions.timeutil import duration_micros, utc_date
 from linkpulse.operators.gold_totals import add_windows
 from linkpulse.operators.isolation_forest import load_forest
@@ -105,8 +106,7 @@ def silences(records: DataFrame, longest: str = "5 minutes") -> DataFrame:
     passed, once, also for devices that stop for good. ``device_id`` and
     ``client_id`` are spelt as in the last record before the silence.
     """
-    known = F.translate(F.trim("device_id"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    sent = records.withColumn("_device", known).where("_device != ''").withWatermark("broker_ts", "0 seconds")
+    sent = records.withColumn("_device", same_device(F.col("device_id"))).where("_device != ''").withWatermark("broker_ts", "0 seconds")
     gap = duration_micros(longest)
     sessions = sent.groupBy("_device", F.session_window("broker_ts", f"{gap + 1} microseconds")).agg(
         F.max(F.struct("broker_ts", "topic_partition", "msg_offset", "device_id", "client_id")).alias("last")
