@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from linkpulse.plans import queries
@@ -23,9 +25,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 def test_payload_is_parsed_once(spark, sf001):
     plan = _plan(queries.topic_client_summary(spark, sf001))
-    # Once for its fields, and twice in the check that it is a single JSON object.
-    assert plan.count("from_json(StructField(timestamp") == 1
-    assert plan.count("from_json") == 3
+    # A closer look follows only under a condition.
+    always = re.sub(r"CASE WHEN (?:(?!CASE WHEN).)*?THEN struct\(r, from_json.*?END AS _other", "", plan)
+    assert always != plan and always.count("from_json") == 1
     assert "ReadSchema: struct<value:binary>" in plan
 
 
