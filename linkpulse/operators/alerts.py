@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.functions.rounding import finite
-from linkpulse.schema import READING_COLUMNS
+from linkpulse.schema import METRIC_COLUMNS, READING_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,17 @@ def rules_from_table(rules: DataFrame) -> list[AlertRule]:
     return [AlertRule(r["metric"], r["threshold"], r["direction"], r["source_column"]) for r in rows.collect()]
 
 
+def watched_values(silver: DataFrame, rules: DataFrame) -> DataFrame:
+    """Silver in long form, ``device_id, start, source_column, value``, for the columns that ``rules`` watch.
+
+    Rows without a device are left out, and so are rules on columns that Silver doesn't have.
+    """
+    named = rules.where(F.col("source_column").isin(silver.columns)).select("source_column").distinct()
+    columns = sorted(row[0] for row in named.collect()) or METRIC_COLUMNS
+    watched = F.inline(F.array(*(F.struct(F.lit(c).alias("source_column"), F.col(c).cast("double").alias("value")) for c in columns)))
+    return silver.where("device_id IS NOT NULL").select("device_id", F.col("window.start").alias("start"), watched)
+
+
 def threshold_alerts(forecasts: DataFrame, rules: list[AlertRule]) -> DataFrame:
     """Add ``<metric>_alert``, whether any rule of the metric alerts, and ``any_alert``, their OR."""
     by_metric: dict[str, list[Column]] = {}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.functions.timeutil import duration_micros, utc_date
-from linkpulse.operators.alerts import AlertRule
+from linkpulse.operators.alerts import AlertRule, watched_values
 from linkpulse.operators.forecast import HORIZON, linear_forecast
 from linkpulse.operators.quantiles import exact_quantiles
 from linkpulse.schema import FORECAST_METRICS
@@ -248,10 +248,7 @@ def threshold_incidents(silver: DataFrame, rules: DataFrame) -> DataFrame:
     minute the worst counts. Rows without a device are left out. An incident
     is open if the device hasn't reported the metric since.
     """
-    columns = [r[0] for r in rules.select("source_column").distinct().collect() if r[0] in silver.columns]
-    watched = F.inline(F.array(*(F.struct(F.lit(c).alias("source_column"), F.col(c).cast("double").alias("value")) for c in columns)))
-    values = silver.where("device_id IS NOT NULL").select("device_id", F.col("window.start").alias("minute"), watched)
-    values = values.where("value IS NOT NULL AND NOT isnan(value)")
+    values = watched_values(silver, rules).withColumnRenamed("start", "minute").where("value IS NOT NULL AND NOT isnan(value)")
     minutes = values.groupBy("device_id", "source_column", "minute").agg(F.max("value").alias("high"), F.min("value").alias("low"))
     above = F.col("direction") == "above"
     minutes = minutes.join(rules, "source_column").withColumn("worst", F.when(above, F.col("high")).otherwise(F.col("low")))

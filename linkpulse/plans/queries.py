@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from linkpulse.operators import alerts as al
 from linkpulse.operators import forecast as fc
 from linkpulse.operators import diagnostics, health, outliers, reports, validation
+from linkpulse.operators.drift import drift
 from linkpulse.operators.gold_totals import add_windows
+from linkpulse.operators.maintenance import maintenance_plan as plan_maintenance
 from linkpulse.operators.rollup import client_summary, flatten_window, rollup
 from linkpulse.operators.sketches import hourly_sketches, percentiles, profile_of_days, store_day_profiles
 from linkpulse.operators.trend_seasonal import forecast_long, model_backtest, model_forecast
@@ -483,6 +485,11 @@ def explain_outliers(spark: SparkSession, root: str) -> DataFrame:
     return outliers.explained(outlier_job(spark, root), _silver(spark, root))
 
 
+def live_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the live windows' metrics have moved from Silver's history, overall and per device."""
+    return drift(_silver(spark, root), ingest_silver(spark, root))
+
+
 # Publishing
 
 
@@ -580,3 +587,8 @@ def device_health_score(spark: SparkSession, root: str) -> DataFrame:
 def threshold_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Per device and metric: runs of minutes beyond the alert threshold."""
     return diagnostics.threshold_incidents(_silver(spark, root), Lake(root).read(spark, "alert_rules"))
+
+
+def maintenance_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and metric: the long-run trend and the days until it reaches the alert threshold."""
+    return plan_maintenance(_silver(spark, root), Lake(root).read(spark, "alert_rules"))

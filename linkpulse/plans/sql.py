@@ -511,8 +511,49 @@ SELECT device_id, client_id, metric, min(forecast_ts) AS first_alert_ts, count(*
 FROM flags WHERE alert GROUP BY device_id, client_id, metric
 """
 
+MAINTENANCE_PLAN = """
+WITH watched AS (
+  SELECT device_id, epoch_us("window"."start") // 3600000000 AS h,
+         unnest([{'c': 'avg_latency', 'v': avg_latency}, {'c': 'avg_throughput', 'v': avg_throughput},
+                 {'c': 'avg_availability', 'v': avg_availability}], recursive := true)
+  FROM kpi_windows WHERE device_id IS NOT NULL AND "window"."start" IS NOT NULL),
+levels AS (SELECT device_id, c, h, median(v) AS level FROM watched WHERE isfinite(v) GROUP BY device_id, c, h),
+changes AS (
+  SELECT device_id, c, median((b.level - a.level) / ((b.h - a.h) // 24)) AS change_per_day
+  FROM levels a JOIN levels b USING (device_id, c) WHERE b.h > a.h AND (b.h - a.h) % 24 = 0 GROUP BY device_id, c),
+latest AS (
+  SELECT device_id, c, median(level) AS level
+  FROM (SELECT *, max(h) OVER (PARTITION BY device_id, c) AS last FROM levels) WHERE h > last - 24 GROUP BY device_id, c)
+SELECT device_id, metric, level, change_per_day,
+       CASE WHEN (direction = 'above' AND level > threshold) OR (direction = 'below' AND level < threshold) THEN 0
+            WHEN (direction = 'above' AND change_per_day > 0) OR (direction = 'below' AND change_per_day < 0)
+            THEN abs(threshold - level) / abs(change_per_day) END AS days_left
+FROM changes JOIN latest USING (device_id, c) JOIN alert_rules ON source_column = c
+"""
+
+LIVE_DRIFT = f"""
+WITH live AS ({INGEST_SILVER}),
+sides AS (SELECT 1 AS old, device_id, avg_latency, avg_throughput, avg_availability FROM kpi_windows
+          UNION ALL SELECT 0, device_id, avg_latency, avg_throughput, avg_availability FROM live),
+long AS (
+  SELECT old, device_id, unnest([{{'metric': 'latency', 'v': avg_latency}}, {{'metric': 'throughput', 'v': avg_throughput}},
+                                 {{'metric': 'availability', 'v': avg_availability}}], recursive := true) FROM sides),
+series AS (
+  SELECT old, NULL AS device_id, metric, v FROM long WHERE isfinite(v)
+  UNION ALL SELECT old, device_id, metric, v FROM long WHERE isfinite(v) AND device_id IS NOT NULL),
+shares AS (
+  SELECT device_id, metric, sum(old) OVER every AS n_history, sum(1 - old) OVER every AS n_live,
+         sum(old) OVER upto AS old_upto, sum(1 - old) OVER upto AS new_upto
+  FROM series WINDOW every AS (PARTITION BY device_id, metric), upto AS (PARTITION BY device_id, metric ORDER BY v))
+SELECT device_id, metric, CAST(n_history AS BIGINT) AS n_history, CAST(n_live AS BIGINT) AS n_live,
+       max(abs(old_upto / n_history - new_upto / n_live)) AS distance
+FROM shares WHERE n_history > 0 AND n_live > 0 GROUP BY device_id, metric, n_history, n_live
+"""
+
 
 _BY_QUERY = {
+    "maintenance_plan": MAINTENANCE_PLAN,
+    "live_drift": LIVE_DRIFT,
     "silver_kpis": SILVER_KPIS,
     "ingest_restart": INGEST_RESTART,
     "late_window_gaps": LATE_WINDOW_GAPS,
