@@ -17,10 +17,15 @@ problem is ridge regression plus an L1 penalty on the changepoint deltas,
 which is majorised by a quadratic and solved exactly; the noise variance is
 then updated in closed form, with a floor. Only point forecasts are made.
 
-Spark runs one ``applyInPandas`` call per device: the device's rows are
-shuffled to one task, its three metrics are fitted there with NumPy and 30
-rows per metric (or 30 aligned rows with the device's owner) come back. A device's history is bounded by the time span
-kept in Silver, not by the number of devices.
+A fit needs no more of a history than sums of products, and sums of parts of a
+history add up. So no task holds a device's whole history:
+
+1. counts and extremes per device, metric and day, added up before the shuffle;
+   from the counts follows which value of which part each changepoint lies at;
+2. sums of products for each part of 30 days, cut at the changepoints. They
+   leave the changepoints' own columns out: behind its changepoint such a column
+   is the time less a constant, so its sums follow from those of the time;
+3. one small system of equations per device and metric.
 """
 
 from __future__ import annotations
@@ -29,11 +34,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.operators.alerts import AlertRule, threshold_alerts
 from linkpulse.operators.forecast import HORIZON, MIN_POINTS, STEP
+from linkpulse.functions.rounding import finite
 from linkpulse.functions.timeutil import duration_micros
 from linkpulse.schema import FORECAST_COLUMNS, FORECAST_METRICS
 from linkpulse.session import ship_package
@@ -46,10 +52,18 @@ CHANGEPOINT_PRIOR = 0.05
 SEASONALITY_PRIOR = 10.0
 TREND_PRIOR_SD = 5.0
 SIGMA_PRIOR_SD = 0.5
+#: Least noise variance on the scaled values. Below it, rounding decides where a curve through few points goes.
+LEAST_VARIANCE = 1e-6
 # (name, period in days, Fourier order, history span in days that enables it)
 SEASONALITIES = [("yearly", 365.25, 10, 730.0), ("weekly", 7.0, 3, 14.0), ("daily", 1.0, 4, 2.0)]
 
-LONG_SCHEMA = "device_id string, metric string, forecast_ts_us long, pred double"
+#: Days of one device that meet in one task.
+PART_DAYS = 30
+
+_FACTS = "device_id string, metric string, last_us long, n long, start double, span double, scale double, gap double, constant double"
+_PLAN_SCHEMA = f"{_FACTS}, part long, passed int, cuts array<long>"
+_SUMS_SCHEMA = f"{_FACTS}, client_id string, part long, passed int, knot double, first double, last double, sums array<double>"
+_FIT_SCHEMA = f"{_FACTS}, client_id string, knots array<double>, theta array<double>"
 
 
 def _fourier(t_days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -60,14 +74,18 @@ def _fourier(t_days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.column_stack(cols)
 
 
-def _changepoints(t: np.ndarray) -> np.ndarray:
-    n = len(t)
+def _changepoint_ranks(n: int) -> np.ndarray:
+    """Positions of the changepoints among ``n`` values in time order."""
     hist = int(np.floor(n * CHANGEPOINT_RANGE))
     count = min(N_CHANGEPOINTS, hist - 1)
     if count <= 0:
-        return np.empty(0)
-    idx = np.linspace(0, hist - 1, count + 1).round().astype(int)
-    return t[idx][1:]
+        return np.empty(0, dtype=int)
+    return np.linspace(0, hist - 1, count + 1).round().astype(int)[1:]
+
+
+def _seasons(span: float, gap: float) -> list[tuple[float, int]]:
+    """Period and order of each seasonality, for a history's span and smallest gap in seconds."""
+    return [(period, order) for _, period, order, days in SEASONALITIES if span >= days * DAY and gap < period * DAY]
 
 
 def _design(t: np.ndarray, secs: np.ndarray, cps: np.ndarray, seasons: list[tuple[float, int]]) -> np.ndarray:
@@ -122,48 +140,40 @@ def neg_log_posterior(theta: np.ndarray, sigma2: float, x: np.ndarray, ys: np.nd
     )
 
 
-def fit_series(secs: np.ndarray, y: np.ndarray, iters: int = 200) -> SeriesFit | float:
-    """MAP fit of one series (times in epoch seconds, at least two values).
+def _sums(t: np.ndarray, secs: np.ndarray, ys: np.ndarray, cuts: np.ndarray, seasons: list[tuple[float, int]]) -> list[np.ndarray]:
+    """Sums of products of time, one, seasonal terms and value, for each stretch between ``cuts``."""
+    rows = np.column_stack([_design(t, secs, np.empty(0), seasons), ys])
+    return [stretch.T @ stretch for stretch in np.split(rows, cuts)]
 
-    Returns the fit, or a plain number when the series needs no model: a
-    constant series forecasts that constant, a series observed at one time
-    only forecasts its mean.
-    """
-    order = np.lexsort((y, secs))
-    secs, y = secs[order].astype(float), y[order].astype(float)
-    if np.all(y == y[0]):
-        return float(y[0])
-    start, span = secs[0], secs[-1] - secs[0]
-    if span <= 0:
-        return float(y.mean())
-    scale = float(np.max(np.abs(y))) or 1.0
-    t = (secs - start) / span
-    ys = y / scale
-    cps = _changepoints(t)
-    diffs = np.diff(secs)
-    min_gap = diffs[diffs > 0].min() if np.any(diffs > 0) else np.inf
-    seasons = [
-        (period, fourier_order)
-        for _, period, fourier_order, needs_days in SEASONALITIES
-        if span >= needs_days * DAY and min_gap < period * DAY
-    ]
-    X = _design(t, secs, cps, seasons)
-    n, p = X.shape
-    n_cp = len(cps)
-    xtx = X.T @ X
-    xty = X.T @ ys
-    yty = float(ys @ ys)
+
+def _with_changepoints(sums: list[tuple[int, np.ndarray]], knots: np.ndarray) -> np.ndarray:
+    """Sums of products of all columns and the value, from those of stretches behind so many changepoints."""
+    n_cp, width = len(knots), len(sums[0][1])
+    total = np.zeros((width + n_cp, width + n_cp))
+    for passed, products in sums:
+        lift = np.zeros((width + n_cp, width))
+        lift[0, 0] = lift[1, 1] = 1.0
+        lift[2 : 2 + passed, 0] = 1.0
+        lift[2 : 2 + passed, 1] = -knots[:passed]
+        lift[2 + n_cp :, 2:] = np.eye(width - 2)
+        total += lift @ products @ lift.T
+    return total
+
+
+def _maximise(total: np.ndarray, n: int, n_cp: int, first: float, last: float, iters: int) -> tuple[np.ndarray, float]:
+    """Parameters and noise variance at the posterior's maximum, from the sums of products."""
+    xtx, xty, yty = total[:-1, :-1], total[:-1, -1], total[-1, -1]
+    p = len(xty)
     base_prec = np.full(p, 1.0 / SEASONALITY_PRIOR**2)
     base_prec[0] = base_prec[1] = 1.0 / TREND_PRIOR_SD**2
     l1 = 1.0 / CHANGEPOINT_PRIOR
     # Start from the line through the first and last points.
     theta = np.zeros(p)
-    theta[0] = ys[-1] - ys[0]
-    theta[1] = ys[0]
+    theta[0] = last - first
+    theta[1] = first
     # Deltas start at the prior scale so the L1 majoriser does not pin them at 0.
     theta[2 : 2 + n_cp] = CHANGEPOINT_PRIOR
-    resid = ys - X @ theta
-    sigma2 = max(float(resid @ resid) / n, 1e-6)
+    sigma2 = max((yty - 2.0 * theta @ xty + theta @ xtx @ theta) / n, LEAST_VARIANCE)
     eps = 1e-10
     # d/dsigma of rss/(2 s^2) + n log s + s^2/(2 * 0.5^2) = 0 is a quadratic in s^2.
     k = 1.0 / (2.0 * SIGMA_PRIOR_SD**2)
@@ -173,12 +183,36 @@ def fit_series(secs: np.ndarray, y: np.ndarray, iters: int = 200) -> SeriesFit |
             prec[2 : 2 + n_cp] = l1 / np.maximum(np.abs(theta[2 : 2 + n_cp]), eps)
         new = np.linalg.solve(xtx / sigma2 + np.diag(prec), xty / sigma2)
         rss = max(yty - 2.0 * new @ xty + new @ xtx @ new, 0.0)
-        sigma2 = max((-n + np.sqrt(n * n + 8.0 * k * rss)) / (4.0 * k), 1e-12)
+        sigma2 = max((-n + np.sqrt(n * n + 8.0 * k * rss)) / (4.0 * k), LEAST_VARIANCE)
         done = np.max(np.abs(new - theta)) < 1e-9 * (1.0 + np.max(np.abs(theta)))
         theta = new
         if done:
             break
-    return SeriesFit(theta, sigma2, start, span, scale, cps, seasons)
+    return theta, sigma2
+
+
+def fit_series(secs: np.ndarray, y: np.ndarray, iters: int = 200) -> SeriesFit | float:
+    """MAP fit of one series (times in epoch seconds, at least two values).
+
+    Returns the fit, or a plain number when the series needs no model: a
+    constant series forecasts that constant, a series observed at one time
+    only forecasts its mean.
+    """
+    order = np.lexsort((y, secs))
+    secs, y = secs[order].astype(float), y[order].astype(float)
+    if np.all(y == y[0]):
+        return float(y[0])
+    start, span = secs[0], secs[-1] - secs[0]
+    if span <= 0:
+        return float(y.mean())
+    scale = float(np.max(np.abs(y)))
+    gaps = np.diff(secs)
+    seasons = _seasons(span, gaps[gaps > 0].min())
+    t, ys = (secs - start) / span, y / scale
+    ranks = _changepoint_ranks(len(t))
+    total = _with_changepoints(list(enumerate(_sums(t, secs, ys, ranks, seasons))), t[ranks])
+    theta, sigma2 = _maximise(total, len(t), len(ranks), ys[0], ys[-1], iters)
+    return SeriesFit(theta, sigma2, start, span, scale, t[ranks], seasons)
 
 
 def fit_predict(secs: np.ndarray, y: np.ndarray, future_secs: np.ndarray, iters: int = 200) -> np.ndarray:
@@ -189,40 +223,142 @@ def fit_predict(secs: np.ndarray, y: np.ndarray, future_secs: np.ndarray, iters:
     return fit.predict(np.asarray(future_secs, dtype=float))
 
 
-def _empty_long() -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "device_id": pd.Series([], dtype=object),
-            "metric": pd.Series([], dtype=object),
-            "forecast_ts_us": pd.Series([], dtype="int64"),
-            "pred": pd.Series([], dtype="float64"),
-        }
+def _rows(silver: DataFrame, metrics: dict[str, str]) -> DataFrame:
+    """The columns that the model reads; values that aren't finite are null."""
+    values = [finite(F.col(column).cast("double")).alias(metric) for metric, column in metrics.items()]
+    rows = silver.where(F.col("device_id").isNotNull()).select("device_id", "client_id", F.unix_micros("window.start").alias("us"), *values)
+    return rows.withColumn("part", F.floor(F.col("us") / F.lit(PART_DAYS * DAY * 1e6)))
+
+
+def _long(rows: DataFrame, metrics: dict[str, str]) -> DataFrame:
+    values = F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics]))
+    return rows.select("device_id", "part", "us", values)
+
+
+def _days(rows: DataFrame, metrics: dict[str, str]) -> DataFrame:
+    """Counts and extremes per device, metric and day."""
+    timed = F.when(F.col("value").isNotNull(), F.col("us"))
+    return (
+        _long(rows, metrics)
+        .groupBy("device_id", "metric", "part", F.floor(F.col("us") / F.lit(DAY * 1e6)).alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.max("us").alias("last_us"),
+            F.count("value").alias("n"),
+            (F.min(timed) / 1e6).alias("start"),
+            (F.max(timed) / 1e6).alias("end"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.sum("value").alias("total"),
+        )
     )
 
 
-def _fit_device(metrics: dict[str, str], periods: int, step_us: int, min_points: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) < min_points:
-            return _empty_long()
-        device = pdf["device_id"].iloc[0]
-        start_us = pdf["_start_us"].to_numpy(dtype=np.int64)
-        last = int(start_us.max())
-        future_us = last + step_us * np.arange(1, periods + 1, dtype=np.int64)
-        future_secs = future_us / 1e6
+def _planner(min_points: int):
+    columns = [c.split()[0] for c in _PLAN_SCHEMA.split(", ")]
+
+    def plan(days: pd.DataFrame) -> pd.DataFrame:
+        """One row per part of a series: facts on the whole, and where in the part changepoints lie."""
+        days = days.sort_values("day")
+        seen = days[days["n"] > 0]
+        n = int(seen["n"].sum())
+        if n < 2 or days["n_rows"].sum() < min_points:
+            return pd.DataFrame(columns=columns)
+        start, end = seen["start"].to_numpy(), seen["end"].to_numpy()
+        # Two times in one day are less than a day apart, which is all that a seasonality asks.
+        gaps = np.concatenate([end - start, start[1:] - end[:-1]])
+        low, high, span = seen["low"].min(), seen["high"].max(), end[-1] - start[0]
+        constant = low if low == high else seen["total"].sum() / n if span <= 0 else None
+        parts = days.groupby("part")["n"].sum()
+        behind = parts.cumsum().to_numpy()
+        ranks = _changepoint_ranks(n)
+        holder = np.searchsorted(behind, ranks, side="right")
+        out = pd.DataFrame({"part": parts.index, "passed": np.searchsorted(holder, np.arange(len(parts)))})
+        out["cuts"] = [ranks[holder == i] - (behind[i] - parts.iloc[i]) for i in range(len(parts))]
+        out = out.assign(device_id=days["device_id"].iloc[0], metric=days["metric"].iloc[0], last_us=days["last_us"].max(), n=n)
+        out = out.assign(start=start[0], span=span, scale=max(abs(low), abs(high)), gap=min(gaps[gaps > 0], default=np.inf))
+        return out.assign(constant=pd.Series([constant] * len(out), dtype=float))[columns]
+
+    return plan
+
+
+def _owner(pdf: pd.DataFrame):
+    """Client on the earliest row; ties to the smallest id, nulls last."""
+    first = pdf[pdf["us"] == pdf["us"].min()]["client_id"]
+    named = sorted(c.encode("utf-8") for c in first if c is not None and c == c)
+    return named[0].decode("utf-8") if named else None
+
+
+def _part_sums(rows: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
+    """Sums of products for one part of a device's history, a row per metric and stretch."""
+    columns = [c.split()[0] for c in _SUMS_SCHEMA.split(", ")]
+    out = []
+    if len(plan):
+        owner = _owner(rows)
+    for series in plan.to_dict("records"):
+        series |= {"client_id": owner, "knot": None, "first": None, "last": None, "sums": []}
+        values = rows[["us", series["metric"]]].dropna().sort_values(["us", series["metric"]]).to_numpy(dtype=float)
+        if not np.isnan(series["constant"]) or not len(values):
+            out.append(series)
+            continue
+        secs, ys = values[:, 0] / 1e6, values[:, 1] / series["scale"]
+        t = (secs - series["start"]) / series["span"]
+        cuts = np.asarray(series["cuts"], dtype=int)
+        sums = _sums(t, secs, ys, cuts, _seasons(series["span"], series["gap"]))
+        for i, (knot, products) in enumerate(zip([None, *t[cuts]], sums)):
+            more = {"passed": series["passed"] + i, "knot": knot, "first": ys[0], "last": ys[-1], "sums": products.ravel()}
+            out.append(series | more)
+    return pd.DataFrame(out, columns=columns)
+
+
+def _fit_sums(sums: pd.DataFrame) -> pd.DataFrame:
+    """The fit of one series from the sums of its parts."""
+    sums = sums.sort_values(["part", "passed"])
+    fit = sums.iloc[[0]].assign(knots=[np.empty(0)], theta=[np.empty(0)])
+    if np.isnan(fit["constant"].iloc[0]):
+        sums = sums[sums["first"].notna()]
+        knots = sums["knot"].dropna().to_numpy()
+        width = int(np.sqrt(len(sums["sums"].iloc[0])))
+        total = _with_changepoints([(p, s.reshape(width, width)) for p, s in zip(sums["passed"], sums["sums"])], knots)
+        theta, _ = _maximise(total, int(fit["n"].iloc[0]), len(knots), sums["first"].iloc[0], sums["last"].iloc[-1], 200)
+        fit = fit.assign(knots=[knots], theta=[theta])
+    return fit[[c.split()[0] for c in _FIT_SCHEMA.split(", ")]]
+
+
+def series_fits(rows: DataFrame, metrics: dict[str, str], min_points: int = 0) -> DataFrame:
+    """One fit per device and metric with at least two finite values, and the device's first client and last start."""
+    ship_package(rows.sparkSession)
+    plan = _days(rows, metrics).groupBy("device_id", "metric").applyInPandas(_planner(min_points), _PLAN_SCHEMA)
+    by = ["device_id", "part"]
+    sums = rows.groupBy(*by).cogroup(plan.groupBy(*by)).applyInPandas(_part_sums, _SUMS_SCHEMA)
+    # A fit costs far more than its few bytes suggest: with a stated number, small partitions aren't merged into one.
+    spread = sums.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "device_id", "metric")
+    return spread.groupBy("device_id", "metric").applyInPandas(_fit_sums, _FIT_SCHEMA)
+
+
+def _predicted(us: Column) -> Column:
+    """Values that the fit in this row gives for an array of times."""
+
+    @F.pandas_udf("array<double>")
+    def predict(fits: pd.DataFrame, times: pd.Series) -> pd.Series:
         out = []
-        for metric, column in metrics.items():
-            values = pdf[column].to_numpy(dtype=float)
-            ok = ~np.isnan(values) if values.dtype.kind == "f" else np.ones(len(values), bool)
-            ok &= pdf[column].notna().to_numpy()
-            if ok.sum() < 2:
+        for fit, at in zip(fits.to_dict("records"), times):
+            if not np.isnan(fit["constant"]):
+                out.append(np.full(len(at), fit["constant"]))
                 continue
-            pred = fit_predict(start_us[ok] / 1e6, values[ok], future_secs)
-            out.append(pd.DataFrame({"device_id": device, "metric": metric, "forecast_ts_us": future_us, "pred": pred}))
-        if not out:
-            return _empty_long()
-        return pd.concat(out, ignore_index=True)
+            seasons = _seasons(fit["span"], fit["gap"])
+            model = SeriesFit(fit["theta"], np.nan, fit["start"], fit["span"], fit["scale"], fit["knots"], seasons)
+            out.append(model.predict(at / 1e6))
+        return pd.Series(out)
 
-    return fit
+    return predict(F.struct("constant", "start", "span", "scale", "gap", "knots", "theta"), us)
+
+
+def _forecasts(silver: DataFrame, periods: int, step_us: int, metrics: dict[str, str], min_points: int) -> DataFrame:
+    """Per device and metric, the predictions for the minutes after the device's last window."""
+    future = F.transform(F.sequence(F.lit(1), F.lit(periods)), lambda k: F.col("last_us") + k * F.lit(step_us))
+    fits = series_fits(_rows(silver, metrics), metrics, min_points)
+    return fits.select("device_id", "client_id", "last_us", "metric", _predicted(future).alias("preds"))
 
 
 def forecast_long(
@@ -235,44 +371,13 @@ def forecast_long(
     """Model forecasts in long form: ``device_id, metric, forecast_ts, pred``.
 
     Eligible devices have at least ``min_points`` rows; a metric needs at
-    least two non-null values. Only the columns the model uses are shuffled.
+    least two finite values, and others don't count.
     """
-    metrics = metrics or FORECAST_METRICS
-    ship_package(silver.sparkSession)
-    rows = silver.where(F.col("device_id").isNotNull()).select(
-        "device_id", F.unix_micros(F.col("window.start")).alias("_start_us"), *metrics.values()
-    )
-    fitted = rows.groupBy("device_id").applyInPandas(
-        _fit_device(metrics, periods, duration_micros(step), min_points), LONG_SCHEMA
-    )
-    return fitted.select("device_id", "metric", F.timestamp_micros("forecast_ts_us").alias("forecast_ts"), "pred")
-
-
-def _owner(pdf: pd.DataFrame):
-    """Client on the earliest row; ties to the smallest id, nulls last."""
-    first = pdf[pdf["_start_us"] == pdf["_start_us"].min()]["client_id"]
-    named = sorted(c.encode("utf-8") for c in first if c is not None and c == c)
-    return named[0].decode("utf-8") if named else None
-
-
-def _fit_device_wide(metrics: dict[str, str], periods: int, step_us: int, min_points: int):
-    fit_long = _fit_device(metrics, periods, step_us, min_points)
-    columns = ["client_id", "device_id", "forecast_ts_us"] + [f"{m}_pred" for m in metrics]
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        long = fit_long(pdf)
-        if long.empty or long["metric"].nunique() < len(metrics):
-            return pd.DataFrame({c: pd.Series([], dtype=object if c.endswith("_id") else "float64") for c in columns}).astype(
-                {"forecast_ts_us": "int64"}
-            )
-        wide = long.pivot(index="forecast_ts_us", columns="metric", values="pred").reset_index()
-        wide.columns.name = None
-        wide = wide.rename(columns={m: f"{m}_pred" for m in metrics})
-        wide.insert(0, "device_id", pdf["device_id"].iloc[0])
-        wide.insert(0, "client_id", _owner(pdf))
-        return wide[columns]
-
-    return fit
+    step_us = duration_micros(step)
+    found = _forecasts(silver, periods, step_us, metrics or FORECAST_METRICS, min_points)
+    rows = found.select("device_id", "metric", "last_us", F.posexplode("preds").alias("k", "pred"))
+    at = F.timestamp_micros(F.col("last_us") + (F.col("k") + 1) * F.lit(step_us))
+    return rows.select("device_id", "metric", at.alias("forecast_ts"), "pred")
 
 
 def model_forecast(
@@ -285,68 +390,51 @@ def model_forecast(
 ) -> DataFrame:
     """The forecast job's table: aligned model forecasts, owner and alerts.
 
-    One shuffle: each device's rows go to one task, which fits its metrics,
-    aligns them on forecast time (a device lacking any metric gets no rows)
-    and stamps the client of the device's earliest row.
+    A device lacking any metric gets no rows; the others are reported under
+    the client of the device's earliest row.
     """
     metrics = metrics or FORECAST_METRICS
-    ship_package(silver.sparkSession)
-    rows = silver.where(F.col("device_id").isNotNull()).select(
-        "device_id", "client_id", F.unix_micros(F.col("window.start")).alias("_start_us"), *metrics.values()
-    )
-    schema = "client_id string, device_id string, forecast_ts_us long, " + ", ".join(
-        f"{m}_pred double" for m in metrics
+    step_us = duration_micros(step)
+    preds = [F.first(F.when(F.col("metric") == m, F.col("preds")), ignorenulls=True).alias(f"{m}_pred") for m in metrics]
+    devices = (
+        _forecasts(silver, periods, step_us, metrics, min_points)
+        .groupBy("device_id")
+        .agg(F.first("client_id").alias("client_id"), F.first("last_us").alias("last_us"), *preds)
+        .dropna(subset=[f"{m}_pred" for m in metrics])
     )
-    wide = rows.groupBy("device_id").applyInPandas(
-        _fit_device_wide(metrics, periods, duration_micros(step), min_points), schema
-    )
-    wide = wide.select(
+    steps = devices.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(periods))))
+    wide = steps.select(
         "client_id",
         "device_id",
-        F.timestamp_micros("forecast_ts_us").alias("forecast_ts"),
-        *[f"{m}_pred" for m in metrics],
+        F.timestamp_micros(F.col("last_us") + F.col("k") * F.lit(step_us)).alias("forecast_ts"),
+        *[F.element_at(f"{m}_pred", F.col("k")).alias(f"{m}_pred") for m in metrics],
     )
     return threshold_alerts(wide, rules).select(*FORECAST_COLUMNS)
 
 
-BACKTEST_SCHEMA = "device_id string, metric string, n_train long, n_holdout long, mae double, bias double"
-
-
-def _backtest_device(metrics: dict[str, str], hold_us: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        device = pdf["device_id"].iloc[0]
-        start_us = pdf["_start_us"].to_numpy(dtype=np.int64)
-        test = start_us > start_us.max() - hold_us
-        rows = []
-        for metric, column in metrics.items():
-            values = pdf[column].to_numpy(dtype=float)
-            ok = pdf[column].notna().to_numpy()
-            train, held = ok & ~test, ok & test
-            if train.sum() < 2 or held.sum() == 0:
-                continue
-            pred = fit_predict(start_us[train] / 1e6, values[train], start_us[held] / 1e6)
-            err = pred - values[held]
-            rows.append((device, metric, int(train.sum()), int(held.sum()), float(np.abs(err).mean()), float(err.mean())))
-        return pd.DataFrame(rows, columns=["device_id", "metric", "n_train", "n_holdout", "mae", "bias"]).astype(
-            {"device_id": object, "metric": object, "n_train": "int64", "n_holdout": "int64"}
-        )
-
-    return run
-
-
 def model_backtest(silver: DataFrame, holdout: str = "30 minutes", metrics: dict[str, str] | None = None) -> DataFrame:
     """Held-out accuracy of the trend-and-seasonality model, per device and metric.
 
     The same split as the straight-line backtest: each device's rows within
     ``holdout`` of its last window start are held out, the model is fitted
-    on the earlier non-null values (at least two) and evaluated at the
-    held-out times. One shuffle by device, one task per device group.
+    on the earlier finite values (at least two) and evaluated at the
+    held-out times.
     """
     metrics = metrics or FORECAST_METRICS
-    ship_package(silver.sparkSession)
-    rows = silver.where(F.col("device_id").isNotNull()).select(
-        "device_id", F.unix_micros(F.col("window.start")).alias("_start_us"), *metrics.values()
-    )
-    return rows.groupBy("device_id").applyInPandas(
-        _backtest_device(metrics, duration_micros(holdout)), BACKTEST_SCHEMA
+    rows = _rows(silver, metrics)
+    ends = rows.groupBy("device_id").agg((F.max("us") - F.lit(duration_micros(holdout))).alias("cut"))
+    rows = rows.join(ends, "device_id")
+    fits = series_fits(rows.where("us <= cut").drop("cut"), metrics)
+    held = _long(rows.where("us > cut"), metrics).where("value IS NOT NULL").drop("part")
+    error = F.element_at(_predicted(F.array("us")), 1) - F.col("value")
+    return (
+        held.join(fits, ["device_id", "metric"])
+        .select("device_id", "metric", "n", error.alias("error"))
+        .groupBy("device_id", "metric")
+        .agg(
+            F.first("n").alias("n_train"),
+            F.count(F.lit(1)).alias("n_holdout"),
+            F.avg(F.abs("error")).alias("mae"),
+            F.avg("error").alias("bias"),
+        )
     )

@@ -153,3 +153,41 @@ def test_every_rule_of_a_metric_can_alert(spark):
     forecasts = spark.createDataFrame([(120.0,), (50.0,), (4.0,), (100.0,), (None,)], "latency_pred double")
     rows = al.threshold_alerts(forecasts, al.rules_from_table(rules)).collect()
     assert [r["any_alert"] for r in rows] == [True, False, True, False, None]
+
+
+def test_history_of_many_parts_is_fitted_as_a_whole(spark):
+    rng = np.random.default_rng(5)
+    minutes = np.sort(rng.choice(np.arange(0, 80 * 1440, 20), 3000, replace=False))
+    minutes = minutes[(minutes < 30 * 1440) | (minutes > 41 * 1440)]
+    latency = 60 + 0.0002 * minutes + 5 * np.sin(2 * math.pi * minutes / 1440) + rng.normal(0, 1, len(minutes))
+    throughput = np.where(minutes > 60 * 1440, np.nan, 100 + 10 * np.cos(2 * math.pi * minutes / 10080) + rng.normal(0, 1, len(minutes)))
+    rows = [(int(m), "A", "d", float(a), float(b), 99.0) for m, a, b in zip(minutes, latency, throughput)]
+    got = {(r["metric"], r["forecast_ts"]): r["pred"] for r in forecast_long(_silver(spark, rows + rows[:50])).collect()}
+    assert len(got) == 90
+    secs = T0.replace(tzinfo=dt.timezone.utc).timestamp() + np.append(minutes, minutes[:50]) * 60.0
+    future = secs.max() + 60.0 * np.arange(1, 31)
+    for metric, values in [("latency", latency), ("throughput", throughput), ("availability", np.full(len(minutes), 99.0))]:
+        values = np.append(values, values[:50])
+        seen = ~np.isnan(values)
+        want = fit_predict(secs[seen], values[seen], future)
+        assert [v for (m, _), v in sorted(got.items()) if m == metric] == pytest.approx(list(want), abs=1e-6)
+
+
+def test_sums_of_products_equal_those_of_the_whole_design():
+    from linkpulse.operators.trend_seasonal import _changepoint_ranks, _design, _sums, _with_changepoints
+
+    rng = np.random.default_rng(6)
+    t = np.sort(rng.integers(0, 50, 90)) / 49.0
+    y, seasons, ranks = rng.normal(0, 1, 90), [(1.0, 2)], _changepoint_ranks(90)
+    whole = np.column_stack([_design(t, t * 2e5, t[ranks], seasons), y])
+    found = _with_changepoints(list(enumerate(_sums(t, t * 2e5, y, ranks, seasons))), t[ranks])
+    assert np.allclose(found, whole.T @ whole, atol=1e-10)
+
+
+def test_values_that_are_not_finite_do_not_change_the_model(spark):
+    good = [(t, "A", "d", 10.0 + t % 3, 80.0 + t % 5, 99.0 - t % 2) for t in range(40)]
+    odd = [(t, "A", "d", v, v, v) for t, v in [(5, math.inf), (7, -math.inf), (9, math.nan), (11, None)]]
+    want = {(r["metric"], r["forecast_ts"]): r["pred"] for r in forecast_long(_silver(spark, good)).collect()}
+    got = {(r["metric"], r["forecast_ts"]): r["pred"] for r in forecast_long(_silver(spark, good + odd)).collect()}
+    assert got == pytest.approx(want) and len(got) == 90
+    assert not any(math.isnan(v) for v in got.values())
