@@ -46,12 +46,19 @@ class Quantiser:
     codewords: list[np.ndarray]
 
     def lists(self, x: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The own list of each unit vector; then vector and list of each probe: lists whose border lies within ``reach``."""
+        """The own list of each unit vector; then vector and list of each probe.
+
+        A vector probes its own list and those whose border lies within
+        ``reach``. Of two vectors in different lists, one probes the other's:
+        which one depends on the lists alone, so that all get their share.
+        """
         near = x @ self.centres.T
         own = near.argmax(1)
         apart = np.sqrt(np.maximum(0, 2 - 2 * self.centres @ self.centres.T))
         row, list_ = np.nonzero(near[np.arange(len(x)), own][:, None] - near <= reach * apart[own] + 1e-9)
-        return own, row, list_
+        home = own[row]
+        asks = (home == list_) | ((home < list_) == ((home + list_) % 2 == 0))
+        return own, row[asks], list_[asks]
 
     def split(self, x: np.ndarray) -> list[np.ndarray]:
         return np.array_split(x, len(self.codewords), axis=1)
@@ -95,11 +102,14 @@ def close_vectors(rows: pa.Table, quantiser: Quantiser, least: float) -> pa.Tabl
 
     Table lookups find the candidates: a distance to the coded vector can be
     off by at most the vector's own coding error, so none is missed. Cosines
-    in double precision decide. Returns a row for each query with links
-    (``a`` = ``b``, ``n`` linked vectors) and the links that join all up.
+    in double precision decide. Vectors of the list ask each other both ways; a
+    guest from another list asks alone, so its links count for both. Returns a
+    row for each vector with links (``a`` = ``b``, ``n`` linked vectors) and the
+    links that join all up.
     """
     nodes, sizes, x = rows["node"].to_numpy(), rows["size"].to_numpy(), _unit(_matrix(rows["vector"]))
-    probe, centre = rows["probe"].to_numpy(zero_copy_only=False), quantiser.centres[rows["list"][0].as_py()]
+    probe, guest = (rows[name].to_numpy(zero_copy_only=False) for name in ("probe", "guest"))
+    centre = quantiser.centres[rows["list"][0].as_py()]
     stored, queries = np.flatnonzero(~probe), np.flatnonzero(probe)
     codes = quantiser.encode(x[stored] - centre)
     error = np.linalg.norm(x[stored] - centre - quantiser.decode(codes), axis=1)
@@ -109,8 +119,10 @@ def close_vectors(rows: pa.Table, quantiser: Quantiser, least: float) -> pa.Tabl
         q, s = part[q], stored[s]
         cosine = np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", x[a], x[b]) for a, b in zip(_slices(q), _slices(s)))])
         near = (cosine >= least) & (nodes[q] != nodes[s])
-        found += np.bincount(q[near], sizes[s[near]], len(nodes)).astype(np.int64)
-        join_up(labels, q[near], s[near])
+        q, s = q[near], s[near]
+        found += np.bincount(q, sizes[s], len(nodes)).astype(np.int64)
+        found += np.bincount(s, sizes[q] * guest[q], len(nodes)).astype(np.int64)
+        join_up(labels, q, s)
     linked, joined = np.flatnonzero(found), np.flatnonzero(labels != np.arange(len(nodes)))
     return pa.table({
         "a": np.append(nodes[linked], nodes[joined]),
@@ -133,9 +145,9 @@ def near_vectors(rows: DataFrame, least: float = 0.98, id_col: str = "vec_id", v
     vectors of the same length link.
 
     Equal vectors count as one with a size. Each is stored in one coarse
-    list and looks for others in all lists whose border is no farther than
-    the least cosine allows, so no link is missed. Long lists are compared in
-    blocks, and links are counted where they are found.
+    list. Only lists whose border is no farther than the least cosine allows can
+    hold its links; for any two of them, one side looks in the other's list, so
+    no link is missed. Long lists are compared in blocks.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -183,11 +195,12 @@ def _links(vectors: DataFrame, lengths: dict[int, int], least: float) -> DataFra
                 same = batch.filter(pc.equal(batch["length"], length))
                 own, row, list_ = quantiser(length).lists(_unit(_matrix(same["vector"])), reach)
                 at = np.append(np.arange(len(own)), row)
-                probe = np.arange(len(at)) >= len(own)
-                yield pa.RecordBatch.from_arrays([*same.take(pa.array(at)).columns, pa.array(np.append(own, list_)), pa.array(probe)], [*same.schema.names, "list", "probe"])
+                probe, lists = np.arange(len(at)) >= len(own), np.append(own, list_)
+                more = {"list": lists, "probe": probe, "guest": lists != own[at]}
+                yield pa.RecordBatch.from_arrays([*same.take(pa.array(at)).columns, *map(pa.array, more.values())], [*same.schema.names, *more])
 
     columns = "node bigint, size bigint, vector array<double>, label string, length int"
-    dealt = vectors.select("node", "size", "vector", "label", "length").mapInArrow(deal, f"{columns}, list bigint, probe boolean")
+    dealt = vectors.select("node", "size", "vector", "label", "length").mapInArrow(deal, f"{columns}, list bigint, probe boolean, guest boolean")
     # Stored vectors and queries of a list each make up some blocks; every pair of blocks is compared as a group.
     probe, keys = F.col("probe"), ["label", "length", "list"]
     sizes = dealt.groupBy(*keys).agg(F.count_if(~probe).alias("stored"), F.count_if(probe).alias("asking")).where("stored > 0 and asking > 0")
@@ -195,5 +208,5 @@ def _links(vectors: DataFrame, lengths: dict[int, int], least: float) -> DataFra
     own, others = (F.ceil(F.when(probe, F.col(a)).otherwise(F.col(b)) / BLOCK).cast("int") for a, b in (("asking", "stored"), ("stored", "asking")))
     both = both.withColumn("own", F.pmod(F.xxhash64("node"), own).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
     both = both.withColumn("pair", F.when(probe, F.array("other", "own")).otherwise(F.array("own", "other")))
-    both = both.select(*keys, "pair", "node", "size", "vector", "probe")
+    both = both.select(*keys, "pair", "node", "size", "vector", "probe", "guest")
     return both.groupBy(*keys, "pair").applyInArrow(lambda rows: close_vectors(rows, quantiser(rows["length"][0].as_py()), least), "a bigint, b bigint, n bigint")
